@@ -29,6 +29,7 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._latest: int | None = None
 
     @property
     def log_path(self) -> str:
@@ -45,8 +46,11 @@ class SnapshotTable:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def latest_version(self) -> int | None:
-        row = self.log().agg(F.max("version").alias("v")).first()
-        return None if row is None else row["v"]
+        """The newest committed version; cached after this writer's first look."""
+        if self._latest is None:
+            row = self.log().agg(F.max("version").alias("v")).first()
+            self._latest = None if row is None else row["v"]
+        return self._latest
 
     def exists(self) -> bool:
         return self.latest_version() is not None
@@ -68,6 +72,7 @@ class SnapshotTable:
             [(version, operation, datetime.now(timezone.utc).replace(tzinfo=None))], LOG_SCHEMA
         )
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        self._latest = version
         return version
 
     def restore(self, version: int) -> int:

@@ -218,6 +218,7 @@ class SalesPipeline:
     # one micro-batch of one flow
     def _write_bronze(self, batch: DataFrame, batch_id: int, flow: str, dataset: str, rules: dict) -> DataFrame:
         part = f"flow={flow}/batch={batch_id}"
+        batch = batch.persist()
         kept, bad = quality.quarantine(batch, rules)
         kept.write.mode("overwrite").parquet(f"{self.path(dataset)}/{part}")
         if dataset == "bronze_sales":
@@ -227,6 +228,7 @@ class SalesPipeline:
             "rule", "failed",
         )
         counts.coalesce(1).write.mode("overwrite").parquet(f"{self.path('expectations')}/dataset={dataset}/{part}")
+        batch.unpersist()
         return self.spark.read.parquet(f"{self.path(dataset)}/{part}")
 
     @staticmethod
@@ -300,3 +302,20 @@ class SalesPipeline:
 
     def agg_sales(self) -> DataFrame:
         return self.spark.read.parquet(self.path("agg_sales"))
+
+
+# ------------------------------------------------------------------ jobs --
+
+def run_full(spark: SparkSession, base: str, root: str | None = None) -> SalesPipeline:
+    """Run the whole layered job once over the source tables in ``base``."""
+    from ..session import configure, work_dir
+
+    configure(spark)
+    pipeline = SalesPipeline(spark, {name: base for name in SALES_FEEDS + DIMENSION_FEEDS}, root or work_dir(spark, "sales"))
+    pipeline.run()
+    return pipeline
+
+
+def sales_gold_totals(spark: SparkSession, base: str) -> DataFrame:
+    """``agg_sales`` after one full run of the layered job (tables materialized)."""
+    return run_full(spark, base).agg_sales()
