@@ -159,7 +159,7 @@ SELECT sales_id, customer_id, product_id, quantity, price_per_unit,
        list_filter([CASE WHEN sales_id IS NULL THEN 'valid_id' END,
                     CASE WHEN NOT coalesce(price_per_unit > 0, false) THEN 'valid_price' END,
                     CASE WHEN NOT coalesce(quantity > 0, false) THEN 'valid_quanity' END],
-                   x -> x IS NOT NULL) AS failed_rules
+                   lambda x: x IS NOT NULL) AS failed_rules
 FROM (SELECT * FROM east_sales UNION ALL SELECT * FROM west_sales)
 WHERE sales_id IS NULL OR NOT coalesce(price_per_unit > 0, false) OR NOT coalesce(quantity > 0, false)
 """
