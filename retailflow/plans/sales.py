@@ -173,8 +173,12 @@ class SalesPipeline:
     folder and re-merges the same rows, which changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, sources: dict[str, str], root: str, max_files_per_batch: int | None = None):
+    def __init__(
+        self, spark: SparkSession, sources: dict[str, str], root: str, max_files_per_batch: int | None = None,
+        bronze_only: bool = False,
+    ):
         self.spark = spark
+        self.bronze_only = bronze_only
         self.sources = sources
         self.root = root.rstrip("/")
         self.max_files = max_files_per_batch
@@ -239,6 +243,8 @@ class SalesPipeline:
     def _sales_batch(self, flow: str):
         def handle(batch: DataFrame, batch_id: int) -> None:
             kept = self._write_bronze(batch, batch_id, flow, "bronze_sales", quality.SALES_RULES)
+            if self.bronze_only:
+                return
             state = fact_sales(sales_changes(kept))
             self._merge_scd1(self.silver_sales, state, fact_sales)
             self.fact_sales.commit(self.silver_sales.read(), "merge")
@@ -256,6 +262,8 @@ class SalesPipeline:
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             kept = self._write_bronze(batch, batch_id, flow, dataset, rules)
+            if self.bronze_only:
+                return
             changes = to_changes(kept)
             self._merge_scd1(silver, to_scd1(changes), to_scd1)
             # A late change can split any interval of its key, so history is
@@ -319,3 +327,52 @@ def run_full(spark: SparkSession, base: str, root: str | None = None) -> SalesPi
 def sales_gold_totals(spark: SparkSession, base: str) -> DataFrame:
     """``agg_sales`` after one full run of the layered job (tables materialized)."""
     return run_full(spark, base).agg_sales()
+
+
+def run_flows(spark: SparkSession, base: str, flows: Iterable[str], bronze_only: bool = False) -> SalesPipeline:
+    """Run some flows of the layered job once over ``base`` (no gold refresh)."""
+    from ..session import configure, work_dir
+
+    configure(spark)
+    pipeline = SalesPipeline(spark, {name: base for name in flows}, work_dir(spark, "sales"), bronze_only=bronze_only)
+    pipeline.run(flows, refresh_gold=False)
+    return pipeline
+
+
+def bronze_sales_table(spark: SparkSession, base: str) -> DataFrame:
+    """Both store feeds appended as two flows into one validated bronze table."""
+    return run_flows(spark, base, SALES_FEEDS, bronze_only=True).bronze("bronze_sales")
+
+
+def sales_quarantine_table(spark: SparkSession, base: str) -> DataFrame:
+    """Rows of both store feeds failing a sales rule, with every failed rule named."""
+    return run_flows(spark, base, SALES_FEEDS, bronze_only=True).quarantine()
+
+
+def bronze_customers_table(spark: SparkSession, base: str) -> DataFrame:
+    return run_flows(spark, base, ["customer_updates"], bronze_only=True).bronze("bronze_customers")
+
+
+def bronze_products_table(spark: SparkSession, base: str) -> DataFrame:
+    return run_flows(spark, base, ["product_changes"], bronze_only=True).bronze("bronze_products")
+
+
+def fact_sales_table(spark: SparkSession, base: str) -> DataFrame:
+    """The type 1 sales table after one run of both sales flows."""
+    return run_flows(spark, base, SALES_FEEDS).fact_sales.read()
+
+
+def silver_customers_table(spark: SparkSession, base: str) -> DataFrame:
+    return run_flows(spark, base, ["customer_updates"]).silver_customers.read()
+
+
+def silver_products_table(spark: SparkSession, base: str) -> DataFrame:
+    return run_flows(spark, base, ["product_changes"]).silver_products.read()
+
+
+def dim_customers_table(spark: SparkSession, base: str) -> DataFrame:
+    return run_flows(spark, base, ["customer_updates"]).dim_customers.read()
+
+
+def dim_products_table(spark: SparkSession, base: str) -> DataFrame:
+    return run_flows(spark, base, ["product_changes"]).dim_products.read()
