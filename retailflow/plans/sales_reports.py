@@ -175,3 +175,31 @@ def active_catalog_with_deletes(spark: SparkSession, base: str) -> DataFrame:
         rows, "product_id", "updated_at", sales.PRODUCT_TIE_BREAK,
         delete_when=F.col("is_discontinued") == F.lit(True),
     )
+
+
+# ----------------------------------------------------------------- layout --
+
+def sales_clustered_layout(
+    spark: SparkSession, base: str,
+    customers: tuple[int, int] = (100000000, 100000999),
+    times: tuple[str, str] = ("2025-08-01 00:00:00", "2025-08-15 00:00:00"),
+    n_files: int = 16,
+) -> DataFrame:
+    """Cluster east sales by (customer, sale time), then read one range of both.
+
+    The filter is pushed to the Parquet scan, whose per-file and per-row-group
+    min/max statistics skip files outside the ranges.
+    """
+    from ..operators import layout
+    from ..session import configure, work_dir
+
+    configure(spark)
+    path = f"{work_dir(spark, 'sales-clustered')}/east_sales"
+    layout.cluster_table(tables.read_table(spark, base, "east_sales"), path, ["customer_id", "created_at"], n_files)
+    lo, hi = customers
+    t1, t2 = times
+    return spark.read.parquet(path).filter(
+        F.col("customer_id").between(lo, hi)
+        & (F.col("created_at") >= F.lit(t1).cast("timestamp"))
+        & (F.col("created_at") < F.lit(t2).cast("timestamp"))
+    )

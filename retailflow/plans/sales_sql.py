@@ -290,3 +290,17 @@ WITH ranked AS (
 SELECT product_id, product_name, category, price, is_discontinued, timezone('UTC', updated_at) AS updated_at
 FROM ranked WHERE rn = 1 AND is_discontinued IS DISTINCT FROM true
 """
+
+SALES_CLUSTERED_LAYOUT_SQL = """
+SELECT sales_id, customer_id, product_id, quantity, price_per_unit,
+       timezone('UTC', created_at) AS created_at, timezone('UTC', ingested_at) AS ingested_at
+FROM east_sales
+WHERE customer_id BETWEEN 100000000 AND 100000999
+  AND created_at >= TIMESTAMPTZ '2025-08-01 00:00:00+00' AND created_at < TIMESTAMPTZ '2025-08-15 00:00:00+00'
+"""
+
+EAST_SALES_SQL = """
+SELECT sales_id, customer_id, product_id, quantity, price_per_unit,
+       timezone('UTC', created_at) AS created_at, timezone('UTC', ingested_at) AS ingested_at
+FROM east_sales
+"""
