@@ -20,7 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LOG_SCHEMA = "version int, operation string, committed_at timestamp"
+LOG_SCHEMA = "version int, operation string, committed_at timestamp, location string"
 
 
 class SnapshotTable:
@@ -30,6 +30,7 @@ class SnapshotTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self._latest: int | None = None
+        self._shared: dict[int, str] = {}
 
     @property
     def log_path(self) -> str:
@@ -55,24 +56,48 @@ class SnapshotTable:
     def exists(self) -> bool:
         return self.latest_version() is not None
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of one version, the latest by default."""
+    def location(self, version: int | None = None) -> str:
+        """The folder holding a version's files (its own, or a shared one)."""
         if version is None:
             version = self.latest_version()
             if version is None:
                 raise FileNotFoundError(f"table at {self.root} has no committed version")
-        return self.spark.read.parquet(self.version_path(version))
+        if version in self._shared:
+            return self._shared[version]
+        row = self.log().filter(F.col("version") == version).select("location").first()
+        if row is not None and row["location"]:
+            self._shared[version] = row["location"]
+            return row["location"]
+        return self.version_path(version)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows of one version, the latest by default."""
+        return self.spark.read.parquet(self.location(version))
 
     def commit(self, df: DataFrame, operation: str) -> int:
         """Write ``df`` as the next version and record it; returns the version."""
         latest = self.latest_version()
         version = 0 if latest is None else latest + 1
         df.write.mode("overwrite").parquet(self.version_path(version))
+        return self._record(version, operation, None)
+
+    def commit_shared(self, other: "SnapshotTable", operation: str) -> int:
+        """Record ``other``'s current files as this table's next version, copying nothing.
+
+        Snapshot folders are never rewritten, so sharing one is safe.
+        """
+        latest = self.latest_version()
+        version = 0 if latest is None else latest + 1
+        return self._record(version, operation, other.location())
+
+    def _record(self, version: int, operation: str, location: str | None) -> int:
         entry = self.spark.createDataFrame(
-            [(version, operation, datetime.now(timezone.utc).replace(tzinfo=None))], LOG_SCHEMA
+            [(version, operation, datetime.now(timezone.utc).replace(tzinfo=None), location)], LOG_SCHEMA
         )
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
         self._latest = version
+        if location:
+            self._shared[version] = location
         return version
 
     def restore(self, version: int) -> int:
@@ -86,7 +111,7 @@ class SnapshotTable:
         """
         if version is None:
             version = self.latest_version()
-        path = self.version_path(version).replace("`", "``")
+        path = self.location(version).replace("`", "``")
         self.spark.sql(f"CREATE OR REPLACE VIEW {view_name} AS SELECT * FROM parquet.`{path}`")
         return view_name
 

@@ -170,7 +170,7 @@ class SalesPipeline:
     :meth:`run` reads only files new since the last run (one checkpoint per
     flow), merges them into the silver and gold tables and recomputes
     ``agg_sales`` in full.  A retried micro-batch rewrites its own bronze
-    folder and re-merges the same rows, which changes nothing.
+    folder, so bronze never holds a batch twice.
     """
 
     def __init__(
@@ -240,59 +240,113 @@ class SalesPipeline:
         merged = combine(table.read().unionByName(new_state)) if table.exists() else new_state
         table.commit(merged, "merge")
 
-    def _sales_batch(self, flow: str):
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            kept = self._write_bronze(batch, batch_id, flow, "bronze_sales", quality.SALES_RULES)
-            if self.bronze_only:
-                return
-            state = fact_sales(sales_changes(kept))
-            self._merge_scd1(self.silver_sales, state, fact_sales)
-            self.fact_sales.commit(self.silver_sales.read(), "merge")
-        return handle
-
-    def _dimension_batch(self, flow: str):
+    # bookkeeping: the last bronze batch of each flow already merged
+    def _marks(self) -> dict[str, int]:
+        from pyspark.errors import AnalysisException
+
+        try:
+            return {r["flow"]: r["batch"] for r in self.spark.read.parquet(self.path("_merged")).collect()}
+        except AnalysisException:
+            return {}
+
+    def _save_marks(self, marks: dict[str, int]) -> None:
+        rows = sorted(marks.items())
+        self.spark.createDataFrame(rows, "flow string, batch int").coalesce(1).write.mode("overwrite").parquet(
+            self.path("_merged"))
+
+    def _unmerged(self, dataset: str, flows: list[str], marks: dict[str, int]) -> tuple[DataFrame, dict[str, int]] | None:
+        """Bronze rows of ``flows`` in batches after each flow's mark, and the new marks."""
+        from pyspark.errors import AnalysisException
+
+        try:
+            appended = self.spark.read.parquet(self.path(dataset))
+        except AnalysisException:
+            return None
+        cond = F.lit(False)
+        for flow in flows:
+            cond = cond | ((F.col("flow") == flow) & (F.col("batch") > marks.get(flow, -1)))
+        fresh = appended.filter(cond)
+        # one row per flow, found from folder names by partition pruning
+        latest = {r["flow"]: r["b"] for r in fresh.groupBy("flow").agg(F.max("batch").alias("b")).collect()}
+        if not latest:
+            return None
+        return fresh.drop("flow", "batch"), latest
+
+    def _merge_sales(self, kept: DataFrame) -> None:
+        self._merge_scd1(self.silver_sales, fact_sales(sales_changes(kept)), fact_sales)
+        self.fact_sales.commit_shared(self.silver_sales, "merge")
+
+    def _merge_dimension(self, flow: str, kept: DataFrame) -> None:
         if flow == "customer_updates":
-            dataset, rules, key = "bronze_customers", quality.CUSTOMER_RULES, "customer_id"
+            dataset, key = "bronze_customers", "customer_id"
             to_changes, to_scd1, to_scd2 = customer_changes, silver_customers, dim_customers
             silver, dim = self.silver_customers, self.dim_customers
         else:
-            dataset, rules, key = "bronze_products", quality.PRODUCT_RULES, "product_id"
+            dataset, key = "bronze_products", "product_id"
             to_changes, to_scd1, to_scd2 = product_changes, silver_products, dim_products
             silver, dim = self.silver_products, self.dim_products
+        changes = to_changes(kept)
+        self._merge_scd1(silver, to_scd1(changes), to_scd1)
+        # A late change can split any interval of its key, so history is
+        # rebuilt from the full bronze log, but only for keys changed now;
+        # every other key's versions are carried over unchanged.
+        touched = changes.select(key).distinct()
+        rebuilt = to_scd2(to_changes(self.bronze(dataset)).join(touched, key, "left_semi"))
+        if dim.exists():
+            rebuilt = dim.read().join(touched, key, "left_anti").unionByName(rebuilt)
+        dim.commit(rebuilt, "merge")
+
+    def _start_flow(self, flow: str):
+        dataset, rules = {
+            "east_sales": ("bronze_sales", quality.SALES_RULES),
+            "west_sales": ("bronze_sales", quality.SALES_RULES),
+            "customer_updates": ("bronze_customers", quality.CUSTOMER_RULES),
+            "product_changes": ("bronze_products", quality.PRODUCT_RULES),
+        }[flow]
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            kept = self._write_bronze(batch, batch_id, flow, dataset, rules)
-            if self.bronze_only:
-                return
-            changes = to_changes(kept)
-            self._merge_scd1(silver, to_scd1(changes), to_scd1)
-            # A late change can split any interval of its key, so history is
-            # rebuilt from the full bronze log, but only for keys in this batch;
-            # every other key's versions are carried over unchanged.
-            touched = changes.select(key).distinct()
-            rebuilt = to_scd2(to_changes(self.bronze(dataset)).join(touched, key, "left_semi"))
-            if dim.exists():
-                rebuilt = dim.read().join(touched, key, "left_anti").unionByName(rebuilt)
-            dim.commit(rebuilt, "merge")
-        return handle
-
-    def _run_flow(self, flow: str, handler) -> None:
+            self._write_bronze(batch, batch_id, flow, dataset, rules)
+
         stream = tables.read_table_stream(self.spark, self.sources[flow], flow, self.max_files)
-        query = (
-            stream.writeStream.foreachBatch(handler)
+        return (
+            stream.writeStream.foreachBatch(handle)
             .option("checkpointLocation", self.path(f"_checkpoints/{flow}"))
             .trigger(availableNow=True)
             .start()
         )
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
 
     def run(self, flows: Iterable[str] = SALES_FEEDS + DIMENSION_FEEDS, refresh_gold: bool = True) -> None:
-        """Process every file new since the last run, then refresh ``agg_sales``."""
-        for flow in flows:
-            handler = self._sales_batch(flow) if flow in SALES_FEEDS else self._dimension_batch(flow)
-            self._run_flow(flow, handler)
+        """Append new files to bronze (flows run concurrently), merge them, refresh gold.
+
+        Every flow is its own checkpointed stream.  The merge step reads the
+        bronze batches written after each flow's mark and moves the mark
+        only after the merged tables are committed; re-merging rows after a
+        crash between the two steps changes nothing.
+        """
+        flows = list(flows)
+        running = [self._start_flow(flow) for flow in flows]
+        errors = []
+        for query in running:
+            query.awaitTermination()
+            if query.exception() is not None:
+                errors.append(query.exception())
+        if errors:
+            raise errors[0]
+        if not self.bronze_only:
+            marks = self._marks()
+            sales_flows = [f for f in flows if f in SALES_FEEDS]
+            if sales_flows:
+                found = self._unmerged("bronze_sales", sales_flows, marks)
+                if found is not None:
+                    self._merge_sales(found[0])
+                    marks.update(found[1])
+            for flow, dataset in (("customer_updates", "bronze_customers"), ("product_changes", "bronze_products")):
+                if flow in flows:
+                    found = self._unmerged(dataset, [flow], marks)
+                    if found is not None:
+                        self._merge_dimension(flow, found[0])
+                        marks.update(found[1])
+            self._save_marks(marks)
         if refresh_gold:
             self.refresh_agg_sales()
 
