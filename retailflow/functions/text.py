@@ -16,20 +16,31 @@ LINE_BREAK = r"\r\n|\n|\r"
 
 def lines(text: Column) -> Column:
     """Array of the lines of ``text``; an empty text has no lines."""
-    body = F.regexp_replace(text, r"(\r\n|\n|\r)\z", "")
+    body = _without_final_break(text)
     return F.when(text == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(body, LINE_BREAK, -1))
 
 
+def _without_final_break(text: Column) -> Column:
+    n = F.length(text)
+    return (
+        F.when(text.endswith(F.lit("\r\n")), F.left(text, n - 2))
+        .when(text.endswith(F.lit("\n")) | text.endswith(F.lit("\r")), F.left(text, n - 1))
+        .otherwise(text)
+    )
+
+
 def tokens(text: Column) -> Column:
     """Array of the space-separated tokens of every line of ``text``.
 
-    One split on line breaks or spaces gives the same tokens as splitting
-    lines first and each line on spaces, without an intermediate array.
+    Every line break becomes one space (``\\r\\n`` first, then ``\\n`` and
+    ``\\r``, each a literal replace), so a single split on the space
+    character gives the tokens of all lines.  No regular expression runs
+    over the text.
     """
-    body = F.regexp_replace(text, r"(\r\n|\n|\r)\z", "")
-    return F.when(text == F.lit(""), F.array().cast("array<string>")).otherwise(
-        F.split(body, LINE_BREAK + "| ", -1)
-    )
+    body = _without_final_break(text)
+    for brk in ("\r\n", "\n", "\r"):
+        body = F.replace(body, F.lit(brk), F.lit(" "))
+    return F.when(text == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(body, " ", -1))
 
 
 def line_tokens(line: Column) -> Column:

@@ -61,3 +61,33 @@ def test_spend_regression_matches_least_squares(spark):
     assert abs(sum(r.residual for r in res)) < 1e-6 * len(res)
     for r in res[:50]:
         assert abs(r.label - r.prediction - r.residual) < 1e-9
+
+
+def _reference_tokens(text):
+    import re
+
+    if text is None or text == "":
+        return []
+    body = re.sub(r"(\r\n|\n|\r)\Z", "", text)
+    out = []
+    for line in re.split(r"\r\n|\n|\r", body):
+        out.extend(line.split(" "))
+    return out
+
+
+def test_tokens_match_line_then_space_split(spark):
+    from pyspark.sql import functions as F
+
+    from retailflow.functions import text
+
+    # made-up texts with every kind of line break, blank runs and empty lines
+    samples = ["a b", "a  b\n", "x\r\ny\rz\n\n", "\n", "  lead", "trail  ", "é ü\r\n\r\n", "one", None, "",
+               "tab\there", "a\n\nb", "end\r"]
+    df = spark.createDataFrame([(s,) for s in samples], "t string")
+    got = [r[0] for r in df.select(text.tokens(F.col("t"))).collect()]
+    for s, toks in zip(samples, got):
+        assert (toks or []) == _reference_tokens(s), (s, toks)
+    lines = [r[0] for r in df.select(text.lines(F.col("t"))).collect()]
+    for s, ls in zip(samples, lines):
+        want = [] if not s else __import__("re").split(r"\r\n|\n|\r", __import__("re").sub(r"(\r\n|\n|\r)\Z", "", s))
+        assert (ls or []) == want, (s, ls)
