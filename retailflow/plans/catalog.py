@@ -7,7 +7,7 @@ stored table, the way a nightly job applies each day's file.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +19,9 @@ from ..sources import catalog as cat
 from ..sources import tables
 from . import sales
 
-CUTOFF = datetime(2025, 8, 20)
+CUTOFF = datetime(2025, 8, 20, tzinfo=timezone.utc)
 RUN_DATES = (date(2025, 8, 20), date(2025, 10, 6))
-CLONE_CUTOFF = datetime(2025, 8, 1)
+CLONE_CUTOFF = datetime(2025, 8, 1, tzinfo=timezone.utc)
 PRODUCT_KEY = ["product_id"]
 
 

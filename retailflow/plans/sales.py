@@ -174,7 +174,7 @@ class SalesPipeline:
     """
 
     def __init__(
-        self, spark: SparkSession, sources: dict[str, str], root: str, max_files_per_batch: int | None = None,
+        self, spark: SparkSession, sources: dict[str, str], root: str, max_files_per_batch: int | None = 1000,
         bronze_only: bool = False,
     ):
         self.spark = spark

@@ -11,6 +11,8 @@ the running total, which splits hot customers into range chunks.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -182,7 +184,7 @@ def active_catalog_with_deletes(spark: SparkSession, base: str) -> DataFrame:
 def sales_clustered_layout(
     spark: SparkSession, base: str,
     customers: tuple[int, int] = (100000000, 100000999),
-    times: tuple[str, str] = ("2025-08-01 00:00:00", "2025-08-15 00:00:00"),
+    times: tuple[datetime, datetime] = (datetime(2025, 8, 1, tzinfo=timezone.utc), datetime(2025, 8, 15, tzinfo=timezone.utc)),
     n_files: int = 16,
 ) -> DataFrame:
     """Cluster east sales by (customer, sale time), then read one range of both.
@@ -200,6 +202,6 @@ def sales_clustered_layout(
     t1, t2 = times
     return spark.read.parquet(path).filter(
         F.col("customer_id").between(lo, hi)
-        & (F.col("created_at") >= F.lit(t1).cast("timestamp"))
-        & (F.col("created_at") < F.lit(t2).cast("timestamp"))
+        & (F.col("created_at") >= F.lit(t1))
+        & (F.col("created_at") < F.lit(t2))
     )

@@ -61,7 +61,7 @@ class FileIngest:
         on_new_columns: str = "add",
         schema: StructType | None = None,
         options: dict[str, str] | None = None,
-        max_files_per_batch: int | None = None,
+        max_files_per_batch: int | None = 1000,
     ):
         if on_new_columns not in ("add", "rescue", "fail", "ignore"):
             raise ValueError(f"unknown mode {on_new_columns!r}")
