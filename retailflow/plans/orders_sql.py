@@ -123,3 +123,44 @@ SELECT CAST(step AS INTEGER) AS step, mode, CAST(rows AS BIGINT) AS rows FROM (V
   (4, 'ignore', (SELECT c FROM n WHERE batch_no = 3)),
   (5, 'error', (SELECT c FROM n WHERE batch_no = 3))) AS t(step, mode, rows)
 """
+
+# Version 0 loads drop 1, version 1 renames Fashion, version 2 upserts the
+# latest row per order id of drop 2.  Differences compare distinct rows.
+ORDERS_VERSION_HISTORY_SQL = """
+WITH v0 AS (SELECT * FROM web_orders WHERE batch_no = 1),
+v1 AS (SELECT * REPLACE (CASE WHEN product_category = 'Fashion' THEN 'GenZ Fashion'
+                              ELSE product_category END AS product_category) FROM v0),
+d2 AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY order_status DESC NULLS LAST,
+    payment_method DESC NULLS LAST, price_per_unit DESC NULLS LAST, quantity DESC NULLS LAST,
+    user_id DESC NULLS LAST, order_date DESC NULLS LAST, product_category DESC NULLS LAST) AS rn
+  FROM web_orders WHERE batch_no = 2) WHERE rn = 1),
+v2 AS (SELECT * FROM v1 WHERE order_id NOT IN (SELECT order_id FROM d2) UNION ALL SELECT * FROM d2),
+diff AS (
+  SELECT 1 AS version, 'new' AS side, * FROM (SELECT * FROM v1 EXCEPT SELECT * FROM v0)
+  UNION ALL SELECT 1, 'old', * FROM (SELECT * FROM v0 EXCEPT SELECT * FROM v1)
+  UNION ALL SELECT 2, 'new', * FROM (SELECT * FROM v2 EXCEPT SELECT * FROM v1)
+  UNION ALL SELECT 2, 'old', * FROM (SELECT * FROM v1 EXCEPT SELECT * FROM v2)
+),
+per_key AS (
+  SELECT version, order_id, count(*) FILTER (WHERE side = 'new') AS a, count(*) FILTER (WHERE side = 'old') AS r
+  FROM diff GROUP BY version, order_id
+),
+counts AS (
+  SELECT version,
+    count(*) FILTER (WHERE a > 0 AND r > 0) AS rows_changed,
+    coalesce(sum(a) FILTER (WHERE a = 0 OR r = 0), 0) AS rows_added,
+    coalesce(sum(r) FILTER (WHERE a = 0 OR r = 0), 0) AS rows_removed
+  FROM per_key GROUP BY version
+),
+versions AS (
+  SELECT 0 AS version, 'load' AS operation, (SELECT count(*) FROM v0) AS num_rows
+  UNION ALL SELECT 1, 'update', (SELECT count(*) FROM v1)
+  UNION ALL SELECT 2, 'upsert', (SELECT count(*) FROM v2)
+)
+SELECT CAST(v.version AS INTEGER) AS version, v.operation, CAST(v.num_rows AS BIGINT) AS num_rows,
+       CAST(coalesce(c.rows_added, 0) AS BIGINT) AS rows_added,
+       CAST(coalesce(c.rows_removed, 0) AS BIGINT) AS rows_removed,
+       CAST(coalesce(c.rows_changed, 0) AS BIGINT) AS rows_changed
+FROM versions v LEFT JOIN counts c USING (version)
+"""

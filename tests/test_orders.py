@@ -32,6 +32,7 @@ CASES = [
     (t.orders_save_modes, q.ORDERS_SAVE_MODES_SQL),
     (t.orders_upsert_drops, q.ORDERS_UPSERT_DROPS_SQL),
     (t.orders_version_restore, q.ORDERS_VERSION_RESTORE_SQL),
+    (t.orders_version_history, q.ORDERS_VERSION_HISTORY_SQL),
 ]
 
 
