@@ -14,8 +14,6 @@ shuffle by key.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,17 +37,24 @@ class SnapshotTable:
     def version_path(self, version: int) -> str:
         return f"{self.root}/version={version}"
 
-    def log(self) -> DataFrame:
-        """The commit log: one row per version (version, operation, committed_at)."""
+    def _stored_log(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
         except AnalysisException:
-            return self.spark.createDataFrame([], LOG_SCHEMA)
+            return None
+
+    def log(self) -> DataFrame:
+        """The commit log: one row per version (version, operation, committed_at, location)."""
+        stored = self._stored_log()
+        return stored if stored is not None else self.spark.createDataFrame([], LOG_SCHEMA)
 
     def latest_version(self) -> int | None:
         """The newest committed version; cached after this writer's first look."""
         if self._latest is None:
-            row = self.log().agg(F.max("version").alias("v")).first()
+            stored = self._stored_log()
+            if stored is None:
+                return None
+            row = stored.agg(F.max("version").alias("v")).first()
             self._latest = None if row is None else row["v"]
         return self._latest
 
@@ -91,13 +96,16 @@ class SnapshotTable:
         return self._record(version, operation, other.location())
 
     def _record(self, version: int, operation: str, location: str | None) -> int:
-        entry = self.spark.createDataFrame(
-            [(version, operation, datetime.now(timezone.utc).replace(tzinfo=None), location)], LOG_SCHEMA
+        # Built from literals on the JVM side: no Python-to-JVM data transfer.
+        entry = self.spark.range(1).select(
+            F.lit(version).cast("int").alias("version"),
+            F.lit(operation).alias("operation"),
+            F.current_timestamp().alias("committed_at"),
+            F.lit(location).cast("string").alias("location"),
         )
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        entry.write.mode("append").parquet(self.log_path)
         self._latest = version
-        if location:
-            self._shared[version] = location
+        self._shared[version] = location or self.version_path(version)
         return version
 
     def restore(self, version: int) -> int:

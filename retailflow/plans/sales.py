@@ -194,13 +194,16 @@ class SalesPipeline:
         return f"{self.root}/{name}"
 
     def _read_appended(self, name: str, schema: str) -> DataFrame:
+        """Rows of an append-only table kept as ``flow=<f>/batch=<n>`` folders."""
         from pyspark.errors import AnalysisException
+        from pyspark.sql.types import StructType
 
+        declared = StructType.fromDDL(schema)
         try:
             df = self.spark.read.parquet(self.path(name))
         except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-        return df.select(*[f.name for f in self.spark.createDataFrame([], schema).schema.fields])
+            return self.spark.createDataFrame([], declared)
+        return df.select(*declared.names)
 
     def bronze(self, name: str) -> DataFrame:
         """All rows appended so far to ``bronze_sales|customers|products``."""
@@ -220,7 +223,7 @@ class SalesPipeline:
         return counts.groupBy("dataset", "rule").agg(F.sum("failed").alias("failed"))
 
     # one micro-batch of one flow
-    def _write_bronze(self, batch: DataFrame, batch_id: int, flow: str, dataset: str, rules: dict) -> DataFrame:
+    def _write_bronze(self, batch: DataFrame, batch_id: int, flow: str, dataset: str, rules: dict) -> None:
         part = f"flow={flow}/batch={batch_id}"
         batch = batch.persist()
         kept, bad = quality.quarantine(batch, rules)
@@ -233,7 +236,6 @@ class SalesPipeline:
         )
         counts.coalesce(1).write.mode("overwrite").parquet(f"{self.path('expectations')}/dataset={dataset}/{part}")
         batch.unpersist()
-        return self.spark.read.parquet(f"{self.path(dataset)}/{part}")
 
     @staticmethod
     def _merge_scd1(table: SnapshotTable, new_state: DataFrame, combine) -> None:
@@ -250,9 +252,10 @@ class SalesPipeline:
             return {}
 
     def _save_marks(self, marks: dict[str, int]) -> None:
-        rows = sorted(marks.items())
-        self.spark.createDataFrame(rows, "flow string, batch int").coalesce(1).write.mode("overwrite").parquet(
-            self.path("_merged"))
+        if not marks:
+            return
+        rows = F.array(*[F.struct(F.lit(f).alias("flow"), F.lit(b).cast("int").alias("batch")) for f, b in sorted(marks.items())])
+        self.spark.range(1).select(F.inline(rows)).write.mode("overwrite").parquet(self.path("_merged"))
 
     def _unmerged(self, dataset: str, flows: list[str], marks: dict[str, int]) -> tuple[DataFrame, dict[str, int]] | None:
         """Bronze rows of ``flows`` in batches after each flow's mark, and the new marks."""
@@ -296,6 +299,37 @@ class SalesPipeline:
             rebuilt = dim.read().join(touched, key, "left_anti").unionByName(rebuilt)
         dim.commit(rebuilt, "merge")
 
+    def _merge_new(self, flows: list[str]) -> None:
+        """Merge unmerged bronze batches; sales, customers and products in parallel.
+
+        The three merges touch disjoint tables, so they run as concurrent
+        Spark jobs; the marks move only after all of them committed.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+
+        marks = self._marks()
+        work = []
+        sales_flows = [f for f in flows if f in SALES_FEEDS]
+        if sales_flows:
+            work.append(("bronze_sales", sales_flows, self._merge_sales))
+        for flow, dataset in (("customer_updates", "bronze_customers"), ("product_changes", "bronze_products")):
+            if flow in flows:
+                work.append((dataset, [flow], lambda kept, flow=flow: self._merge_dimension(flow, kept)))
+
+        def merge_one(item):
+            dataset, fl, merge_fn = item
+            found = self._unmerged(dataset, fl, marks)
+            if found is None:
+                return {}
+            merge_fn(found[0])
+            return found[1]
+
+        with ThreadPoolExecutor(max_workers=max(1, len(work))) as pool:
+            done = list(pool.map(merge_one, work))
+        for moved in done:
+            marks.update(moved)
+        self._save_marks(marks)
+
     def _start_flow(self, flow: str):
         dataset, rules = {
             "east_sales": ("bronze_sales", quality.SALES_RULES),
@@ -333,20 +367,7 @@ class SalesPipeline:
         if errors:
             raise errors[0]
         if not self.bronze_only:
-            marks = self._marks()
-            sales_flows = [f for f in flows if f in SALES_FEEDS]
-            if sales_flows:
-                found = self._unmerged("bronze_sales", sales_flows, marks)
-                if found is not None:
-                    self._merge_sales(found[0])
-                    marks.update(found[1])
-            for flow, dataset in (("customer_updates", "bronze_customers"), ("product_changes", "bronze_products")):
-                if flow in flows:
-                    found = self._unmerged(dataset, [flow], marks)
-                    if found is not None:
-                        self._merge_dimension(flow, found[0])
-                        marks.update(found[1])
-            self._save_marks(marks)
+            self._merge_new(flows)
         if refresh_gold:
             self.refresh_agg_sales()
 
