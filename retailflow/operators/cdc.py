@@ -12,10 +12,11 @@ Design notes for large feeds:
   is the sequence), not a window, so Spark computes a partial result in every
   map task before the shuffle.  A key that holds a third of the feed is
   collapsed map-side and never lands whole in one task.
-* Type 2 history needs the previous row of each key in sequence order, which
-  is a window partitioned by key.  The feed is first reduced to one row per
-  (key, sequence), so a window partition holds one row per distinct version
-  candidate of a key, not the raw feed.
+* Type 2 history needs the previous row of each key in sequence order.  The
+  feed is first reduced to one row per (key, sequence), then range-partitioned
+  on (key, sequence) into chunks; windows run per (key, chunk) and small
+  per-chunk summaries carry the previous row and the next version across
+  chunk borders, so no key is ever sorted whole in one task.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .windows import CHUNK, join_on_chunk, with_chunks
+
 START_AT = "__START_AT"
 END_AT = "__END_AT"
 
@@ -119,21 +122,26 @@ def scd1_ignore_nulls(
 def truncate_before_marker(df: DataFrame, sequence_by: str, truncate_when: Column) -> DataFrame:
     """Drop every change at or before the latest truncate marker, and the markers.
 
-    The greatest marker sequence is one aggregate row, joined back through a
-    constant key: a broadcast of exactly one row.
+    The greatest marker sequence is a scalar subquery, evaluated once.
     """
-    marker = df.filter(F.coalesce(truncate_when, F.lit(False))).agg(F.max(sequence_by).alias("__cut"))
-    joined = df.withColumn("__one", F.lit(1)).join(F.broadcast(marker.withColumn("__one", F.lit(1))), "__one")
-    kept = joined.filter(F.col("__cut").isNull() | (F.col(sequence_by) > F.col("__cut")))
-    return kept.drop("__one", "__cut")
+    cut = df.filter(F.coalesce(truncate_when, F.lit(False))).select(F.max(sequence_by)).scalar()
+    return df.filter(cut.isNull() | (F.col(sequence_by) > cut))
+
 
+def _next_in_key(rows: DataFrame, keys: list[str], sequence_by: str) -> DataFrame:
+    """Rows tagged with ``__next``: the next row's sequence within the same key.
 
-def _changed(cols: Sequence[str], w) -> Column:
-    """True when any column differs, null-safely, from the previous row."""
-    cond = F.lit(False)
-    for c in cols:
-        cond = cond | ~F.col(c).eqNullSafe(F.lag(c).over(w))
-    return cond
+    Rows carry their range chunk; the next row is found inside the chunk, or
+    else is the first row of the key's next chunk that has rows.
+    """
+    local = Window.partitionBy(*keys, CHUNK).orderBy(sequence_by)
+    firsts = rows.groupBy(*keys, CHUNK).agg(F.min(sequence_by).alias("__first"))
+    firsts = firsts.select(
+        *keys, CHUNK, F.lead("__first").over(Window.partitionBy(*keys).orderBy(CHUNK)).alias("__next_chunk")
+    )
+    tagged = rows.withColumn("__next_local", F.lead(sequence_by).over(local))
+    joined = join_on_chunk(tagged, firsts, keys)
+    return joined.withColumn("__next", F.coalesce("__next_local", "__next_chunk")).drop("__next_local", "__next_chunk")
 
 
 def scd2(
@@ -143,6 +151,7 @@ def scd2(
     track: Sequence[str] | None = None,
     tie_break: Sequence[str] | None = None,
     delete_when: Column | None = None,
+    n_chunks: int | None = None,
 ) -> DataFrame:
     """Type 2 history: one row per version with ``[__START_AT, __END_AT)``.
 
@@ -154,37 +163,57 @@ def scd2(
     hold the opening row's sequence; ``__END_AT`` is the next version's
     start, null for the current version.  ``delete_when`` marks changes that
     close the open version without opening another.
+
+    The rows are range-partitioned on (key, sequence) into chunks, so a key
+    with a large share of all changes is spread over several tasks.  The
+    previous row of a chunk's first row is the last row of the key's
+    previous chunk, and a chunk's last version ends where the key's next
+    chunk with a version begins; both come from small per-(key, chunk)
+    summaries joined back on (key, chunk).
     """
     keys = _as_list(keys)
     values = [c for c in df.columns if c not in keys and c != sequence_by]
     track = list(track) if track is not None else values
-    rows = one_per_sequence(df, keys, sequence_by, tie_break)
-    w = Window.partitionBy(*keys).orderBy(sequence_by)
-
     is_delete = F.coalesce(delete_when, F.lit(False)) if delete_when is not None else F.lit(False)
-    rows = rows.withColumn("__del", is_delete)
-    first = F.lag(sequence_by).over(w).isNull()
-    opens = first | _changed(track + ["__del"], w)
-    rows = rows.withColumn("__open", opens)
+    rows = one_per_sequence(df, keys, sequence_by, tie_break).withColumn("__del", is_delete)
+    compared = track + ["__del"]
+
+    rows = with_chunks(rows, keys, [F.col(sequence_by).asc()], n_chunks)
+    local = Window.partitionBy(*keys, CHUNK).orderBy(sequence_by)
+    rows = rows.withColumn("__pos", F.row_number().over(local))
+    for c in compared:
+        rows = rows.withColumn(f"__p_{c}", F.lag(c).over(local))
+    last = rows.groupBy(*keys, CHUNK).agg(F.max_by(F.struct(*compared), sequence_by).alias("__last"))
+    last = last.select(*keys, CHUNK, F.lag("__last").over(Window.partitionBy(*keys).orderBy(CHUNK)).alias("__prev"))
+    rows = join_on_chunk(rows, last, keys)
+
+    inside = F.col("__pos") > 1
+    opens = ~(inside | F.col("__prev").isNotNull())
+    for c in compared:
+        prev = F.when(inside, F.col(f"__p_{c}")).otherwise(F.col("__prev").getField(c))
+        opens = opens | ~F.col(c).eqNullSafe(prev)
+    rows = rows.withColumn("__open", opens).drop("__pos", "__prev", *[f"__p_{c}" for c in compared])
 
     untracked = [c for c in values if c not in track]
     if untracked:
-        rows = rows.withColumn(
-            "__ver", F.sum(F.col("__open").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0))
-        )
-        aggs = [F.min(sequence_by).alias(sequence_by), F.max("__del").alias("__del")]
+        # version number = running count of opening rows within the key
+        counts = rows.groupBy(*keys, CHUNK).agg(F.sum(F.col("__open").cast("long")).alias("__opens"))
+        before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+        counts = counts.select(*keys, CHUNK, F.coalesce(F.sum("__opens").over(before), F.lit(0)).alias("__base"))
+        rows = join_on_chunk(rows, counts, keys)
+        upto = local.rowsBetween(Window.unboundedPreceding, 0)
+        rows = rows.withColumn("__ver", F.col("__base") + F.sum(F.col("__open").cast("long")).over(upto))
+        aggs = [F.min(sequence_by).alias(sequence_by), F.max("__del").alias("__del"), F.min(CHUNK).alias(CHUNK)]
         aggs += [F.min_by(c, sequence_by).alias(c) for c in track]
         aggs += [F.max_by(c, sequence_by).alias(c) for c in untracked]
         versions = rows.groupBy(*keys, "__ver").agg(*aggs).drop("__ver")
     else:
-        versions = rows.filter("__open").drop("__open")
+        versions = rows.filter("__open")
 
-    vw = Window.partitionBy(*keys).orderBy(sequence_by)
-    out = versions.withColumn(START_AT, F.col(sequence_by)).withColumn(END_AT, F.lead(sequence_by).over(vw))
-    out = out.filter(~F.col("__del")).drop("__del")
-    return out.select(*keys, *values, sequence_by, START_AT, END_AT).select(
-        *[c for c in df.columns], START_AT, END_AT
-    )
+    out = _next_in_key(versions, keys, sequence_by)
+    out = out.withColumn(START_AT, F.col(sequence_by)).withColumn(END_AT, F.col("__next"))
+    out = out.filter(~F.col("__del"))
+    return out.select(*df.columns, START_AT, END_AT)
 
 
 def current_rows(history: DataFrame) -> DataFrame:

@@ -41,7 +41,16 @@ def with_chunks(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n:
     return df.repartitionByRange(_chunks(df, n), *sort_keys).withColumn(CHUNK, F.spark_partition_id())
 
 
-def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], broadcast: bool) -> DataFrame:
+def join_on_chunk(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Attach per-(key, chunk) summaries to rows; keys compare null-safely.
+
+    Spark broadcasts the summaries when they are measured small and
+    shuffle-joins them otherwise.
+    """
+    return _join_on(left, right, keys, broadcast=False, how="left")
+
+
+def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], broadcast: bool, how: str = "inner") -> DataFrame:
     """Join per-chunk offsets back; group keys compare null-safely."""
     renamed = right.withColumnRenamed(CHUNK, "__r_chunk")
     for k in keys:
@@ -50,7 +59,7 @@ def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], broadcast:
     for k in keys:
         cond = cond & left[k].eqNullSafe(F.col(f"__r_{k}"))
     side = F.broadcast(renamed) if broadcast else renamed
-    return left.join(side, cond).drop("__r_chunk", *[f"__r_{k}" for k in keys])
+    return left.join(side, cond, how).drop("__r_chunk", *[f"__r_{k}" for k in keys])
 
 
 def running_sum(

@@ -156,3 +156,48 @@ def test_null_handling_and_set_ops(spark):
     assert multiset(a.unionByName(b.select(*reversed(b.columns))).collect()) == multiset(a.union(b).collect())
     top = o.orderBy(F.desc_nulls_last("price_per_unit"), F.asc("order_id")).limit(5).collect()
     assert [r.price_per_unit for r in top] == sorted([r.price_per_unit for r in top], reverse=True)
+
+
+def _scd2_by_key_windows(df, track, delete):
+    """Type 2 history with plain per-key windows: the straightforward form."""
+    from pyspark.sql import Window
+
+    seq = "seq"
+    values = [c for c in df.columns if c not in ("k", seq)]
+    flag = F.coalesce(delete, F.lit(False)) if delete is not None else F.lit(False)
+    r = cdc.one_per_sequence(df, ["k"], seq).withColumn("__del", flag)
+    w = Window.partitionBy("k").orderBy(seq)
+    opens = F.lag(seq).over(w).isNull()
+    for c in (track or values) + ["__del"]:
+        opens = opens | ~F.col(c).eqNullSafe(F.lag(c).over(w))
+    r = r.withColumn("__open", opens)
+    untracked = [c for c in values if c not in (track or values)]
+    if untracked:
+        r = r.withColumn("__ver", F.sum(F.col("__open").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        aggs = [F.min(seq).alias(seq), F.max("__del").alias("__del")]
+        aggs += [F.min_by(c, seq).alias(c) for c in (track or values)] + [F.max_by(c, seq).alias(c) for c in untracked]
+        v = r.groupBy("k", "__ver").agg(*aggs).drop("__ver")
+    else:
+        v = r.filter("__open")
+    v = v.withColumn("__START_AT", F.col(seq)).withColumn("__END_AT", F.lead(seq).over(w)).filter(~F.col("__del"))
+    return v.select(*df.columns, "__START_AT", "__END_AT")
+
+
+@pytest.mark.parametrize("track,with_deletes", [(None, False), (["v"], False), (None, True), (["w"], True)])
+def test_chunked_scd2_equals_per_key_windows(spark, track, with_deletes):
+    import random
+
+    rng = random.Random(7)
+    # made-up change feed: key 1 holds a third of the rows, some keys are null
+    rows = []
+    for i in range(3000):
+        k = 1 if i % 3 == 0 else (None if i % 97 == 0 else i % 40)
+        rows.append((k, rng.randint(0, 500), rng.choice(["a", "b", None]), rng.choice(["x", "y"]),
+                     rng.choice(["u", "u", "u", "d"])))
+    df = spark.createDataFrame(rows, "k long, seq int, v string, w string, op string")
+    delete = (F.col("op") == "d") if with_deletes else None
+    got = cdc.scd2(df, "k", "seq", track=track, delete_when=delete, n_chunks=16)
+    want = _scd2_by_key_windows(df, track, delete)
+    assert multiset(got.collect()) == multiset(want.collect())
+    hot = got.filter("k = 1").count()
+    assert hot > 10
