@@ -11,24 +11,34 @@ from collections.abc import Sequence
 
 from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 
 from ..session import unique_name
 from ..sources import catalog
 
 
-def compact_table(spark: SparkSession, df: DataFrame, root: str, n_files: int) -> DataFrame:
-    """Rewrite ``df`` as at most ``n_files`` files and make that the current table.
+def register_files(spark: SparkSession, path: str, schema: StructType, root: str) -> str:
+    """A catalog table over existing Parquet files at ``path`` (any folder depth)."""
+    db = catalog.create_schema(spark, f"{root}/schema.db", "compaction")
+    table = f"{db}.{unique_name('t')}"
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(
+        f"CREATE TABLE {table} ({cols}) USING parquet "
+        f"OPTIONS (recursiveFileLookup 'true') LOCATION '{path}'"
+    )
+    return table
+
+
+def compact_table(spark: SparkSession, table: str, target: str, n_files: int) -> DataFrame:
+    """Rewrite ``table`` as at most ``n_files`` files in ``target`` and make that current.
 
     ``repartition(n)`` gives ``n`` balanced files (a round-robin shuffle, no
-    key skew); the table is first registered at a location and then moved to
-    the compacted folder with ``ALTER TABLE ... SET LOCATION``.
+    key skew).  Readers switch to the new files with ``ALTER TABLE ... SET
+    LOCATION``; the old files are left in place for readers still on them.
     """
-    schema = catalog.create_schema(spark, f"{root}/schema.db", "compaction")
-    table = f"{schema}.{unique_name('sales')}"
-    df.write.format("parquet").option("path", f"{root}/v0").saveAsTable(table)
-    spark.table(table).repartition(n_files).write.mode("overwrite").parquet(f"{root}/v1")
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{root}/v1'")
+    spark.table(table).repartition(n_files).write.mode("overwrite").parquet(target)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{target}'")
     spark.catalog.refreshTable(table)
     return spark.table(table)
 

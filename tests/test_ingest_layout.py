@@ -75,7 +75,9 @@ def test_compaction_keeps_rows_and_bounds_files(spark):
     root = tempfile.mkdtemp(prefix="compact-")
     src = tables.read_table(spark, base, "east_sales")
     src.repartition(40).write.parquet(f"{root}/small")
-    out = layout.compact_table(spark, spark.read.parquet(f"{root}/small"), f"{root}/t", 3)
+    table = layout.register_files(spark, f"{root}/small", tables.schema_of("east_sales"), root)
+    assert len(spark.table(table).inputFiles()) == 40
+    out = layout.compact_table(spark, table, f"{root}/compacted", 3)
     assert len(out.inputFiles()) <= 3
     assert multiset(out.collect()) == multiset(src.collect())
 
