@@ -219,8 +219,16 @@ class SalesPipeline:
 
     def rule_counts(self) -> DataFrame:
         """Rows rejected per (table, rule), summed over all flows and batches."""
-        counts = self._read_appended("expectations", "dataset string, flow string, batch_id bigint, rule string, failed bigint")
-        return counts.groupBy("dataset", "rule").agg(F.sum("failed").alias("failed"))
+        return self.expectation_report().select("dataset", "rule", "failed")
+
+    def expectation_report(self) -> DataFrame:
+        """Per bronze table and rule: rows checked and rows failed, over all runs."""
+        counts = self._read_appended(
+            "expectations", "dataset string, flow string, batch_id bigint, rule string, failed bigint, checked bigint"
+        )
+        return counts.groupBy("dataset", "rule").agg(
+            F.sum("checked").cast("bigint").alias("checked"), F.sum("failed").cast("bigint").alias("failed")
+        )
 
     # one micro-batch of one flow
     def _write_bronze(self, batch: DataFrame, batch_id: int, flow: str, dataset: str, rules: dict) -> None:
@@ -232,7 +240,7 @@ class SalesPipeline:
             bad.write.mode("overwrite").parquet(f"{self.path('quarantine_sales')}/{part}")
         counts = quality.failure_counts(batch, rules).select(
             F.lit(dataset).alias("dataset"), F.lit(flow).alias("flow"), F.lit(batch_id).cast("bigint").alias("batch_id"),
-            "rule", "failed",
+            "rule", "failed", "checked",
         )
         counts.coalesce(1).write.mode("overwrite").parquet(f"{self.path('expectations')}/dataset={dataset}/{part}")
         batch.unpersist()
@@ -451,3 +459,8 @@ def dim_customers_table(spark: SparkSession, base: str) -> DataFrame:
 
 def dim_products_table(spark: SparkSession, base: str) -> DataFrame:
     return run_flows(spark, base, ["product_changes"]).dim_products.read()
+
+
+def expectation_report(spark: SparkSession, base: str) -> DataFrame:
+    """Rows checked and rejected per bronze table and rule after one run of every flow."""
+    return run_flows(spark, base, SALES_FEEDS + DIMENSION_FEEDS, bronze_only=True).expectation_report()

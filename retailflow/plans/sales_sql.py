@@ -304,3 +304,17 @@ SELECT sales_id, customer_id, product_id, quantity, price_per_unit,
        timezone('UTC', created_at) AS created_at, timezone('UTC', ingested_at) AS ingested_at
 FROM east_sales
 """
+
+EXPECTATION_REPORT_SQL = """
+WITH s AS (SELECT * FROM east_sales UNION ALL SELECT * FROM west_sales)
+SELECT 'bronze_sales' AS dataset, 'valid_id' AS rule, count(*) AS checked,
+       count(*) FILTER (WHERE sales_id IS NULL) AS failed FROM s
+UNION ALL SELECT 'bronze_sales', 'valid_price', count(*),
+       count(*) FILTER (WHERE NOT coalesce(price_per_unit > 0, false)) FROM s
+UNION ALL SELECT 'bronze_sales', 'valid_quanity', count(*),
+       count(*) FILTER (WHERE NOT coalesce(quantity > 0, false)) FROM s
+UNION ALL SELECT 'bronze_customers', 'valid_id', count(*),
+       count(*) FILTER (WHERE customer_id IS NULL) FROM customer_updates
+UNION ALL SELECT 'bronze_products', 'valid_id', count(*),
+       count(*) FILTER (WHERE product_id IS NULL) FROM product_changes
+"""

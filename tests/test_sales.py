@@ -47,6 +47,7 @@ TABLE_CASES = [
     (sales.dim_customers_table, sales_sql.DIM_CUSTOMERS_SQL),
     (sales.dim_products_table, sales_sql.DIM_PRODUCTS_SQL),
     (sales.sales_gold_totals, sales_sql.SALES_GOLD_TOTALS_SQL),
+    (sales.expectation_report, sales_sql.EXPECTATION_REPORT_SQL),
 ]
 
 
