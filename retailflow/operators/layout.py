@@ -37,7 +37,7 @@ def compact_table(spark: SparkSession, table: str, target: str, n_files: int) ->
     key skew).  Readers switch to the new files with ``ALTER TABLE ... SET
     LOCATION``; the old files are left in place for readers still on them.
     """
-    spark.table(table).repartition(n_files).write.mode("overwrite").parquet(target)
+    spark.table(table).repartition(n_files).write.parquet(target)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{target}'")
     spark.catalog.refreshTable(table)
     return spark.table(table)
@@ -83,7 +83,7 @@ def cluster_table(df: DataFrame, path: str, columns: Sequence[str], n_files: int
     filters skip whole files.
     """
     z = zorder(df, columns)
-    z.repartitionByRange(n_files, "__z").sortWithinPartitions("__z").drop("__z").write.mode("overwrite").parquet(path)
+    z.repartitionByRange(n_files, "__z").sortWithinPartitions("__z").drop("__z").write.parquet(path)
 
 
 def file_ranges(spark: SparkSession, path: str, column: str) -> DataFrame:

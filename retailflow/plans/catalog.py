@@ -94,7 +94,8 @@ def catalog_deep_clone(spark: SparkSession, base: str, cutoff: datetime = CLONE_
     changes = tables.read_table(spark, base, "product_changes")
     source = cat.save_managed(changes, f"{schema}.products")
     clone = cat.save_managed(spark.table(source), f"{schema}.products_clone")
-    changes.filter(F.col("updated_at") >= F.lit(cutoff)).write.mode("overwrite").format("parquet").saveAsTable(source)
+    # the source table was created by this job above; replacing it is the point
+    cat.save_managed(changes.filter(F.col("updated_at") >= F.lit(cutoff)), source, mode="overwrite")
     return spark.table(clone)
 
 

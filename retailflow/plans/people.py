@@ -48,7 +48,7 @@ def bank_under20_extract(spark: SparkSession, base: str, n: int = 10) -> DataFra
     configure(spark)
     path = f"{work_dir(spark, 'bank-under20')}/extract"
     b = tables.read_table(spark, base, "bank_accounts")
-    b.filter(F.col("age") < 20).limit(n).write.mode("overwrite").parquet(path)
+    b.filter(F.col("age") < 20).limit(n).write.parquet(path)
     return spark.read.parquet(path)
 
 

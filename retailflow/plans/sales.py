@@ -185,6 +185,7 @@ class SalesPipeline:
         self.silver_sales, self.fact_sales = self._table("silver_sales"), self._table("fact_sales")
         self.silver_customers, self.dim_customers = self._table("silver_customers"), self._table("dim_customers")
         self.silver_products, self.dim_products = self._table("silver_products"), self._table("dim_products")
+        self.gold = self._table("agg_sales")
 
     def _table(self, name: str) -> SnapshotTable:
         return SnapshotTable(self.spark, f"{self.root}/{name}")
@@ -252,10 +253,12 @@ class SalesPipeline:
 
     # bookkeeping: the last bronze batch of each flow already merged
     def _marks(self) -> dict[str, int]:
+        """Per flow, the greatest bronze batch merged so far (marks only grow)."""
         from pyspark.errors import AnalysisException
 
         try:
-            return {r["flow"]: r["batch"] for r in self.spark.read.parquet(self.path("_merged")).collect()}
+            marks = self.spark.read.parquet(self.path("_merged")).groupBy("flow").agg(F.max("batch").alias("b"))
+            return {r["flow"]: r["b"] for r in marks.collect()}
         except AnalysisException:
             return {}
 
@@ -263,7 +266,7 @@ class SalesPipeline:
         if not marks:
             return
         rows = F.array(*[F.struct(F.lit(f).alias("flow"), F.lit(b).cast("int").alias("batch")) for f, b in sorted(marks.items())])
-        self.spark.range(1).select(F.inline(rows)).write.mode("overwrite").parquet(self.path("_merged"))
+        self.spark.range(1).select(F.inline(rows)).write.mode("append").parquet(self.path("_merged"))
 
     def _unmerged(self, dataset: str, flows: list[str], marks: dict[str, int]) -> tuple[DataFrame, dict[str, int]] | None:
         """Bronze rows of ``flows`` in batches after each flow's mark, and the new marks."""
@@ -380,7 +383,7 @@ class SalesPipeline:
             self.refresh_agg_sales()
 
     def refresh_agg_sales(self) -> None:
-        """Recompute the materialized ``agg_sales`` in full from current rows."""
+        """Recompute ``agg_sales`` in full from current rows, stored as its next version."""
         def current(table: SnapshotTable, empty_schema: str) -> DataFrame:
             if table.exists():
                 return table.read()
@@ -389,10 +392,11 @@ class SalesPipeline:
         facts = current(self.fact_sales, FACT_SCHEMA)
         customers = cdc.current_rows(current(self.dim_customers, "customer_id bigint, region string, __END_AT timestamp"))
         products = cdc.current_rows(current(self.dim_products, "product_id bigint, category string, __END_AT timestamp"))
-        agg_sales(facts, customers, products).write.mode("overwrite").parquet(self.path("agg_sales"))
+        self.gold.commit(agg_sales(facts, customers, products), "refresh")
 
     def agg_sales(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("agg_sales"))
+        """The newest full computation of ``agg_sales``."""
+        return self.gold.read()
 
 
 # ------------------------------------------------------------------ jobs --

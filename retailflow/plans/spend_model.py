@@ -51,7 +51,7 @@ def spend_regression(spark: SparkSession, base: str) -> DataFrame:
     """Intercept and coefficients; the model is saved for later scoring."""
     configure(spark)
     model = fit(assemble(training_rows(spark, base)))
-    model.write().overwrite().save(f"{work_dir(spark, 'spend-model')}/model")
+    model.write().save(f"{work_dir(spark, 'spend-model')}/model")
     terms = [("intercept", float(model.intercept))] + [
         (name, float(v)) for name, v in zip(FEATURES, model.coefficients.toArray())
     ]

@@ -15,6 +15,6 @@ def word_count(spark: SparkSession, base: str) -> DataFrame:
     configure(spark)
     path = f"{work_dir(spark, 'word-count')}/counts"
     counts = text.word_count(tables.read_table(spark, base, "documents"))
-    counts.select(text.format_count_line(F.col("word"), F.col("count")).alias("value")).write.mode("overwrite").text(path)
+    counts.select(text.format_count_line(F.col("word"), F.col("count")).alias("value")).write.text(path)
     word, count = text.parse_count_line(F.col("value"))
     return spark.read.text(path).select(word.alias("word"), count.alias("count"))

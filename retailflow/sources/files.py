@@ -24,7 +24,7 @@ CSV_EXACT = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).options(**CSV_EXACT).csv(path)
 
 
@@ -66,12 +66,12 @@ def read_json_documents(spark: SparkSession, path: str, schema: StructType | str
     return spark.read.schema(schema).option("multiLine", "true").json(path)
 
 
-def write_text_lines(df: DataFrame, path: str, line: F.Column, mode: str = "overwrite") -> None:
+def write_text_lines(df: DataFrame, path: str, line: F.Column, mode: str = "errorifexists") -> None:
     """Write one text line per row as part files."""
     df.select(line.alias("value")).write.mode(mode).text(path)
 
 
-def write_partitioned(df: DataFrame, path: str, column: str, mode: str = "overwrite") -> None:
+def write_partitioned(df: DataFrame, path: str, column: str, mode: str = "errorifexists") -> None:
     """One folder per value of ``column`` (null in its own folder).
 
     Rows are first clustered by the column so each task writes few folders

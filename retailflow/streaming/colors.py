@@ -36,8 +36,8 @@ def _windowed(counts: DataFrame, window_col: str = "window") -> DataFrame:
 def color_counts_complete(spark: SparkSession, events: DataFrame, sink: str, checkpoint: str) -> DataFrame:
     """Running count per exact color text; the sink holds every color after each batch."""
     counts = events.groupBy("color").count()
-    runner.run_available(counts, checkpoint, runner.overwrite_handler(sink), output_mode="complete")
-    return spark.read.parquet(sink)
+    runner.run_available(counts, checkpoint, runner.complete_handler(sink), output_mode="complete")
+    return runner.read_latest_batch(spark, sink)
 
 
 def window_counts(events: DataFrame, size: str = WINDOW, slide: str | None = None) -> DataFrame:
@@ -51,8 +51,8 @@ def color_window_counts(
     spark: SparkSession, events: DataFrame, sink: str, checkpoint: str, size: str = WINDOW, slide: str | None = None
 ) -> DataFrame:
     """Windowed counts kept as state; the complete result is rewritten each batch."""
-    runner.run_available(window_counts(events, size, slide), checkpoint, runner.overwrite_handler(sink), "complete")
-    return _windowed(spark.read.parquet(sink))
+    runner.run_available(window_counts(events, size, slide), checkpoint, runner.complete_handler(sink), "complete")
+    return _windowed(runner.read_latest_batch(spark, sink))
 
 
 def session_counts(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
@@ -62,8 +62,8 @@ def session_counts(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
 
 def color_sessions(spark: SparkSession, events: DataFrame, sink: str, checkpoint: str, gap: str = SESSION_GAP) -> DataFrame:
     """Activity sessions per color: a gap of more than ``gap`` in event time closes one."""
-    runner.run_available(session_counts(events, gap), checkpoint, runner.overwrite_handler(sink), "complete")
-    out = spark.read.parquet(sink)
+    runner.run_available(session_counts(events, gap), checkpoint, runner.complete_handler(sink), "complete")
+    out = runner.read_latest_batch(spark, sink)
     return out.select(
         "color", F.col("session.start").alias("session_start"), F.col("session.end").alias("session_end"), "count"
     )

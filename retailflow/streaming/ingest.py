@@ -82,21 +82,28 @@ class FileIngest:
         return f"{self.state}/_schema"
 
     def saved_state(self) -> dict | None:
+        """The newest saved schema state; earlier states are kept as history."""
         try:
-            row = self.spark.read.text(self.schema_path).first()
+            saved = self.spark.read.text(self.schema_path)
         except AnalysisException:
             return None
-        if row is None:
+        row = saved.select(F.max_by("value", F.get_json_object("value", "$.seq").cast("int"))).first()
+        if row is None or row[0] is None:
             return None
         state = json.loads(row[0])
+        self._seq = state.get("seq", 0)
         for field in state.get("rescued_fields", []):
             self._rescued_fields[field["name"]] = StructField.fromJson(field)
         return state
 
     def _save_state(self, schema: StructType, rescued: list[str]) -> None:
+        """Append the new schema state as the next numbered entry."""
         fields = [self._rescued_fields[c].jsonValue() for c in rescued]
-        payload = json.dumps({"schema": schema.jsonValue(), "rescued": rescued, "rescued_fields": fields})
-        self.spark.createDataFrame([(payload,)], "value string").coalesce(1).write.mode("overwrite").text(self.schema_path)
+        self._seq = getattr(self, "_seq", -1) + 1
+        payload = json.dumps(
+            {"seq": self._seq, "schema": schema.jsonValue(), "rescued": rescued, "rescued_fields": fields}
+        )
+        self.spark.range(1).select(F.lit(payload).alias("value")).write.mode("append").text(self.schema_path)
 
     def schema(self) -> tuple[StructType, list[str]]:
         """The saved schema and rescued column names, inferring them on first use."""

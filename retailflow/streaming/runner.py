@@ -47,13 +47,20 @@ def run_available(
         raise error
 
 
-def overwrite_handler(path: str) -> BatchHandler:
-    """Rewrite the whole sink with each batch's rows (complete-mode results)."""
+def complete_handler(path: str) -> BatchHandler:
+    """Write each batch's complete result as a new ``batch_id=<id>`` folder.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+    The sink is rewritten in full after every micro-batch without deleting
+    the previous copy; :func:`read_latest_batch` reads the newest one.
+    """
+    return batch_folder_handler(path)
 
-    return handle
+
+def read_latest_batch(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the newest ``batch_id=<id>`` folder of a sink."""
+    folders = spark.read.parquet(path)
+    newest = folders.select(F.max("batch_id")).scalar()
+    return folders.filter(F.col("batch_id") == newest).drop("batch_id")
 
 
 def batch_folder_handler(*paths: str, transform: Callable[[DataFrame], DataFrame] | None = None) -> BatchHandler:

@@ -17,5 +17,5 @@ def token_counts(lines: DataFrame) -> DataFrame:
 def stream_word_count(spark: SparkSession, landing: str, sink: str, checkpoint: str) -> DataFrame:
     """Process newly landed text files; the sink holds every word's running count."""
     lines = spark.readStream.option("recursiveFileLookup", "true").text(landing)
-    runner.run_available(token_counts(lines), checkpoint, runner.overwrite_handler(sink), output_mode="complete")
-    return spark.read.parquet(sink)
+    runner.run_available(token_counts(lines), checkpoint, runner.complete_handler(sink), output_mode="complete")
+    return runner.read_latest_batch(spark, sink)
