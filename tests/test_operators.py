@@ -201,3 +201,11 @@ def test_chunked_scd2_equals_per_key_windows(spark, track, with_deletes):
     assert multiset(got.collect()) == multiset(want.collect())
     hot = got.filter("k = 1").count()
     assert hot > 10
+
+
+def test_continuous_filter_keeps_only_matching_rows(spark):
+    from retailflow.streaming import continuous
+
+    stream = continuous.rate_stream(spark, 50).filter(F.col("value") % 3 == 0).select("timestamp", "value")
+    rows = continuous.run_continuous(spark, stream, seconds=4).collect()
+    assert rows and all(r.value % 3 == 0 for r in rows)
