@@ -39,6 +39,12 @@ FACT_SCHEMA = (
 )
 
 SALES_FEEDS = ("east_sales", "west_sales")
+
+
+
+def passed():
+    """The pass/fail folder value of a bronze row (discovered from folder names)."""
+    return F.col("passed").cast("boolean")
 DIMENSION_FEEDS = ("customer_updates", "product_changes")
 
 
@@ -194,57 +200,86 @@ class SalesPipeline:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _read_appended(self, name: str, schema: str) -> DataFrame:
-        """Rows of an append-only table kept as ``flow=<f>/batch=<n>`` folders."""
+    # bronze tables: every checked row, tagged, in flow=<f>/batch=<n>/passed=<bool> folders
+    DATASET_SCHEMAS = {
+        "bronze_sales": tables.SCHEMAS["east_sales"],
+        "bronze_customers": tables.SCHEMAS["customer_updates"],
+        "bronze_products": tables.SCHEMAS["product_changes"],
+    }
+    DATASET_RULES = {
+        "bronze_sales": quality.SALES_RULES,
+        "bronze_customers": quality.CUSTOMER_RULES,
+        "bronze_products": quality.PRODUCT_RULES,
+    }
+
+    def _checked(self, dataset: str) -> DataFrame | None:
+        """All checked rows of a bronze dataset with flow, batch, passed and failed_rules."""
         from pyspark.errors import AnalysisException
-        from pyspark.sql.types import StructType
 
-        declared = StructType.fromDDL(schema)
         try:
-            df = self.spark.read.parquet(self.path(name))
+            return self.spark.read.parquet(self.path(dataset))
         except AnalysisException:
-            return self.spark.createDataFrame([], declared)
-        return df.select(*declared.names)
+            return None
 
     def bronze(self, name: str) -> DataFrame:
-        """All rows appended so far to ``bronze_sales|customers|products``."""
-        schema = {
-            "bronze_sales": tables.SCHEMAS["east_sales"],
-            "bronze_customers": tables.SCHEMAS["customer_updates"],
-            "bronze_products": tables.SCHEMAS["product_changes"],
-        }[name]
-        return self._read_appended(name, schema)
+        """All rule-passing rows appended so far to ``bronze_sales|customers|products``."""
+        from pyspark.sql.types import StructType
 
-    def quarantine(self) -> DataFrame:
-        return self._read_appended("quarantine_sales", tables.SCHEMAS["east_sales"] + ", failed_rules array<string>")
+        declared = StructType.fromDDL(self.DATASET_SCHEMAS[name])
+        checked = self._checked(name)
+        if checked is None:
+            return self.spark.createDataFrame([], declared)
+        return checked.filter(passed()).select(*declared.names)
+
+    def quarantine(self, name: str = "bronze_sales") -> DataFrame:
+        """Rows that failed a rule, with the names of every rule they failed."""
+        from pyspark.sql.types import StructType
+
+        declared = StructType.fromDDL(self.DATASET_SCHEMAS[name] + ", failed_rules array<string>")
+        checked = self._checked(name)
+        if checked is None:
+            return self.spark.createDataFrame([], declared)
+        return checked.filter(~passed()).select(*declared.names)
 
     def rule_counts(self) -> DataFrame:
         """Rows rejected per (table, rule), summed over all flows and batches."""
         return self.expectation_report().select("dataset", "rule", "failed")
 
     def expectation_report(self) -> DataFrame:
-        """Per bronze table and rule: rows checked and rows failed, over all runs."""
-        counts = self._read_appended(
-            "expectations", "dataset string, flow string, batch_id bigint, rule string, failed bigint, checked bigint"
-        )
-        return counts.groupBy("dataset", "rule").agg(
-            F.sum("checked").cast("bigint").alias("checked"), F.sum("failed").cast("bigint").alias("failed")
-        )
+        """Per bronze table and rule: rows checked and rows failed, over all runs.
+
+        Counted from the stored rows themselves: the checked count is a row
+        count of the dataset, the failed count an aggregate over the exploded
+        failure lists of quarantined rows.
+        """
+        parts = []
+        for dataset, rules in self.DATASET_RULES.items():
+            checked = self._checked(dataset)
+            if checked is None:
+                continue
+            stats = checked.agg(
+                F.count(F.lit(1)).alias("checked"),
+                *[F.count_if(F.array_contains(F.col("failed_rules"), rule)).alias(rule) for rule in rules],
+            )
+            parts.append(
+                stats.unpivot("checked", list(rules), "rule", "failed").select(
+                    F.lit(dataset).alias("dataset"), "rule",
+                    F.col("checked").cast("bigint").alias("checked"), F.col("failed").cast("bigint").alias("failed"),
+                )
+            )
+        if not parts:
+            return self.spark.createDataFrame([], "dataset string, rule string, checked bigint, failed bigint")
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     # one micro-batch of one flow
     def _write_bronze(self, batch: DataFrame, batch_id: int, flow: str, dataset: str, rules: dict) -> None:
-        part = f"flow={flow}/batch={batch_id}"
-        batch = batch.persist()
-        kept, bad = quality.quarantine(batch, rules)
-        kept.write.mode("overwrite").parquet(f"{self.path(dataset)}/{part}")
-        if dataset == "bronze_sales":
-            bad.write.mode("overwrite").parquet(f"{self.path('quarantine_sales')}/{part}")
-        counts = quality.failure_counts(batch, rules).select(
-            F.lit(dataset).alias("dataset"), F.lit(flow).alias("flow"), F.lit(batch_id).cast("bigint").alias("batch_id"),
-            "rule", "failed", "checked",
-        )
-        counts.coalesce(1).write.mode("overwrite").parquet(f"{self.path('expectations')}/dataset={dataset}/{part}")
-        batch.unpersist()
+        """One pass: every row with its failed rules, split into passed=true/false folders."""
+        tagged = batch.withColumn("failed_rules", quality.failed_rules(rules))
+        tagged = tagged.withColumn("passed", F.size("failed_rules") == 0)
+        tagged.write.mode("overwrite").partitionBy("passed").parquet(f"{self.path(dataset)}/flow={flow}/batch={batch_id}")
 
     @staticmethod
     def _merge_scd1(table: SnapshotTable, new_state: DataFrame, combine) -> None:
@@ -276,6 +311,9 @@ class SalesPipeline:
             appended = self.spark.read.parquet(self.path(dataset))
         except AnalysisException:
             return None
+        from pyspark.sql.types import StructType
+
+        declared = StructType.fromDDL(self.DATASET_SCHEMAS[dataset]).names
         cond = F.lit(False)
         for flow in flows:
             cond = cond | ((F.col("flow") == flow) & (F.col("batch") > marks.get(flow, -1)))
@@ -284,7 +322,7 @@ class SalesPipeline:
         latest = {r["flow"]: r["b"] for r in fresh.groupBy("flow").agg(F.max("batch").alias("b")).collect()}
         if not latest:
             return None
-        return fresh.drop("flow", "batch"), latest
+        return fresh.filter(passed()).select(*declared), latest
 
     def _merge_sales(self, kept: DataFrame) -> None:
         self._merge_scd1(self.silver_sales, fact_sales(sales_changes(kept)), fact_sales)
@@ -342,12 +380,13 @@ class SalesPipeline:
         self._save_marks(marks)
 
     def _start_flow(self, flow: str):
-        dataset, rules = {
-            "east_sales": ("bronze_sales", quality.SALES_RULES),
-            "west_sales": ("bronze_sales", quality.SALES_RULES),
-            "customer_updates": ("bronze_customers", quality.CUSTOMER_RULES),
-            "product_changes": ("bronze_products", quality.PRODUCT_RULES),
+        dataset = {
+            "east_sales": "bronze_sales",
+            "west_sales": "bronze_sales",
+            "customer_updates": "bronze_customers",
+            "product_changes": "bronze_products",
         }[flow]
+        rules = self.DATASET_RULES[dataset]
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             self._write_bronze(batch, batch_id, flow, dataset, rules)
