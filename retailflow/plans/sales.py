@@ -402,6 +402,10 @@ class SalesPipeline:
     def run(self, flows: Iterable[str] = SALES_FEEDS + DIMENSION_FEEDS, refresh_gold: bool = True) -> None:
         """Append new files to bronze (flows run concurrently), merge them, refresh gold.
 
+        ``agg_sales`` is recomputed in full whenever the tables it reads have
+        changed since its last computation (so also after a crash between a
+        merge and the refresh).
+
         Every flow is its own checkpointed stream.  The merge step reads the
         bronze batches written after each flow's mark and moves the mark
         only after the merged tables are committed; re-merging rows after a
@@ -418,9 +422,23 @@ class SalesPipeline:
             raise errors[0]
         if not self.bronze_only:
             self._merge_new(flows)
-        if refresh_gold:
+        if refresh_gold and self._gold_stale():
             self.refresh_agg_sales()
 
+    def _gold_inputs(self) -> str:
+        """The versions of the tables ``agg_sales`` is computed from."""
+        return " ".join(
+            f"{t.root.rsplit('/', 1)[-1]}={t.latest_version()}"
+            for t in (self.fact_sales, self.dim_customers, self.dim_products)
+        )
+
+    def _gold_stale(self) -> bool:
+        """True unless the newest ``agg_sales`` was computed from the current inputs."""
+        if not self.gold.exists():
+            return True
+        row = self.gold.log().filter(F.col("version") == self.gold.latest_version()).select("operation").first()
+        return row is None or row["operation"] != f"refresh {self._gold_inputs()}"
+
     def refresh_agg_sales(self) -> None:
         """Recompute ``agg_sales`` in full from current rows, stored as its next version."""
         def current(table: SnapshotTable, empty_schema: str) -> DataFrame:
@@ -431,7 +449,7 @@ class SalesPipeline:
         facts = current(self.fact_sales, FACT_SCHEMA)
         customers = cdc.current_rows(current(self.dim_customers, "customer_id bigint, region string, __END_AT timestamp"))
         products = cdc.current_rows(current(self.dim_products, "product_id bigint, category string, __END_AT timestamp"))
-        self.gold.commit(agg_sales(facts, customers, products), "refresh")
+        self.gold.commit(agg_sales(facts, customers, products), f"refresh {self._gold_inputs()}")
 
     def agg_sales(self) -> DataFrame:
         """The newest full computation of ``agg_sales``."""

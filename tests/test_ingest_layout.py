@@ -122,3 +122,25 @@ def test_incremental_runs_equal_full_run(spark):
     assert multiset(pipe.dim_customers.read().collect()) == multiset(full.dim_customers.read().collect())
     assert multiset(pipe.dim_products.read().collect()) == multiset(full.dim_products.read().collect())
     assert pipe.bronze("bronze_sales").count() == full.bronze("bronze_sales").count()
+
+
+def test_gold_refreshes_after_an_interrupted_run(spark):
+    """A run stopped after merging but before the gold refresh is completed by the next run."""
+    base = data_dir("odd")
+    full = sales.SalesPipeline(spark, {n: base for n in sales.SALES_FEEDS + sales.DIMENSION_FEEDS},
+                               tempfile.mkdtemp(prefix="full2-"))
+    full.run()
+    root = tempfile.mkdtemp(prefix="resume-")
+    landing = f"{root}/landing"
+    sources = {n: landing for n in sales.SALES_FEEDS + sales.DIMENSION_FEEDS}
+    cut = F.lit(datetime(2025, 9, 1))
+    first = sales.SalesPipeline(spark, sources, f"{root}/job")
+    for part, refresh in ((F.col("ingested_at") < cut, True), (F.col("ingested_at") >= cut, False)):
+        for name in sales.SALES_FEEDS + sales.DIMENSION_FEEDS:
+            tables.read_table(spark, base, name).filter(part).write.mode("append").parquet(tables.table_path(landing, name))
+        first.run(refresh_gold=refresh)
+    stale = multiset(first.agg_sales().collect())
+    resumed = sales.SalesPipeline(spark, sources, f"{root}/job")
+    resumed.run()
+    assert multiset(resumed.agg_sales().collect()) == multiset(full.agg_sales().collect())
+    assert stale != multiset(full.agg_sales().collect())
