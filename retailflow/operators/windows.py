@@ -91,7 +91,9 @@ def running_sum(
 
     out = _join_on(local, stats, keys, broadcast=not keys)
     result_type = df.schema[value].dataType
-    running = F.col("__local") + F.coalesce(F.col("__offset"), F.lit(0))
+    # Null values add nothing: a chunk whose rows so far are all null carries
+    # the earlier chunks' sum; the result is null only when nothing was summed.
+    running = F.coalesce(F.col("__local"), F.lit(0)) + F.coalesce(F.col("__offset"), F.lit(0))
     out = out.withColumn(running_col, F.when(F.col("__local").isNotNull() | F.col("__offset").isNotNull(), running))
     cast_to = _sum_type(result_type)
     if cast_to:

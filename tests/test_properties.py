@@ -84,3 +84,42 @@ def test_scd2_matches_direct_computation_and_invariants(spark, rows):
         assert sum(1 for _, e in spans if e is None) == 1
         for (s1, e1), (s2, _) in zip(spans, spans[1:]):
             assert e1 == s2 and s1 < s2
+
+
+@settings(**SETTINGS)
+@given(
+    values=st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 2)), st.one_of(st.none(), st.integers(0, 5))),
+                    min_size=1, max_size=40),
+    chunks=st.integers(1, 9),
+)
+def test_chunked_windows_match_direct_computation(spark, values, chunks):
+    from pyspark.sql import functions as F
+
+    from retailflow.operators import windows
+
+    rows = [(i, g, v) for i, (g, v) in enumerate(values)]
+    df = spark.createDataFrame(rows, "id int, g int, v int")
+    order = [F.col("v").desc_nulls_last(), F.col("id").asc()]
+    ranked = {r.id: (r.rn, r.rank, r.dense_rank)
+              for r in windows.global_ranks(df, order, F.col("v").desc_nulls_last(), "v", n_chunks=chunks).collect()}
+
+    def key(row):
+        return (row[2] is None, -(row[2] or 0), row[0])
+
+    ordered = sorted(rows, key=key)
+    distinct = sorted({r[2] for r in rows}, key=lambda v: (v is None, -(v or 0)))
+    for pos, r in enumerate(ordered, start=1):
+        higher = sum(1 for o in rows if key((0, 0, o[2]))[:2] < key((0, 0, r[2]))[:2])
+        assert ranked[r[0]] == (pos, higher + 1, distinct.index(r[2]) + 1)
+
+    running = {r.id: (r.run, r.tot) for r in windows.running_sum(
+        df, "v", [F.col("id").asc()], keys=["g"], running_col="run", total_col="tot", n_chunks=chunks).collect()}
+    for g in {r[1] for r in rows}:
+        members = sorted((r for r in rows if r[1] == g), key=lambda r: r[0])
+        acc, seen = 0, False
+        total = sum(r[2] for r in members if r[2] is not None) if any(r[2] is not None for r in members) else None
+        for r in members:
+            if r[2] is not None:
+                acc += r[2]
+                seen = True
+            assert running[r[0]] == ((acc if seen else None), total)
