@@ -82,3 +82,23 @@ def test_version_history_counts(spark):
         "SELECT count(DISTINCT order_id) FROM web_orders WHERE batch_no = 1 AND product_category = 'Fashion'", base)
     assert hist[1].rows_changed == rows[0][0] and hist[1].rows_added == 0 and hist[1].rows_removed == 0
     assert hist[1].num_rows == hist[0].num_rows
+
+
+def test_running_total_with_null_prices_across_chunks(spark):
+    from pyspark.sql import functions as F
+
+    from retailflow.operators import windows
+
+    base = data_dir("odd")
+    df = o.web_orders(spark, base).select("order_id", "batch_no", "price_per_unit")
+    # more null prices than fit in one chunk, so some chunks hold only nulls
+    df = df.withColumn("price_per_unit", F.when(F.col("order_id") % 4 == 0, None).otherwise(F.col("price_per_unit")))
+    out = windows.running_sum(df, "price_per_unit", o.price_order(), running_col="cum", total_col="tot", n_chunks=32)
+    rows = out.orderBy(*o.price_order()).collect()
+    total = sum(r.price_per_unit or 0 for r in rows)
+    acc = 0
+    for r in rows:
+        acc += r.price_per_unit or 0
+        assert r.cum == acc
+        assert r.tot == total
+    assert rows[-1].price_per_unit is None and rows[-1].cum == total
