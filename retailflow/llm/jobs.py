@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.llm import mixing, packing, pii, quality, simhash
+from retailflow.llm import mixing, packing, pii, quality, simhash, suffixes
 from retailflow.session import configure
 
 
@@ -24,6 +24,18 @@ def tokenizer_definition(folder: str | None = None) -> str:
         return f.read()
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a digest of the rest."""
+    kept = suffixes.remove_repeats(_table(spark, folder, "documents"))
+    return kept.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition measures and the verdict for every document."""
     return quality.repetition_report(_table(spark, folder, "documents"))

@@ -17,18 +17,12 @@ from dataclasses import dataclass, field
 import numpy as np
 from pyspark.sql import DataFrame
 
+from retailflow.llm.rolling import RollingHash
 from retailflow.llm.rows import map_rows, map_text
 
 SYMBOLS = b"#*$%&|<>"
 BASE_WINDOW = 8
 
-# Hashes are sums of word hashes times powers of an odd number modulo 2**64;
-# multiplying by the inverse powers makes a window's hash free of its place.
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
-
-
 @dataclass(frozen=True)
 class RepetitionRules:
     """Largest accepted shares of characters in repeated material.
@@ -44,28 +38,15 @@ class RepetitionRules:
     lines: float = 0.4
 
 
-def _places(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse for the first n places."""
-    if len(_powers[0]) < n:
-        size = 1 << n.bit_length()
-        for i, factor in enumerate((_BASE, _INVERSE)):
-            steps = np.full(size, factor, np.uint64)
-            steps[0] = 1
-            _powers[i] = np.multiply.accumulate(steps)
-    return _powers[0][:n], _powers[1][:n]
-
-
 def repeated_words(hashes: np.ndarray, lengths: list[int]) -> dict[int, np.ndarray]:
     """For each window length, which words lie in a window found twice or more."""
     n = len(hashes)
-    up, down = _places(n)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(hashes * up, out=sums[1:])
+    rolling = RollingHash(hashes)
     found = {}
     for length in lengths:
         covered = np.zeros(n, bool)
         if n > length:
-            windows = (sums[length:] - sums[:-length]) * down[: n - length + 1]
+            windows = rolling.windows(length)
             ordered = np.sort(windows)
             again = ordered[1:][ordered[1:] == ordered[:-1]]
             if len(again):
