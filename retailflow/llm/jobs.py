@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.llm import mixing, packing, pii, quality, simhash, suffixes
+from retailflow.llm import embeddings, mixing, packing, pii, quality, simhash, suffixes
 from retailflow.session import configure
 
 
@@ -60,3 +60,9 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents mixed so that small sources weigh more than their size."""
     return mixing.mix_sources(_table(spark, folder, "documents"))
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate links and group of every embedding."""
+    found = embeddings.link_embeddings(_table(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
