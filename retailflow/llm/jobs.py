@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.llm import embeddings, mixing, packing, pii, quality, simhash, suffixes
-from retailflow.session import configure
+from retailflow.llm import embeddings, mixing, packing, pii, quality, simhash, suffixes, warc
+from retailflow.session import configure, work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -66,3 +66,10 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate links and group of every embedding."""
     found = embeddings.link_embeddings(_table(spark, folder, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page, then look each up and read it back."""
+    pages, archive = _table(spark, folder, "pages"), work_dir(spark, "archive")
+    warc.write_index(warc.write_archives(pages, archive, captured="2025-10-05T00:00:00Z"), archive)
+    return warc.read_pages(pages, archive)
