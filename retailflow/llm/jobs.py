@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.llm import embeddings, mixing, packing, pii, quality, simhash, suffixes, warc
+from retailflow.llm import (
+    conversations,
+    embeddings,
+    html_text,
+    mixing,
+    packing,
+    pii,
+    quality,
+    simhash,
+    suffixes,
+    warc,
+)
 from retailflow.session import configure, work_dir
 
 
@@ -73,3 +84,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     pages, archive = _table(spark, folder, "pages"), work_dir(spark, "archive")
     warc.write_index(warc.write_archives(pages, archive, captured="2025-10-05T00:00:00Z"), archive)
     return warc.read_pages(pages, archive)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_text(_table(spark, folder, "pages"))
+
+
+def training_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """All logged conversations that are no snapshot of a longer one, rendered."""
+    return conversations.render_conversations(_table(spark, folder, "conversations"))

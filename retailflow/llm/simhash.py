@@ -5,7 +5,7 @@ hashes of a text's word shingles, so texts that share most shingles differ in
 few bits.  Finding all pairs within ``max_distance`` bits takes these steps:
 
 1. Equal fingerprints collapse to one, however many documents share them.
-2. A fingerprint's sixteen segments of four bits become their numbers of set
+2. A fingerprint's 32 segments of two bits become their numbers of set
    bits.  The Manhattan distance between two such vectors never exceeds the
    number of differing bits, so linked fingerprints lie at most that far
    apart, and some grid point is at most one step away from both.  Each
@@ -20,6 +20,8 @@ few bits.  Finding all pairs within ``max_distance`` bits takes these steps:
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -29,7 +31,8 @@ from retailflow.llm.components import connected_components
 from retailflow.llm.rows import field, map_rows, stored
 
 SEED = 42
-SEGMENTS, SEGMENT_BITS = 16, 4
+# Two bits hold a segment's count of 0 to 2, so a vector fills one number.
+SEGMENTS, SEGMENT_BITS = 32, 2
 HASHES_AT_ONCE = 1 << 16
 
 
@@ -60,11 +63,16 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 
 def _grid_points(bits: Column) -> Column:
     """The vector of set bits per segment, and its neighbours one step away, as numbers."""
-    counts = [F.bit_count(F.shiftright(bits, SEGMENT_BITS * i).bitwiseAND(2**SEGMENT_BITS - 1)) for i in range(SEGMENTS)]
-    own = sum((F.shiftleft(c.cast("long"), 3 * i) for i, c in enumerate(counts)), F.lit(0).cast("long"))
-    near = [F.when(c < SEGMENT_BITS, own + F.lit(1 << 3 * i)) for i, c in enumerate(counts)]
-    near += [F.when(c > 0, own - F.lit(1 << 3 * i)) for i, c in enumerate(counts)]
-    return F.array_compact(F.array(own, *near))
+    mask = 2**SEGMENT_BITS - 1
+    counts = [F.bit_count(F.shiftright(bits, SEGMENT_BITS * i).bitwiseAND(mask)) for i in range(SEGMENTS)]
+
+    def write(count: Column, i: int) -> Column:
+        return F.shiftleft(count.cast("long"), SEGMENT_BITS * i)
+
+    own = reduce(Column.bitwiseOR, [write(c, i) for i, c in enumerate(counts)])
+    up = [F.when(c < SEGMENT_BITS, own.bitwiseXOR(write(c.bitwiseXOR(c + 1), i))) for i, c in enumerate(counts)]
+    down = [F.when(c > 0, own.bitwiseXOR(write(c.bitwiseXOR(c - 1), i))) for i, c in enumerate(counts)]
+    return F.array_compact(F.array(own, *up, *down))
 
 
 def link_fingerprints(prints: DataFrame, max_distance: int = 2) -> DataFrame:
