@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import unique_name
-
 MASK = "*****"
 
 
@@ -48,9 +46,8 @@ def current_user_filter(df: DataFrame, column: str, grants: DataFrame, grant_col
     return row_filter(df, column, grants, grant_column, F.current_user())
 
 
-def register_path_view(spark: SparkSession, path: str, prefix: str) -> str:
-    """A stored catalog view over a Parquet path (no data copied)."""
-    name = unique_name(prefix)
+def register_path_view(spark: SparkSession, path: str, name: str) -> str:
+    """A stored catalog view over a Parquet path (no data copied), replacing one of that name."""
     quoted = path.replace("`", "``")
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{quoted}`")
     return name

@@ -64,5 +64,6 @@ def format_count_line(word: Column, count: Column) -> Column:
 
 def parse_count_line(line: Column) -> tuple[Column, Column]:
     """Inverse of :func:`format_count_line` (the count follows the last tab)."""
-    pattern = r"^(.*)\t([0-9]+)$"
+    # (?s): a token may hold characters that count as line ends, such as U+0085
+    pattern = r"(?s)^(.*)\t([0-9]+)$"
     return F.regexp_extract(line, pattern, 1), F.regexp_extract(line, pattern, 2).cast("bigint")

@@ -1,36 +1,22 @@
-"""Join strategy choices behind an explicit size check.
+"""Joins with a stated strategy.
 
-Spark picks a join strategy from size estimates (and AQE re-plans from
-measured shuffle sizes).  When a caller wants to force one, the broadcast
-choice is guarded by a row count, so a side that grows with the data falls
-back to a shuffle join instead of exhausting executor memory.
+Spark picks a strategy from the sizes it knows and corrects it at run time.
+Stating one helps where a caller knows better, for instance that hashing the
+small side spares sorting a wide one.  Broadcasting is left to Spark, which
+does it only for sides it has measured.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
-STRATEGIES = ("broadcast", "merge", "shuffle_hash", "shuffle_replicate_nl")
-
-
-def small_enough(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+STRATEGIES = ("merge", "shuffle_hash")
 
 
 def join_with(
-    left: DataFrame, right: DataFrame, on: str | list[str] | Column, how: str = "inner",
-    strategy: str | None = None, max_broadcast_rows: int = 1_000_000,
+    left: DataFrame, right: DataFrame, on: str | list[str] | Column, how: str = "inner", strategy: str | None = None
 ) -> DataFrame:
-    """Join with an optional strategy hint on the right side.
-
-    ``broadcast`` is applied only when the right side passes
-    :func:`small_enough`; otherwise the join is left to Spark.  ``merge``
-    (sort-merge) and ``shuffle_hash`` shuffle both sides by key.
-    """
+    """Join, by a strategy that shuffles both sides by key if one is given."""
     if strategy is not None and strategy not in STRATEGIES:
         raise ValueError(f"unknown join strategy {strategy!r}")
-    if strategy == "broadcast" and not small_enough(right, max_broadcast_rows):
-        strategy = None
-    side = right.hint(strategy) if strategy else right
-    return left.join(side, on, how)
+    return left.join(right.hint(strategy) if strategy else right, on, how)

@@ -18,6 +18,15 @@ from ..session import unique_name
 from ..sources import catalog
 
 
+FILE_BYTES = 256 << 20
+
+
+def files_for(df: DataFrame, least: int = 1) -> int:
+    """How many files of about 256 MB a frame fills, by the size Spark knows of its sources."""
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return max(least, -(-size // FILE_BYTES))
+
+
 def register_files(spark: SparkSession, path: str, schema: StructType, root: str) -> str:
     """A catalog table over existing Parquet files at ``path`` (any folder depth)."""
     db = catalog.create_schema(spark, f"{root}/schema.db", "compaction")
@@ -30,14 +39,16 @@ def register_files(spark: SparkSession, path: str, schema: StructType, root: str
     return table
 
 
-def compact_table(spark: SparkSession, table: str, target: str, n_files: int) -> DataFrame:
+def compact_table(spark: SparkSession, table: str, target: str, n_files: int | None = None) -> DataFrame:
     """Rewrite ``table`` as at most ``n_files`` files in ``target`` and make that current.
 
+    Without a number it follows from the table's size.
     ``repartition(n)`` gives ``n`` balanced files (a round-robin shuffle, no
     key skew).  Readers switch to the new files with ``ALTER TABLE ... SET
     LOCATION``; the old files are left in place for readers still on them.
     """
-    spark.table(table).repartition(n_files).write.parquet(target)
+    small = spark.table(table)
+    small.repartition(n_files or files_for(small)).write.parquet(target)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{target}'")
     spark.catalog.refreshTable(table)
     return spark.table(table)
@@ -75,15 +86,16 @@ def zorder(df: DataFrame, columns: Sequence[str], bits: int = 10) -> DataFrame:
     return out.drop(*[f"__n_{c}" for c in columns], *[f"__b_{c}" for c in columns])
 
 
-def cluster_table(df: DataFrame, path: str, columns: Sequence[str], n_files: int) -> None:
+def cluster_table(df: DataFrame, path: str, columns: Sequence[str], n_files: int | None = None) -> None:
     """Write ``df`` range-partitioned and sorted by the z-value of ``columns``.
 
+    Without a number of files it follows from the table's size, sixteen at least.
     Each output file then covers a narrow range of every clustering column,
     and Parquet footers record the per-file min and max that let range
     filters skip whole files.
     """
     z = zorder(df, columns)
-    z.repartitionByRange(n_files, "__z").sortWithinPartitions("__z").drop("__z").write.parquet(path)
+    z.repartitionByRange(n_files or files_for(df, least=16), "__z").sortWithinPartitions("__z").drop("__z").write.parquet(path)
 
 
 def file_ranges(spark: SparkSession, path: str, column: str) -> DataFrame:

@@ -14,10 +14,13 @@ shuffle by key.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.tables import path_exists
+
 LOG_SCHEMA = "version int, operation string, committed_at timestamp, location string"
 
 
@@ -38,10 +41,9 @@ class SnapshotTable:
         return f"{self.root}/version={version}"
 
     def _stored_log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
+        if not path_exists(self.spark, self.log_path):
             return None
+        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
 
     def log(self) -> DataFrame:
         """The commit log: one row per version (version, operation, committed_at, location)."""
@@ -149,6 +151,44 @@ class SnapshotTable:
         )
 
 
+class ChangeTable(SnapshotTable):
+    """A keyed table that a load changes by adding rows, not by a rewrite.
+
+    Each version holds only what its load brought, reduced to the rows its
+    keys should have from then on.  ``settle`` turns all versions' rows, told
+    apart by the column ``version``, into the table's rows when it is read, and
+    must give the same result if some were settled before.  After
+    ``max_changes`` loads the settled rows are written as a new base, so reads
+    stay cheap and each row is rewritten once in that many loads.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, settle: Callable[[DataFrame], DataFrame], max_changes: int = 16):
+        super().__init__(spark, root)
+        self.settle = settle
+        self.max_changes = max_changes
+
+    def _base(self, last: int) -> int:
+        """The version that reads start from: the last rewritten one, or the first."""
+        if last < self.max_changes:
+            return 0
+        return self.log().filter("operation = 'base'").agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as of one version, the latest by default."""
+        last = self.latest_version() if version is None else version
+        if last is None:
+            raise FileNotFoundError(f"table at {self.root} has no committed version")
+        first = self._base(last) if version is None else 0
+        parts = [self.version_path(v) for v in range(first, last + 1)]
+        return self.settle(self.spark.read.option("basePath", self.root).parquet(*parts)).drop("version")
+
+    def change(self, rows: DataFrame) -> None:
+        """Add one load's rows; rewrite the table if that many loads have gathered."""
+        version = self.commit(rows, "change")
+        if version - self._base(version) >= self.max_changes:
+            self.commit(self.read(), "base")
+
+
 def diff_counts(new: DataFrame, old: DataFrame, key: str | None = None) -> dict[str, int]:
     """Counts of distinct rows added, removed and keys changed between two versions.
 

@@ -5,8 +5,10 @@ row to one task, and a partitioned window sends a whole hot key to one task.
 The functions here keep the same results but split the work:
 
 1. ``repartitionByRange`` cuts the ordering (group keys first, then the
-   order) into contiguous chunks of similar size; a chunk is identified by
-   ``spark_partition_id()``.  A tie or a hot group may span chunks.
+   order) into contiguous chunks of similar size and numbers them; a tie or a
+   hot group may span chunks.  Borders come from a sample, which another plan
+   over the same rows may draw differently, so the numbered rows are stored
+   once and every later step reads them.
 2. The window runs inside each chunk (a window partitioned by group and
    chunk), so each task sorts one chunk.
 3. Per-chunk summaries (row counts, sums, boundary values) form a table with
@@ -26,6 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import stored
+
 CHUNK = "__chunk"
 
 
@@ -36,9 +40,9 @@ def _chunks(df: DataFrame, n: int | None) -> int:
 
 
 def with_chunks(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int | None = None) -> DataFrame:
-    """Range-partition on (keys, order) and tag each row with its chunk id."""
+    """The rows, stored with the number of their range of (keys, order)."""
     sort_keys = [F.col(k).asc_nulls_first() for k in keys] + list(order)
-    return df.repartitionByRange(_chunks(df, n), *sort_keys).withColumn(CHUNK, F.spark_partition_id())
+    return stored(df.repartitionByRange(_chunks(df, n), *sort_keys).withColumn(CHUNK, F.spark_partition_id()), "chunks")
 
 
 def join_on_chunk(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -76,13 +76,12 @@ def customer_order_lists(spark: SparkSession, base: str) -> DataFrame:
 
 def order_item_flags(spark: SparkSession, base: str, item_id: str = "I500") -> DataFrame:
     """Per order: item count, second item id and whether it holds ``item_id``."""
-    docs = app_orders(spark, base).select("order_id", "items").dropDuplicates(["order_id"])
-    return docs.select(
+    return app_orders(spark, base).select(
         "order_id",
         nested.array_size("items").cast("int").alias("n_items"),
         nested.element("items", 1).getField("item_id").alias("second_item_id"),
         nested.contains_field("items", "item_id", item_id).alias("has_item"),
-    )
+    ).dropDuplicates(["order_id"])
 
 
 def flatten_batch(docs: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators import cdc, merge
 from ..operators.snapshots import SnapshotTable
-from ..session import configure, unique_name, work_dir
+from ..session import configure, work_dir
 from ..sources import catalog as cat
 from ..sources import tables
 from . import sales
@@ -105,6 +105,6 @@ def catalog_pinned_clone(spark: SparkSession, base: str, cutoff: datetime = CLON
     table = SnapshotTable(spark, work_dir(spark, "catalog-pin"))
     changes = tables.read_table(spark, base, "product_changes")
     table.commit(changes.filter(F.col("ingested_at") < F.lit(cutoff)), "load")
-    pin = table.pin(unique_name("products_pin"))
+    pin = table.pin("products_pin")
     table.commit(changes, "load")
     return spark.table(pin)

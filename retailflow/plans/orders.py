@@ -149,7 +149,7 @@ def recategorize_fashion(spark: SparkSession, base: str, root: str | None = None
 def orders_in_category(spark: SparkSession, base: str, category: str = "Home Decor") -> DataFrame:
     """Orders of one category through a table function stored in the catalog."""
     view = policies.register_path_view(spark, tables.table_path(base, "web_orders"), "web_orders_src")
-    fn = unique_name("orders_in_category")
+    fn = "orders_in_category"
     spark.sql(
         f"CREATE OR REPLACE FUNCTION {fn}(cat STRING) RETURNS TABLE "
         f"RETURN SELECT * FROM {view} WHERE product_category = cat"
@@ -160,7 +160,7 @@ def orders_in_category(spark: SparkSession, base: str, category: str = "Home Dec
 def discounted_price(spark: SparkSession, base: str) -> DataFrame:
     """Unit price after a ten percent discount, through a stored SQL function."""
     view = policies.register_path_view(spark, tables.table_path(base, "web_orders"), "web_orders_src")
-    fn = unique_name("discount_ten_percent")
+    fn = "discount_ten_percent"
     spark.sql(
         f"CREATE OR REPLACE FUNCTION {fn}(price DECIMAL(10,2)) RETURNS DECIMAL(10,2) "
         "RETURN CAST(round(price * 0.90, 2) AS DECIMAL(10,2))"

@@ -18,8 +18,8 @@ def customer_name_forms(spark: SparkSession, base: str) -> DataFrame:
 
 def customer_name_prefix(spark: SparkSession, base: str) -> DataFrame:
     """'Mr ' + name through a stored SQL function and a registered Python function."""
-    sql_fn = names.register_sql_prefix(spark, unique_name("mr_prefix_sql"))
-    py_fn = names.register_python_prefix(spark, unique_name("mr_prefix_py"))
+    sql_fn = names.register_sql_prefix(spark, "mr_prefix_sql")
+    py_fn = names.register_python_prefix(spark, "mr_prefix_py")
     view = unique_name("customer_updates")
     tables.read_table(spark, base, "customer_updates").createOrReplaceTempView(view)
     return spark.sql(

@@ -20,13 +20,14 @@ file stream and merges every micro-batch into versioned tables.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cdc, quality
-from ..operators.snapshots import SnapshotTable
+from ..operators.snapshots import ChangeTable, SnapshotTable
 from ..sources import tables
 
 SALES_TIE_BREAK = ["customer_id", "product_id", "quantity", "price_per_unit"]
@@ -40,11 +41,6 @@ FACT_SCHEMA = (
 
 SALES_FEEDS = ("east_sales", "west_sales")
 
-
-
-def passed():
-    """The pass/fail folder value of a bronze row (discovered from folder names)."""
-    return F.col("passed").cast("boolean")
 DIMENSION_FEEDS = ("customer_updates", "product_changes")
 
 
@@ -117,6 +113,12 @@ def dim_products(changes: DataFrame) -> DataFrame:
     return cdc.scd2(changes, "product_id", "updated_at", tie_break=PRODUCT_TIE_BREAK)
 
 
+def newest_history(rows: DataFrame, key: str) -> DataFrame:
+    """Of each key's histories, derived by several loads, the one of the newest load."""
+    newest = rows.groupBy(key).agg(F.max("version").alias("version"))
+    return rows.join(newest, [key, "version"], "left_semi")
+
+
 # ------------------------------------------------------------------ gold --
 
 def agg_sales(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -188,19 +190,21 @@ class SalesPipeline:
         self.sources = sources
         self.root = root.rstrip("/")
         self.max_files = max_files_per_batch
-        self.silver_sales, self.fact_sales = self._table("silver_sales"), self._table("fact_sales")
-        self.silver_customers, self.dim_customers = self._table("silver_customers"), self._table("dim_customers")
-        self.silver_products, self.dim_products = self._table("silver_products"), self._table("dim_products")
-        self.gold = self._table("agg_sales")
+        self.fact_sales = self._table("fact_sales", fact_sales)
+        self.silver_customers = self._table("silver_customers", silver_customers)
+        self.silver_products = self._table("silver_products", silver_products)
+        self.dim_customers = self._table("dim_customers", lambda rows: newest_history(rows, "customer_id"))
+        self.dim_products = self._table("dim_products", lambda rows: newest_history(rows, "product_id"))
+        self.gold = SnapshotTable(spark, f"{self.root}/agg_sales")
 
-    def _table(self, name: str) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.root}/{name}")
+    def _table(self, name: str, settle: Callable[[DataFrame], DataFrame]) -> ChangeTable:
+        return ChangeTable(self.spark, f"{self.root}/{name}", settle)
 
     # folders
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    # bronze tables: every checked row, tagged, in flow=<f>/batch=<n>/passed=<bool> folders
+    # bronze tables and their quarantines, each in flow=<f>/batch=<n> folders
     DATASET_SCHEMAS = {
         "bronze_sales": tables.SCHEMAS["east_sales"],
         "bronze_customers": tables.SCHEMAS["customer_updates"],
@@ -212,34 +216,21 @@ class SalesPipeline:
         "bronze_products": quality.PRODUCT_RULES,
     }
 
-    def _checked(self, dataset: str) -> DataFrame | None:
-        """All checked rows of a bronze dataset with flow, batch, passed and failed_rules."""
-        from pyspark.errors import AnalysisException
-
-        try:
-            return self.spark.read.parquet(self.path(dataset))
-        except AnalysisException:
-            return None
+    def _stored(self, table: str, columns: str) -> DataFrame:
+        """A bronze table or quarantine with the flow and batch of each row; empty before its first row."""
+        schema = f"{columns}, flow string, batch int"
+        if not tables.path_exists(self.spark, self.path(table)):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(table))
 
     def bronze(self, name: str) -> DataFrame:
         """All rule-passing rows appended so far to ``bronze_sales|customers|products``."""
-        from pyspark.sql.types import StructType
-
-        declared = StructType.fromDDL(self.DATASET_SCHEMAS[name])
-        checked = self._checked(name)
-        if checked is None:
-            return self.spark.createDataFrame([], declared)
-        return checked.filter(passed()).select(*declared.names)
+        return self._stored(name, self.DATASET_SCHEMAS[name]).drop("flow", "batch")
 
     def quarantine(self, name: str = "bronze_sales") -> DataFrame:
         """Rows that failed a rule, with the names of every rule they failed."""
-        from pyspark.sql.types import StructType
-
-        declared = StructType.fromDDL(self.DATASET_SCHEMAS[name] + ", failed_rules array<string>")
-        checked = self._checked(name)
-        if checked is None:
-            return self.spark.createDataFrame([], declared)
-        return checked.filter(~passed()).select(*declared.names)
+        columns = self.DATASET_SCHEMAS[name] + ", failed_rules array<string>"
+        return self._stored(f"{name}_quarantine", columns).drop("flow", "batch")
 
     def rule_counts(self) -> DataFrame:
         """Rows rejected per (table, rule), summed over all flows and batches."""
@@ -248,16 +239,15 @@ class SalesPipeline:
     def expectation_report(self) -> DataFrame:
         """Per bronze table and rule: rows checked and rows failed, over all runs.
 
-        Counted from the stored rows themselves: the checked count is a row
-        count of the dataset, the failed count an aggregate over the exploded
-        failure lists of quarantined rows.
+        Counted from the stored rows: a row is checked once, whether it went
+        to the bronze table or to its quarantine.
         """
         parts = []
         for dataset, rules in self.DATASET_RULES.items():
-            checked = self._checked(dataset)
-            if checked is None:
+            if not tables.path_exists(self.spark, self.path(dataset)):
                 continue
-            stats = checked.agg(
+            passed = self.bronze(dataset).select(F.lit(None).cast("array<string>").alias("failed_rules"))
+            stats = passed.unionByName(self.quarantine(dataset).select("failed_rules")).agg(
                 F.count(F.lit(1)).alias("checked"),
                 *[F.count_if(F.array_contains(F.col("failed_rules"), rule)).alias(rule) for rule in rules],
             )
@@ -269,33 +259,22 @@ class SalesPipeline:
             )
         if not parts:
             return self.spark.createDataFrame([], "dataset string, rule string, checked bigint, failed bigint")
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return reduce(DataFrame.unionByName, parts)
 
     # one micro-batch of one flow
     def _write_bronze(self, batch: DataFrame, batch_id: int, flow: str, dataset: str, rules: dict) -> None:
-        """One pass: every row with its failed rules, split into passed=true/false folders."""
-        tagged = batch.withColumn("failed_rules", quality.failed_rules(rules))
-        tagged = tagged.withColumn("passed", F.size("failed_rules") == 0)
-        tagged.write.mode("overwrite").partitionBy("passed").parquet(f"{self.path(dataset)}/flow={flow}/batch={batch_id}")
-
-    @staticmethod
-    def _merge_scd1(table: SnapshotTable, new_state: DataFrame, combine) -> None:
-        merged = combine(table.read().unionByName(new_state)) if table.exists() else new_state
-        table.commit(merged, "merge")
+        """Passing rows go to the bronze table, the others with their failed rules to its quarantine."""
+        kept, failing = quality.quarantine(batch, rules)
+        kept.write.mode("overwrite").parquet(f"{self.path(dataset)}/flow={flow}/batch={batch_id}")
+        failing.write.mode("overwrite").parquet(f"{self.path(dataset)}_quarantine/flow={flow}/batch={batch_id}")
 
     # bookkeeping: the last bronze batch of each flow already merged
     def _marks(self) -> dict[str, int]:
         """Per flow, the greatest bronze batch merged so far (marks only grow)."""
-        from pyspark.errors import AnalysisException
-
-        try:
-            marks = self.spark.read.parquet(self.path("_merged")).groupBy("flow").agg(F.max("batch").alias("b"))
-            return {r["flow"]: r["b"] for r in marks.collect()}
-        except AnalysisException:
+        if not tables.path_exists(self.spark, self.path("_merged")):
             return {}
+        marks = self.spark.read.parquet(self.path("_merged")).groupBy("flow").agg(F.max("batch").alias("b"))
+        return {r["flow"]: r["b"] for r in marks.collect()}
 
     def _save_marks(self, marks: dict[str, int]) -> None:
         if not marks:
@@ -305,28 +284,15 @@ class SalesPipeline:
 
     def _unmerged(self, dataset: str, flows: list[str], marks: dict[str, int]) -> tuple[DataFrame, dict[str, int]] | None:
         """Bronze rows of ``flows`` in batches after each flow's mark, and the new marks."""
-        from pyspark.errors import AnalysisException
-
-        try:
-            appended = self.spark.read.parquet(self.path(dataset))
-        except AnalysisException:
-            return None
-        from pyspark.sql.types import StructType
-
-        declared = StructType.fromDDL(self.DATASET_SCHEMAS[dataset]).names
-        cond = F.lit(False)
-        for flow in flows:
-            cond = cond | ((F.col("flow") == flow) & (F.col("batch") > marks.get(flow, -1)))
-        fresh = appended.filter(cond)
+        appended = self._stored(dataset, self.DATASET_SCHEMAS[dataset])
+        new = [(F.col("flow") == flow) & (F.col("batch") > marks.get(flow, -1)) for flow in flows]
+        fresh = appended.filter(reduce(Column.__or__, new))
         # one row per flow, found from folder names by partition pruning
         latest = {r["flow"]: r["b"] for r in fresh.groupBy("flow").agg(F.max("batch").alias("b")).collect()}
-        if not latest:
-            return None
-        return fresh.filter(passed()).select(*declared), latest
+        return (fresh.drop("flow", "batch"), latest) if latest else None
 
     def _merge_sales(self, kept: DataFrame) -> None:
-        self._merge_scd1(self.silver_sales, fact_sales(sales_changes(kept)), fact_sales)
-        self.fact_sales.commit_shared(self.silver_sales, "merge")
+        self.fact_sales.change(fact_sales(sales_changes(kept)))
 
     def _merge_dimension(self, flow: str, kept: DataFrame) -> None:
         if flow == "customer_updates":
@@ -338,15 +304,13 @@ class SalesPipeline:
             to_changes, to_scd1, to_scd2 = product_changes, silver_products, dim_products
             silver, dim = self.silver_products, self.dim_products
         changes = to_changes(kept)
-        self._merge_scd1(silver, to_scd1(changes), to_scd1)
-        # A late change can split any interval of its key, so history is
-        # rebuilt from the full bronze log, but only for keys changed now;
-        # every other key's versions are carried over unchanged.
-        touched = changes.select(key).distinct()
-        rebuilt = to_scd2(to_changes(self.bronze(dataset)).join(touched, key, "left_semi"))
+        silver.change(to_scd1(changes))
+        log = to_changes(self.bronze(dataset))
         if dim.exists():
-            rebuilt = dim.read().join(touched, key, "left_anti").unionByName(rebuilt)
-        dim.commit(rebuilt, "merge")
+            # A late change can split any interval of its key, so the history of
+            # the keys changed now is derived anew from the log; others stay.
+            log = log.join(changes.select(key).distinct(), key, "left_semi")
+        dim.change(to_scd2(log))
 
     def _merge_new(self, flows: list[str]) -> None:
         """Merge unmerged bronze batches; sales, customers and products in parallel.

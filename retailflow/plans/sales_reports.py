@@ -185,7 +185,7 @@ def sales_clustered_layout(
     spark: SparkSession, base: str,
     customers: tuple[int, int] = (100000000, 100000999),
     times: tuple[datetime, datetime] = (datetime(2025, 8, 1, tzinfo=timezone.utc), datetime(2025, 8, 15, tzinfo=timezone.utc)),
-    n_files: int = 16,
+    n_files: int | None = None,
 ) -> DataFrame:
     """Cluster east sales by (customer, sale time), then read one range of both.
 

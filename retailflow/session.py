@@ -13,7 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Runtime SQL settings the jobs rely on.  Timestamps in the retail tables are
 # UTC instants and every date or hour bucket in the jobs is a UTC one.
@@ -82,3 +82,15 @@ def work_dir(spark: SparkSession, job: str) -> str:
 def unique_name(prefix: str) -> str:
     """A catalog-safe unique identifier for tables, views and schemas."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a frame once under the shared root and read it from there.
+
+    Later steps, and tasks that replace lost ones, read the files instead of
+    computing the rows again, so all of them see the same rows.  Spark knows
+    the files' size and broadcasts such a table only below its threshold.
+    """
+    path = f"{work_dir(df.sparkSession, name)}.parquet"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -15,10 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# CSV options that round-trip text exactly: blanks kept, null and empty
-# string told apart (null is an unquoted empty field, "" is an empty string).
+# CSV options under which every value comes back as it was.  Every field is
+# quoted and quotes inside are doubled, so blanks, quotes, backslashes and line
+# breaks survive; null is written as \N, which tells it from empty text.  The
+# one text that cannot be told from null is \N itself.  A file with line breaks
+# in its fields is read by one task, so large exports need several files.
 CSV_EXACT = {
     "header": "true",
+    "quoteAll": "true",
+    "escape": '"',
+    "nullValue": "\\N",
+    "emptyValue": "",
+    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -74,10 +82,10 @@ def write_text_lines(df: DataFrame, path: str, line: F.Column, mode: str = "erro
 def write_partitioned(df: DataFrame, path: str, column: str, mode: str = "errorifexists") -> None:
     """One folder per value of ``column`` (null in its own folder).
 
-    Rows are first clustered by the column so each task writes few folders
-    and each folder gets few files.
+    Rows are first gathered by the column, so a folder gets few files; Spark
+    sizes the tasks by bytes and splits a value that holds too many rows.
     """
-    df.repartition(column).write.mode(mode).partitionBy(column).parquet(path)
+    df.hint("rebalance", column).write.mode(mode).partitionBy(column).parquet(path)
 
 
 def read_partition(spark: SparkSession, path: str, column: str, value, columns: Sequence[str]) -> DataFrame:

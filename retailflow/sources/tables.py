@@ -9,8 +9,6 @@ depends on inference.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -66,6 +64,22 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    return bool(_file_system(spark, path).exists(spark._jvm.org.apache.hadoop.fs.Path(path)))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a folder; raises ``FileNotFoundError`` if nothing is there."""
+    if not path_exists(spark, path):
+        raise FileNotFoundError(path)
+    return bool(_file_system(spark, path).getFileStatus(spark._jvm.org.apache.hadoop.fs.Path(path)).isDirectory())
+
+
+def _file_system(spark: SparkSession, path: str):
+    return spark._jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Batch read of one source table."""
     return spark.read.parquet(table_path(base, name))
@@ -76,12 +90,14 @@ def read_table_stream(spark: SparkSession, base: str, name: str, max_files: int
 
     A file stream watches a folder.  A table stored as a folder of part files
     is watched directly; a table stored as a single file is watched through
-    its parent folder with a glob filter on the file name.
+    its parent folder with a glob filter on the file name.  A missing table
+    is an error: a stream over a folder that never appears would read nothing.
     """
+    path = table_path(base, name)
+    folder = is_folder(spark, path)
     reader = spark.readStream.schema(schema_of(name)).format("parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    path = table_path(base, name)
-    if "://" in path or os.path.isdir(path.removeprefix("file:")):
+    if folder:
         return reader.load(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").load(base.rstrip("/"))

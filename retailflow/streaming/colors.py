@@ -132,8 +132,8 @@ def watermark_replay(events: DataFrame, drop: Column, delay_seconds: int = 3600,
 
     Computed as one batch job: per-drop maxima form a table with one row
     per drop (bounded by the number of arrival buckets, not by rows), a
-    running maximum over it gives each drop's watermark, and a broadcast
-    join attaches it to the rows.  Useful to backfill or audit what the
+    running maximum over it gives each drop's watermark, and a join attaches
+    it to the rows.  Useful to backfill or audit what the
     streaming job produced for a given arrival history.
     """
     timed = events.filter(F.col("event_time").isNotNull()).withColumn("__drop", drop)
@@ -142,7 +142,7 @@ def watermark_replay(events: DataFrame, drop: Column, delay_seconds: int = 3600,
     marks = per_drop.select("__drop", (F.max("__max").over(before) - F.expr(f"INTERVAL {delay_seconds} SECONDS")).alias("__wm"))
     final_wm = events.select(F.max("event_time") - F.expr(f"INTERVAL {delay_seconds} SECONDS")).scalar()
     w = F.window("event_time", f"{size_seconds} seconds")
-    rows = timed.withColumn("__w", w).join(F.broadcast(marks), "__drop")
+    rows = timed.withColumn("__w", w).join(marks, "__drop")
     kept = rows.filter(F.col("__wm").isNull() | (F.col("__w.end") > F.col("__wm")))
     counts = kept.groupBy("color", F.col("__w").alias("window")).count()
     return _windowed(counts.filter(F.col("window.end") <= final_wm))

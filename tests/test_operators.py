@@ -45,7 +45,7 @@ def test_count_share(spark):
 
 
 @pytest.mark.parametrize("strategy,marker", [
-    ("broadcast", "BroadcastHashJoin"), ("merge", "SortMergeJoin"), ("shuffle_hash", "ShuffledHashJoin")])
+    ("merge", "SortMergeJoin"), ("shuffle_hash", "ShuffledHashJoin")])
 def test_join_strategies(spark, strategy, marker):
     base = data_dir("sf0.01")
     sales = tables.read_table(spark, base, "east_sales").select("product_id", "quantity")
@@ -55,18 +55,10 @@ def test_join_strategies(spark, strategy, marker):
     assert out.count() == sales.join(products, "product_id").count()
 
 
-def test_broadcast_needs_a_small_side(spark):
-    base = data_dir("sf0.01")
-    sales = tables.read_table(spark, base, "east_sales")
-    assert joins.small_enough(sales.limit(5), 10)
-    assert not joins.small_enough(sales, 10)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        out = joins.join_with(sales.select("sales_id"), sales.select("sales_id", "quantity"), "sales_id",
-                              strategy="broadcast", max_broadcast_rows=10)
-        assert "BroadcastHashJoin" not in plan_text(out)
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def test_unknown_join_strategy_is_refused(spark):
+    one = spark.range(1)
+    with pytest.raises(ValueError):
+        joins.join_with(one, one, "id", strategy="broadcast")
 
 
 def test_udfs(spark):
