@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.llm.components import connected_components
-from retailflow.llm.rows import field, map_rows, stored
+from retailflow.llm.rows import field, map_rows
+from retailflow.session import stored
 
 # Rows compared by one task, and vectors of one table entry compared together.
 ROWS_PER_TASK, BLOCK = 100_000, 2_000

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.llm.rows import field, hash_unit, stored
+from retailflow.llm.rows import field, hash_unit
+from retailflow.session import stored
 
 # A larger mean is drawn as a sum of numbers with means up to this, so that
 # cumulative probabilities stay exact; the steps beyond carry no weight.

@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.llm.rows import map_rows, stored
+from retailflow.llm.rows import map_rows
+from retailflow.session import stored
 
 # Words whose ids a Python worker remembers before it starts over.
 KNOWN_WORDS = 1_500_000

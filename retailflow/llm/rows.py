@@ -13,8 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from retailflow.session import work_dir
-
 # Rows handled at once.  Texts can be long, so few rows make one unit of work.
 ROWS_AT_ONCE = 512
 
@@ -81,15 +79,3 @@ def _arrow_schema(df: DataFrame, ddl: str) -> pa.Schema:
 def hash_unit(*parts: Column) -> Column:
     """A uniform number in [0, 1) that depends on nothing but the parts."""
     return F.shiftrightunsigned(F.xxhash64(*parts), 11) / F.lit(float(1 << 53))
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write the frame once to the shared folder and read it from there.
-
-    Later steps, and tasks that replace lost ones, read the files instead of
-    computing the rows again.  Spark knows the files' size, so it broadcasts
-    such a table only if that is under its threshold.
-    """
-    path = f"{work_dir(df.sparkSession, name)}.parquet"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

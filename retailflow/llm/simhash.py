@@ -28,7 +28,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.llm.components import connected_components
-from retailflow.llm.rows import field, map_rows, stored
+from retailflow.llm.rows import field, map_rows
+from retailflow.session import stored
 
 SEED = 42
 # Two bits hold a segment's count of 0 to 2, so a vector fills one number.

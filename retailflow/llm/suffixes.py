@@ -33,7 +33,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.llm.rolling import RollingHash
-from retailflow.llm.rows import field, map_rows, stored
+from retailflow.llm.rows import field, map_rows
+from retailflow.session import stored
 
 LENGTH, LEAD = 100, 24
 # How far before or after its string's start an anchor can lie.

@@ -32,7 +32,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.llm.rows import field, stored
+from retailflow.llm.rows import field
+from retailflow.session import stored
 
 # Payloads under this size are always stored: a revisit record would save nothing.
 LEAST_SHARED = 1000
