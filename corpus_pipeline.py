@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retailflow.llm import jobs, mixing, packing, pii, quality, simhash
-from retailflow.llm.rows import stored
-from retailflow.session import configure
+from retailflow.session import configure, stored
 
 
 def reject_repetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
