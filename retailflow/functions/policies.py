@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MASK = "*****"
+# Members of this group see buyer ids as stored.
+UNMASKED_GROUP = "Admin"
 
 
 def is_member(groups: DataFrame, viewer: str | Column, group: str) -> Column:

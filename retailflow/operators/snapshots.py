@@ -189,6 +189,22 @@ class ChangeTable(SnapshotTable):
             self.commit(self.read(), "base")
 
 
+def diff_rows(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """Every distinct row whose number of copies differs, with both numbers and the kind of change.
+
+    ``change`` is ``added`` or ``removed`` if the row's key value occurs in one
+    version only, otherwise ``changed``.  Nulls equal nulls, in keys too.
+    """
+    sides = [
+        rows.select(*old.columns, F.lit(a).alias("old"), F.lit(b).alias("new")) for rows, a, b in ((old, 1, 0), (new, 0, 1))
+    ]
+    copies = sides[0].unionByName(sides[1]).groupBy(*old.columns).agg(F.sum("old").alias("old_copies"), F.sum("new").alias("new_copies"))
+    keys = copies.groupBy(F.col(key).alias("__key")).agg(F.sum("old_copies").alias("__old"), F.sum("new_copies").alias("__new"))
+    differing = copies.filter("old_copies <> new_copies").join(keys, F.col(key).eqNullSafe(F.col("__key")))
+    change = F.when(F.col("__old") == 0, "added").when(F.col("__new") == 0, "removed").otherwise("changed")
+    return differing.select(change.alias("change"), *old.columns, "old_copies", "new_copies")
+
+
 def diff_counts(new: DataFrame, old: DataFrame, key: str | None = None) -> dict[str, int]:
     """Counts of distinct rows added, removed and keys changed between two versions.
 

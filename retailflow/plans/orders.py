@@ -171,7 +171,7 @@ def discounted_price(spark: SparkSession, base: str) -> DataFrame:
 def masked_orders(spark: SparkSession, base: str, viewer: str = "lin.vo@example.com") -> DataFrame:
     """Orders as one viewer sees them: buyer ids masked unless the viewer is an Admin."""
     groups = tables.read_table(spark, base, "user_groups")
-    return policies.mask_column(web_orders(spark, base), "user_id", groups, viewer, "Admin")
+    return policies.mask_column(web_orders(spark, base), "user_id", groups, viewer, policies.UNMASKED_GROUP)
 
 
 def row_filtered_orders(spark: SparkSession, base: str, viewer: str = "ana.keller@example.com") -> DataFrame:

@@ -169,10 +169,12 @@ def customer_scd2_region_history(spark: SparkSession, base: str) -> DataFrame:
 
 def active_catalog_with_deletes(spark: SparkSession, base: str) -> DataFrame:
     """Current product catalog where a discontinued flag deletes the product."""
-    rows = (
-        tables.read_table(spark, base, "product_changes")
-        .filter(F.col("product_id").isNotNull()).drop("ingested_at")
-    )
+    return discontinued_removed(tables.read_table(spark, base, "product_changes"))
+
+
+def discontinued_removed(changes: DataFrame) -> DataFrame:
+    """The catalog that a product change log leaves, without discontinued products."""
+    rows = changes.filter(F.col("product_id").isNotNull()).drop("ingested_at")
     return cdc.scd1(
         rows, "product_id", "updated_at", sales.PRODUCT_TIE_BREAK,
         delete_when=F.col("is_discontinued") == F.lit(True),

@@ -63,3 +63,15 @@ def spend_residuals(spark: SparkSession, base: str) -> DataFrame:
     labeled = assemble(training_rows(spark, base))
     scored = fit(labeled).transform(labeled)
     return scored.select("shopper_id", "label", "prediction", (F.col("label") - F.col("prediction")).alias("residual"))
+
+
+def spend_gap_fill(spark: SparkSession, base: str) -> DataFrame:
+    """Yearly spend of every shopper: as known, else predicted from complete app usage."""
+    model = fit(assemble(training_rows(spark, base)))
+    terms = zip(model.coefficients.toArray().tolist(), FEATURES, strict=True)
+    # A missing measure makes the sum null, which leaves the spend unknown.
+    predicted = sum((F.lit(weight) * F.col(name) for weight, name in terms), F.lit(float(model.intercept)))
+    spend = F.coalesce(F.col(LABEL), predicted)
+    source = F.when(F.col(LABEL).isNotNull(), "known").when(predicted.isNotNull(), "predicted").otherwise("unknown")
+    shoppers = tables.read_table(spark, base, "shopper_profiles").dropDuplicates(["shopper_id"])
+    return shoppers.select("shopper_id", spend.alias(LABEL), source.alias("source"))

@@ -49,6 +49,10 @@ SCHEMAS: dict[str, str] = {
     ),
     "bank_accounts": "account_id bigint, age int, job string, marital string, balance bigint",
     "color_events": "event_id bigint, color string, event_time timestamp, ingested_at timestamp",
+    "sales_changes": (
+        "sales_id bigint, operation string, customer_id bigint, product_id bigint, quantity int, "
+        "price_per_unit decimal(10,2), changed_at timestamp, ingested_at timestamp"
+    ),
     "access_map": "payment_category string, email string",
     "user_groups": "email string, group_name string",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
