@@ -28,10 +28,15 @@ the target never holds a batch twice.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from . import runner
@@ -48,6 +53,33 @@ class _SchemaEvolved(Exception):
     """Raised inside a batch to restart the stream with an extended schema."""
 
 
+def file_fields(files: DataFrame) -> DataFrame:
+    """Name and definition of every column in the footers of Parquet files.
+
+    ``files`` has one column of paths.  Tasks open the footers, so neither the
+    driver nor the plan handles single files.
+    """
+    column = files.columns[0]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for path in batch.column(0).to_pylist():
+                system, name = fs.FileSystem.from_uri(path)
+                for field in from_arrow_schema(pq.read_schema(name, filesystem=system)).fields:
+                    rows.append((path, field.name, field.json()))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], [column, "name", "field"])
+
+    return files.mapInArrow(read, f"{column} string, name string, field string")
+
+
+def _rescue(rows: DataFrame, rescued: list[str]) -> DataFrame:
+    """Add the JSON of the unknown columns that a row's file carries; null if it carries none."""
+    fields = [F.when(F.array_contains("__carried", c), F.col(c)).alias(c) for c in rescued]
+    return rows.withColumn(RESCUED, F.when(F.col("__carried").isNotNull(), F.to_json(F.struct(*fields))))
+
+
 class FileIngest:
     """Exactly-once append of newly landed files from ``landing`` to ``target``."""
 
@@ -74,6 +106,8 @@ class FileIngest:
         self.declared = schema
         self.options = dict(options or {})
         self.max_files = max_files_per_batch
+        if file_format != "parquet" and schema is None and on_new_columns != "ignore":
+            raise ValueError("only Parquet files tell their columns; declare a schema or ignore new columns")
         self._rescued_fields: dict[str, StructField] = {}
 
     # schema location ------------------------------------------------------
@@ -122,18 +156,6 @@ class FileIngest:
         reader = self.spark.read.format(self.format).options(**self.options)
         return reader.option("recursiveFileLookup", "true")
 
-    def _merged_columns(self, paths: list[str]) -> StructType:
-        """Union of the columns of ``paths`` (footers only, read in one job)."""
-        if not paths:
-            return StructType([])
-        reader = self.spark.read.format(self.format).options(**self.options)
-        if self.format == "parquet":
-            reader = reader.option("mergeSchema", "true")
-        return reader.load(paths).schema
-
-    def _file_columns(self, path: str) -> StructType:
-        return self.spark.read.format(self.format).options(**self.options).load(path).schema
-
     def _stream(self, schema: StructType, rescued: list[str]) -> DataFrame:
         read_schema = StructType(list(schema.fields) + [self._rescued_fields[c] for c in rescued])
         reader = self.spark.readStream.format(self.format).options(**self.options).schema(read_schema)
@@ -147,47 +169,39 @@ class FileIngest:
         known = {f.name for f in schema.fields}
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            batch = batch.persist()
-            new_fields: dict[str, StructField] = {}
-            per_file: dict[str, StructType] = {}
-            if self.mode != "ignore" and self.declared is None:
-                # The batch's file list is bounded by the files per trigger.
-                files = [r[0] for r in batch.select(FILE_COL).distinct().collect()]
-                merged = self._merged_columns(files)
-                for field in merged.fields:
-                    if field.name not in known and field.name not in rescued:
-                        new_fields.setdefault(field.name, field)
-                if self.mode == "rescue" and (rescued or new_fields):
-                    per_file = {f: self._file_columns(f) for f in files}
-            if new_fields:
-                if self.mode == "fail":
-                    batch.unpersist()
-                    raise SchemaChangeError(f"new columns in landed files: {sorted(new_fields)}")
-                self._rescued_fields.update(new_fields)
-                if self.mode == "add":
-                    self._save_state(StructType(list(schema.fields) + list(new_fields.values())), rescued)
-                else:
-                    self._save_state(schema, rescued + list(new_fields))
-                batch.unpersist()
-                raise _SchemaEvolved()
-            out = batch.select(*[f.name for f in schema.fields])
-            if self.mode == "rescue":
-                carriers = {c: [f for f, cols in per_file.items() if c in cols.names] for c in rescued}
-                out = batch.select(*[f.name for f in schema.fields], self._rescue_column(rescued, carriers).alias(RESCUED))
-            out.write.mode("overwrite").parquet(f"{self.target}/batch={batch_id}")
-            batch.unpersist()
+            watched = self.mode != "ignore" and self.declared is None
+            carried = file_fields(batch.select(FILE_COL).distinct()).persist() if watched else None
+            try:
+                if watched:
+                    self._react_to_new(carried.filter(~F.col("name").isin(*known, *rescued)), schema, rescued)
+                out = batch
+                if self.mode == "rescue":
+                    out = batch.withColumn(RESCUED, F.lit(None).cast("string"))
+                    if rescued:
+                        names = carried.filter(F.col("name").isin(rescued)).groupBy(FILE_COL).agg(F.collect_set("name").alias("__carried"))
+                        out = _rescue(batch.join(names, FILE_COL, "left"), rescued)
+                columns = [f.name for f in schema.fields] + [RESCUED] * (self.mode == "rescue")
+                out.select(*columns).write.mode("overwrite").parquet(f"{self.target}/batch={batch_id}")
+            finally:
+                if watched:
+                    carried.unpersist()
 
         return handle
 
-    def _rescue_column(self, rescued: list[str], carriers: dict[str, list[str]]):
-        """JSON of the unknown columns a row's file carries; null if it carries none."""
-        if not rescued:
-            return F.lit(None).cast("string")
-        fields = [F.when(F.col(FILE_COL).isin(carriers[c]), F.col(c)).alias(c) for c in rescued]
-        any_file = F.lit(False)
-        for c in rescued:
-            any_file = any_file | F.col(FILE_COL).isin(carriers[c])
-        return F.when(any_file, F.to_json(F.struct(*fields)))
+    def _react_to_new(self, unknown: DataFrame, schema: StructType, rescued: list[str]) -> None:
+        """Stop or restart the stream if the batch's files hold columns nobody knows yet."""
+        found = unknown.groupBy("name").agg(F.min("field").alias("field")).orderBy("name").collect()
+        if not found:
+            return
+        new = {r["name"]: StructField.fromJson(json.loads(r["field"])) for r in found}
+        if self.mode == "fail":
+            raise SchemaChangeError(f"new columns in landed files: {sorted(new)}")
+        self._rescued_fields.update(new)
+        if self.mode == "add":
+            self._save_state(StructType(list(schema.fields) + list(new.values())), rescued)
+        else:
+            self._save_state(schema, rescued + list(new))
+        raise _SchemaEvolved()
 
     # running ----------------------------------------------------------------
     def run(self) -> None:
