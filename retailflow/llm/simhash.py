@@ -20,8 +20,6 @@ few bits.  Finding all pairs within ``max_distance`` bits takes these steps:
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -32,8 +30,6 @@ from retailflow.llm.rows import field, map_rows
 from retailflow.session import stored
 
 SEED = 42
-# Two bits hold a segment's count of 0 to 2, so a vector fills one number.
-SEGMENTS, SEGMENT_BITS = 32, 2
 HASHES_AT_ONCE = 1 << 16
 
 
@@ -62,18 +58,23 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
     return int(np.packbits(2 * votes > n, bitorder="little").view("<i8")[0])
 
 
-def _grid_points(bits: Column) -> Column:
-    """The vector of set bits per segment, and its neighbours one step away, as numbers."""
-    mask = 2**SEGMENT_BITS - 1
-    counts = [F.bit_count(F.shiftright(bits, SEGMENT_BITS * i).bitwiseAND(mask)) for i in range(SEGMENTS)]
+def _segment_counts(bits: Column) -> Column:
+    """The number of set bits, 0 to 2, of every segment, in the segment's own two bits."""
+    low = F.lit(0x5555555555555555)
+    upper = F.shiftrightunsigned(bits, 1)
+    both, one = upper.bitwiseAND(bits).bitwiseAND(low), upper.bitwiseXOR(bits).bitwiseAND(low)
+    return F.shiftleft(both, 1).bitwiseOR(one)
 
-    def write(count: Column, i: int) -> Column:
-        return F.shiftleft(count.cast("long"), SEGMENT_BITS * i)
 
-    own = reduce(Column.bitwiseOR, [write(c, i) for i, c in enumerate(counts)])
-    up = [F.when(c < SEGMENT_BITS, own.bitwiseXOR(write(c.bitwiseXOR(c + 1), i))) for i, c in enumerate(counts)]
-    down = [F.when(c > 0, own.bitwiseXOR(write(c.bitwiseXOR(c - 1), i))) for i, c in enumerate(counts)]
-    return F.array_compact(F.array(own, *up, *down))
+def _grid_points(counts: Column) -> Column:
+    """A vector of counts and its neighbours, in which one count is one more or less."""
+    near = []
+    for i in range(0, 64, 2):
+        # Counts 0 and 1 differ in the low bit, 1 and 2 in both bits.
+        low, both = 1 << i, (3 << i) - (1 << 64 if i == 62 else 0)
+        near.append(F.when(counts.bitwiseAND(F.lit(both)) != F.lit(2 * low - (1 << 64 if i == 62 else 0)), counts.bitwiseXOR(F.lit(low))))
+        near.append(F.when(counts.bitwiseAND(F.lit(both)) != 0, counts.bitwiseXOR(F.lit(both))))
+    return F.array_compact(F.array(counts, *near))
 
 
 def link_fingerprints(prints: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -84,7 +85,8 @@ def link_fingerprints(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     """
     if max_distance not in (1, 2):
         raise ValueError("max_distance must be 1 or 2")
-    filed = prints.select("bits", "node", F.explode(_grid_points(F.col("bits"))).alias("point"))
+    counted = prints.withColumn("counts", _segment_counts(F.col("bits")))
+    filed = counted.select("bits", "node", F.explode(_grid_points(F.col("counts"))).alias("point"))
     shared = filed.groupBy("point").agg(F.min("bits").alias("low"), F.max("bits").alias("high")).filter("low < high")
     near = filed.join(shared, "point", "left_semi").select("bits", "node").distinct()
     flips = F.array(F.col("bits"), *[F.col("bits").bitwiseXOR(F.lit(1 << i if i < 63 else -(1 << 63))) for i in range(64)])
