@@ -75,6 +75,22 @@ def anchors(text: bytes) -> np.ndarray:
     return np.concatenate(found, axis=1) if found else np.empty((4, 0), np.int64)
 
 
+def _once_per_text(lead: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lead and count of each anchor, so that a lead is sent once per text.
+
+    The first anchor of a lead found again in its text counts twice.  The
+    others are known to be repeated: they count twice under a number of their
+    own, which also spreads them.
+    """
+    order = np.lexsort((lead, doc))
+    same = (lead[order][1:] == lead[order][:-1]) & (doc[order][1:] == doc[order][:-1])
+    later, several = np.zeros(len(lead), bool), np.zeros(len(lead), bool)
+    later[order[1:]] = same
+    several[order[:-1]] = same
+    places = np.arange(len(lead)) * 0x9E3779B97F4A7C1 + 1
+    return np.where(later, lead ^ places, lead), 1 + (later | several)
+
+
 def _pack(anchor: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     return anchor << 14 | (anchor - first) << 7 | anchor - last
 
@@ -156,11 +172,21 @@ def judge_bucket(body: np.ndarray, doc: np.ndarray, packed: np.ndarray) -> tuple
     hashes, owner, back, place = hashes[rank], owner[rank], back[rank], place[rank]
     heads = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1]))[: len(hashes)])
     again = place != np.repeat(place[heads], np.diff(np.append(heads, len(hashes))))
-    told = again | on_edge[owner]
-    rows.append(owner[told])
-    starts.append((at[owner] - back)[told])
-    ends.append((at[owner] - back)[told] + LENGTH)
-    keys.append(np.where(again, np.uint64(0), hashes | np.uint64(1))[told])
+    unsure = ~again & on_edge[owner]
+    rows.append(owner[unsure])
+    starts.append((at[owner] - back)[unsure])
+    ends.append(starts[-1] + LENGTH)
+    keys.append(hashes[unsure] | np.uint64(1))
+    # Repeated strings that start side by side make one range.
+    owner, back = owner[again], back[again]
+    rank = np.lexsort((-back, owner))
+    owner, back = owner[rank], back[rank]
+    first = np.concatenate(([True], (owner[1:] != owner[:-1]) | (back[1:] != back[:-1] - 1)))[: len(owner)]
+    last = np.append(first[1:], True)[: len(owner)]
+    rows.append(owner[first])
+    starts.append(at[owner[first]] - back[first])
+    ends.append(at[owner[last]] - back[last] + LENGTH)
+    keys.append(np.zeros(first.sum(), np.uint64))
     return tuple(map(np.concatenate, (rows, starts, ends, keys)))
 
 
@@ -189,7 +215,7 @@ def _strings(body: np.ndarray, rows: np.ndarray, far: np.ndarray, near: np.ndarr
 def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(id, spans)``: byte ranges of each document that repeat earlier text.
 
-    Ranges may overlap; documents without repeats are left out.  Ids order the
+    A range is start * 256 + length; `merged` joins them.  Documents without repeats are left out.  Ids order the
     documents and are unique, except that a row may be repeated; repeated rows
     count as one document.  Rows without an id take no part.
     """
@@ -200,13 +226,14 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
     def find(ids: list, bodies: list) -> list:
         found = [anchors(t.encode()) for t in bodies]
         lead, at, first, last = np.concatenate(found, axis=1)
-        return [lead, np.repeat(np.array(ids), [f.shape[1] for f in found]), _pack(at, first, last)]
-
-    # A text has dozens of anchors, so even one copied into a third of all rows
-    # gives each lead under a hundredth of them.  The count and the join below
-    # stream through the same shuffled rows.
-    leads = map_rows(texts, ["id", "text"], f"lead long, id {kind}, packed long", find).repartition("lead")
-    repeated = leads.groupBy("lead").count().filter("count > 1").select("lead")
+        doc = np.repeat(np.arange(len(ids)), [f.shape[1] for f in found])
+        return [*_once_per_text(lead, doc), np.array(ids)[doc], _pack(at, first, last)]
+
+    # A text has dozens of anchors and sends each lead once, so even a text
+    # copied into a third of all rows gives no lead more than a hundredth of
+    # them.  The count and the join stream through the same shuffled rows.
+    leads = map_rows(texts, ["id", "text"], f"lead long, times long, id {kind}, packed long", find).repartition("lead")
+    repeated = leads.groupBy("lead").agg(F.sum("times").alias("times")).filter("times > 1").select("lead")
     kept = leads.join(repeated, "lead", "left_semi").groupBy("id").agg(F.collect_set("packed").alias("anchors"))
     kept = stored(kept, "repeated-anchors")
     buckets = -(-(kept.agg(F.sum(F.size("anchors"))).first()[0] or 0) // SUFFIXES_PER_BUCKET) or 1
@@ -226,7 +253,8 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
             return
         table = pa.Table.from_batches(rows).combine_chunks()
         ids = table.column("id").to_numpy()
-        body = np.frombuffer(b"".join(table.column("suffix").to_pylist()), np.uint8).reshape(-1, RECORD)
+        suffix = table.column("suffix").combine_chunks()
+        body = np.frombuffer(suffix.buffers()[2], np.uint8, RECORD * len(suffix), RECORD * suffix.offset).reshape(-1, RECORD)
         row, start, end, key = judge_bucket(body, np.unique(ids, return_inverse=True)[1], table.column("packed").to_numpy())
         out = pa.table({"id": table.column("id").take(pa.array(row)), "start": start, "end": end, "key": key.view(np.int64)})
         yield from out.to_batches(max_chunksize=10_000)
@@ -239,18 +267,19 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
     first = unsure.groupBy("key").agg(F.min(F.struct("id", "start")).alias("first"))
     later = unsure.join(first, "key").filter(F.struct("id", "start") > F.col("first"))
     spans = judged.filter("key = 0").select("id", "start", "end").union(later.select("id", "start", "end"))
-    return spans.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans")).withColumnRenamed("id", id_column)
+    # A range is shorter than 256 bytes, so one number holds start and length.
+    packed = F.shiftleft("start", 8).bitwiseOR(F.col("end") - F.col("start"))
+    return spans.groupBy("id").agg(F.collect_list(packed).alias("spans")).withColumnRenamed("id", id_column)
 
 
-def merged(spans: list) -> list[tuple[int, int]]:
-    """Overlapping and touching ranges joined into maximal ones."""
-    runs: list[tuple[int, int]] = []
-    for start, end in sorted((s["start"], s["end"]) for s in spans or ()):
-        if runs and start <= runs[-1][1]:
-            runs[-1] = runs[-1][0], max(end, runs[-1][1])
-        else:
-            runs.append((start, end))
-    return runs
+def merged(spans: list[int] | None) -> list[int]:
+    """Starts and ends, in turn, of the maximal ranges that the given ones cover."""
+    if not spans:
+        return []
+    packed = np.sort(np.array(spans))
+    starts, reach = packed >> 8, np.maximum.accumulate((packed >> 8) + (packed & 255))
+    new = np.flatnonzero(np.append(True, starts[1:] > reach[:-1]))
+    return np.stack([starts[new], np.append(reach[new[1:] - 1], reach[-1])], axis=1).ravel().tolist()
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -264,8 +293,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         rows = []
         for text, found in zip(texts, spans, strict=True):
             raw, runs = (text or "").encode(), merged(found)
-            edges = [0, *[e for run in runs for e in run], len(raw)]
-            rows.append((len(raw), len(runs), b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))))
+            edges = [0, *runs, len(raw)]
+            rows.append((len(raw), len(runs) // 2, b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))))
         return [ids, *zip(*rows, strict=True)]
 
     kind = dict(docs.dtypes)[id_column]
