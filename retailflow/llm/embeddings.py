@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.llm.components import connected_components
-from retailflow.llm.rows import field, map_rows
+from retailflow.llm.rows import field, map_batches, map_rows
 from retailflow.session import stored
 
 # Rows compared by one task, and vectors of one table entry compared together.
@@ -216,4 +216,4 @@ def _compare(distinct: DataFrame, codes: Codes, threshold: float) -> DataFrame:
         ).to_batches(max_chunksize=10_000)
 
     spread = placed.repartition(max(tasks, int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))), "table", "key", "low", "high")
-    return spread.mapInArrow(run, f"node {kind}, links long, other {kind}")
+    return map_batches(spread, run, f"node {kind}, links long, other {kind}")

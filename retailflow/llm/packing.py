@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.llm.rows import map_rows
+from retailflow.llm.rows import map_batches, map_rows
 from retailflow.session import stored
 
 # Words whose ids a Python worker remembers before it starts over.
@@ -164,7 +164,7 @@ def place_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
         )
 
     schema = ", ".join(f"`{n}` {t}" for n, t in pieces.dtypes) + ", sequence_id long, offset long"
-    return pieces.repartition(lots, F.xxhash64(*pieces.columns)).mapInArrow(run, schema)
+    return map_batches(pieces.repartition(lots, F.xxhash64(*pieces.columns)), run, schema)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, **options) -> DataFrame:

@@ -7,12 +7,50 @@ columns of the table (whatever they are called) never get in the way.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from io import BytesIO
+from pathlib import Path
+from zipfile import ZipFile
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+import retailflow
+from retailflow.session import work_dir
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the tasks of a session, once per session.
+
+    A session that was started without it, say from a notebook, can then run
+    the functions here that work in Python.
+    """
+    context, root = spark.sparkContext, Path(retailflow.__file__).parent
+    # Without a folder the package came as an archive, which Spark has already sent.
+    if context.applicationId in _shipped or not root.is_dir():
+        return
+    packed = BytesIO()
+    with ZipFile(packed, "w") as archive:
+        for file in sorted(root.rglob("*.py")):
+            archive.write(file, file.relative_to(root.parent))
+    path = f"{work_dir(spark, 'code')}/retailflow.zip"
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(target)
+    out.write(packed.getvalue())
+    out.close()
+    context.addPyFile(path)
+    _shipped.add(context.applicationId)
+
+
+def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
+    """``mapInArrow`` with a function that may use this package."""
+    ship_package(df.sparkSession)
+    return df.mapInArrow(function, schema)
+
+
 # Rows handled at once.  Texts can be long, so few rows make one unit of work.
 ROWS_AT_ONCE = 512
 
@@ -46,7 +84,7 @@ def map_rows(
                     [pa.array(values, type=t.type) for values, t in zip(out, types, strict=True)], schema=types
                 )
 
-    return pick(df, *columns).mapInArrow(run, schema)
+    return map_batches(pick(df, *columns), run, schema)
 
 
 def map_text(df: DataFrame, text_column: str, function: Callable[[list], tuple[list, list]]) -> DataFrame:
@@ -67,7 +105,7 @@ def map_text(df: DataFrame, text_column: str, function: Callable[[list], tuple[l
                 columns[at] = pa.array(texts, type=part.schema.field(at).type)
                 yield pa.RecordBatch.from_arrays(columns, names=names).filter(pa.array(stay, type=pa.bool_()))
 
-    return df.mapInArrow(run, df.schema)
+    return map_batches(df, run, df.schema)
 
 
 def _arrow_schema(df: DataFrame, ddl: str) -> pa.Schema:

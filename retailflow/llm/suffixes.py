@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.llm.rolling import RollingHash
-from retailflow.llm.rows import field, map_rows
+from retailflow.llm.rows import field, map_batches, map_rows
 from retailflow.session import stored
 
 LENGTH, LEAD = 100, 24
@@ -259,9 +259,8 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
         out = pa.table({"id": table.column("id").take(pa.array(row)), "start": start, "end": end, "key": key.view(np.int64)})
         yield from out.to_batches(max_chunksize=10_000)
 
-    judged = suffixes.repartitionByRange(buckets, "suffix", "id", "packed").mapInArrow(
-        judge, f"id {kind}, start long, end long, key long"
-    )
+    ranges = suffixes.repartitionByRange(buckets, "suffix", "id", "packed")
+    judged = map_batches(ranges, judge, f"id {kind}, start long, end long, key long")
     judged = stored(judged, "repeats")
     unsure = judged.filter("key <> 0")
     first = unsure.groupBy("key").agg(F.min(F.struct("id", "start")).alias("first"))

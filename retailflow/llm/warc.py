@@ -32,7 +32,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.llm.rows import field
+from retailflow.llm.rows import field, map_batches
 from retailflow.session import stored
 
 # Payloads under this size are always stored: a revisit record would save nothing.
@@ -141,7 +141,7 @@ def write_archives(
                 if placed:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*placed, strict=True)], ["key", "archive", "start", "size"])
 
-    return stored(rows.mapInArrow(write, "key string, archive string, start long, size long"), "captures")
+    return stored(map_batches(rows, write, "key string, archive string, start long, size long"), "captures")
 
 
 def write_index(captures: DataFrame, folder: str) -> None:
@@ -162,7 +162,7 @@ def write_index(captures: DataFrame, folder: str) -> None:
             yield pa.RecordBatch.from_arrays([pa.array([directory[0][0]]), pa.array([name])], ["first", "shard"])
 
     ranges = captures.repartitionByRange("key").sortWithinPartitions("key")
-    shards = ranges.mapInArrow(write, "first string, shard string").collect()
+    shards = map_batches(ranges, write, "first string, shard string").collect()
     with open_folder(folder).open_output_stream("shards") as out:
         out.write("\n".join(f"{first} {shard}" for first, shard in sorted(map(tuple, shards))).encode())
 
@@ -238,9 +238,11 @@ def read_pages(pages: DataFrame, folder: str, id_column: str = "page_id", url_co
             found = [read_record(index.read(*place)) for place in places]
             yield pa.RecordBatch.from_pylist(found, schema=pa.schema(list(zip(names, map(pa.type_for_alias, ("string", "int64", "string", "string", "string")), strict=True))))
 
-    keys = pages.select(field(pages, url_column), field(pages, id_column).cast("string")).mapInArrow(key, "key string")
-    found = keys.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(
-        read, "page string, payload_bytes long, payload_digest string, record_type string, refers_to string"
+    keys = map_batches(pages.select(field(pages, url_column), field(pages, id_column).cast("string")), key, "key string")
+    found = map_batches(
+        keys.repartitionByRange("key").sortWithinPartitions("key"),
+        read,
+        "page string, payload_bytes long, payload_digest string, record_type string, refers_to string",
     )
     return found.select(
         F.col("page").cast(kind).alias(id_column), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind)
