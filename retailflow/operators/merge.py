@@ -78,6 +78,19 @@ def upsert_latest(
     return merged.unionByName(target.filter(~keyed).select(*cols)).unionByName(latest.filter(~keyed))
 
 
+def settle_upserts(rows: DataFrame, keys: Sequence[str], sequence_by: str | None = None) -> DataFrame:
+    """What upserting each load in turn leaves, from all loads' rows at once.
+
+    ``rows`` has the number of its load in ``version`` and one row per key and
+    load, as in a :class:`~retailflow.operators.snapshots.ChangeTable`.  The
+    newest load wins, or the greatest ``sequence_by`` and among equals the
+    newest load.  Rows with a null key never match and all stay.
+    """
+    keyed = _all_not_null(keys)
+    newest = cdc.latest_per_key(rows.filter(keyed), keys, sequence_by or "version", ["version"] if sequence_by else [])
+    return newest.unionByName(rows.filter(~keyed))
+
+
 def scd2_dated_merge(
     history: DataFrame | None,
     source: DataFrame,

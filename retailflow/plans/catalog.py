@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cdc, merge
-from ..operators.snapshots import SnapshotTable
+from ..operators.snapshots import ChangeTable, SnapshotTable
 from ..session import configure, work_dir
 from ..sources import catalog as cat
 from ..sources import tables
@@ -35,11 +35,10 @@ def loads(spark: SparkSession, base: str, cutoff: datetime) -> tuple[DataFrame,
 def catalog_upsert_latest(spark: SparkSession, base: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Two loads upserted into a catalog table: newest per product, not-older wins."""
     configure(spark)
-    table = SnapshotTable(spark, work_dir(spark, "catalog-upsert"))
-    first, second = loads(spark, base, cutoff)
-    for load in (first, second):
-        current = table.read() if table.exists() else None
-        table.commit(merge.upsert_latest(current, load, PRODUCT_KEY, "updated_at"), "merge")
+    root = work_dir(spark, "catalog-upsert")
+    table = ChangeTable(spark, root, lambda rows: merge.settle_upserts(rows, PRODUCT_KEY, "updated_at"))
+    for load in loads(spark, base, cutoff):
+        table.change(cdc.latest_per_key(load, PRODUCT_KEY, "updated_at"))
     return table.read().drop("ingested_at")
 
 

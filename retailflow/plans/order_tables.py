@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cdc, merge
-from ..operators.snapshots import SnapshotTable
+from ..operators.snapshots import ChangeTable, SnapshotTable
 from ..session import configure, unique_name, work_dir
 from ..sources import catalog, files, tables
 from .orders import ORDER_COLUMNS, web_orders
@@ -95,14 +95,16 @@ def orders_save_modes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def orders_upsert_drops(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    """Merge each file drop into the stored orders table in drop order."""
+    """Merge each file drop into the stored orders table in drop order.
+
+    A drop adds its rows; the table settles them when it is read.
+    """
     configure(spark)
-    table = SnapshotTable(spark, root or work_dir(spark, "orders-upsert"))
+    table = ChangeTable(spark, root or work_dir(spark, "orders-upsert"), lambda rows: merge.settle_upserts(rows, ["order_id"]))
     o = web_orders(spark, base)
     for b in _batches(o):
         drop = cdc.latest_per_key(o.filter(F.col("batch_no") == b), ["order_id"], None, DROP_TIE_BREAK)
-        current = table.read() if table.exists() else None
-        table.commit(merge.upsert(current, drop.select(*ORDER_COLUMNS), ["order_id"]), f"upsert {b}")
+        table.change(drop.select(*ORDER_COLUMNS))
     return table.read()
 
 
