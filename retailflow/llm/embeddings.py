@@ -73,7 +73,13 @@ def learn_codes(sample: np.ndarray, n_vectors: int, threshold: float, missed: fl
 
 
 def compare_entries(
-    entry: np.ndarray, side: np.ndarray, table: np.ndarray, keys: np.ndarray, vectors: np.ndarray, weight: np.ndarray, threshold: float
+    entry: np.ndarray,
+    side: np.ndarray,
+    table: np.ndarray,
+    keys: np.ndarray,
+    vectors: np.ndarray,
+    weight: np.ndarray,
+    threshold: float,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Links of rows sorted by entry: how many per row, and each row's group.
 
@@ -139,7 +145,8 @@ def link_embeddings(
     )
     sample = [r[0] for r in distinct.orderBy(F.xxhash64("node")).select("vector").limit(sample_rows).collect()]
     if not sample:
-        return rows.select(F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+        none = F.lit(0).cast("long").alias("n_links")
+        return rows.select(F.col("id").alias(id_column), none, F.col("id").alias("component_id"))
     lengths = [len(v) for v in sample]
     size = max(set(lengths), key=lengths.count)
     distinct = distinct.filter(F.size("vector") == size)
@@ -166,13 +173,19 @@ def link_embeddings(
 
 def _compare(distinct: DataFrame, codes: Codes, threshold: float) -> DataFrame:
     """``(node, links, other)``: links found in one task, and a linked node or itself."""
-    kind = dict(distinct.dtypes)["node"]
+    kinds = dict(distinct.dtypes)
+    kind = kinds["node"]
 
     def encode(nodes: list, weights: list, vectors: list) -> list:
         return [nodes, weights, vectors, codes.keys(_unit(vectors)).tolist()]
 
     coded = stored(
-        map_rows(distinct, ["node", "weight", "vector"], f"node {kind}, weight long, vector {dict(distinct.dtypes)['vector']}, keys array<int>", encode),
+        map_rows(
+            distinct,
+            ["node", "weight", "vector"],
+            f"node {kind}, weight long, vector {kinds['vector']}, keys array<int>",
+            encode,
+        ),
         "vector-codes",
     )
     entries = coded.select("node", F.posexplode("keys").alias("table", "key"))
@@ -202,7 +215,8 @@ def _compare(distinct: DataFrame, codes: Codes, threshold: float) -> DataFrame:
         column = {c: rows.column(c).to_numpy() for c in ("table", "key", "low", "high", "side", "weight", "node")}
         order = np.lexsort(tuple(column[c] for c in ("node", "high", "low", "key", "table")))
         column = {c: v[order] for c, v in column.items()}
-        entry = np.cumsum(sum((np.diff(column[c], prepend=column[c][:1]) != 0 for c in ("table", "key", "low", "high")), np.zeros(len(order), int)) > 0)
+        place = np.stack([column[c] for c in ("table", "key", "low", "high")])
+        entry = np.cumsum(np.append(False, (place[:, 1:] != place[:, :-1]).any(axis=0)))
 
         def matrix(name: str) -> np.ndarray:
             return rows.column(name).combine_chunks().flatten().to_numpy().reshape(len(order), -1)[order]
@@ -215,5 +229,6 @@ def _compare(distinct: DataFrame, codes: Codes, threshold: float) -> DataFrame:
             {"node": column["node"][told], "links": links[told], "other": column["node"][group[told]]}
         ).to_batches(max_chunksize=10_000)
 
-    spread = placed.repartition(max(tasks, int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))), "table", "key", "low", "high")
+    tasks = max(tasks, int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spread = placed.repartition(tasks, "table", "key", "low", "high")
     return map_batches(spread, run, f"node {kind}, links long, other {kind}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,7 +83,8 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page, then look each up and read it back."""
     pages, archive = _table(spark, folder, "pages"), work_dir(spark, "archive")
-    warc.write_index(warc.write_archives(pages, archive, captured="2025-10-05T00:00:00Z"), archive)
+    now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    warc.write_index(warc.write_archives(pages, archive, captured=now), archive)
     return warc.read_pages(pages, archive)
 
 

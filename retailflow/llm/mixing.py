@@ -44,7 +44,8 @@ def source_rates(
         weighed = sizes.withColumn("weight", F.pow("size", F.lit(exponent)))
     else:
         wanted = targets.groupBy(F.col("source").alias("__source")).agg(F.sum("weight").cast("double").alias("weight"))
-        weighed = sizes.join(wanted, F.col("source").eqNullSafe(F.col("__source")), "left").drop("__source").na.fill(0.0, ["weight"])
+        weighed = sizes.join(wanted, F.col("source").eqNullSafe(F.col("__source")), "left").drop("__source")
+        weighed = weighed.na.fill(0.0, ["weight"])
     weighed = stored(weighed, "source-sizes")
     # One row of totals; joining it back costs no window over all sources.
     total = weighed.agg(F.sum("size").alias("all_size"), F.sum("weight").alias("all_weight")).first()

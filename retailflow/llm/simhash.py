@@ -66,14 +66,20 @@ def _segment_counts(bits: Column) -> Column:
     return F.shiftleft(both, 1).bitwiseOR(one)
 
 
+def _mask(bits: int) -> Column:
+    """A bit pattern as Spark's signed number."""
+    return F.lit(bits - (1 << 64) if bits >> 63 else bits)
+
+
 def _grid_points(counts: Column) -> Column:
     """A vector of counts and its neighbours, in which one count is one more or less."""
     near = []
     for i in range(0, 64, 2):
+        low, high, both = _mask(1 << i), _mask(2 << i), _mask(3 << i)
+        count = counts.bitwiseAND(both)
         # Counts 0 and 1 differ in the low bit, 1 and 2 in both bits.
-        low, both = 1 << i, (3 << i) - (1 << 64 if i == 62 else 0)
-        near.append(F.when(counts.bitwiseAND(F.lit(both)) != F.lit(2 * low - (1 << 64 if i == 62 else 0)), counts.bitwiseXOR(F.lit(low))))
-        near.append(F.when(counts.bitwiseAND(F.lit(both)) != 0, counts.bitwiseXOR(F.lit(both))))
+        near.append(F.when(count != high, counts.bitwiseXOR(low)))
+        near.append(F.when(count != 0, counts.bitwiseXOR(both)))
     return F.array_compact(F.array(counts, *near))
 
 
@@ -89,14 +95,15 @@ def link_fingerprints(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     filed = counted.select("bits", "node", F.explode(_grid_points(F.col("counts"))).alias("point"))
     shared = filed.groupBy("point").agg(F.min("bits").alias("low"), F.max("bits").alias("high")).filter("low < high")
     near = filed.join(shared, "point", "left_semi").select("bits", "node").distinct()
-    flips = F.array(F.col("bits"), *[F.col("bits").bitwiseXOR(F.lit(1 << i if i < 63 else -(1 << 63))) for i in range(64)])
+    flips = F.array(F.col("bits"), *[F.col("bits").bitwiseXOR(_mask(1 << i)) for i in range(64)])
     around = near.select("node", "bits", F.explode(flips).alias("centre"))
     if max_distance == 1:
         hub = F.min(F.when(F.col("bits") == F.col("centre"), F.col("node")))
     else:
         hub = F.min("node")
     stars = around.groupBy("centre").agg(hub.alias("hub"), F.collect_list("node").alias("members"))
-    return stars.filter("size(members) > 1 and hub is not null").select("hub", F.explode("members").alias("member")).filter("hub <> member")
+    links = stars.filter("size(members) > 1 and hub is not null").select("hub", F.explode("members").alias("member"))
+    return links.filter("hub <> member")
 
 
 def near_duplicates(

@@ -31,6 +31,8 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from retailflow.llm.rows import field, map_batches
 from retailflow.session import stored
@@ -139,7 +141,8 @@ def write_archives(
                     placed.append((capture_key(row["url"], row["page"]), name, at, len(record)))
                     at += len(record)
                 if placed:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*placed, strict=True)], ["key", "archive", "start", "size"])
+                    columns = [pa.array(c) for c in zip(*placed, strict=True)]
+                    yield pa.RecordBatch.from_arrays(columns, ["key", "archive", "start", "size"])
 
     return stored(map_batches(rows, write, "key string, archive string, start long, size long"), "captures")
 
@@ -188,6 +191,10 @@ class CaptureIndex:
         with self.system.open_input_file(name) as f:
             return f.read().decode()
 
+    def _directory(self, shard: str) -> list[tuple[str, int, int]]:
+        """First key, start and size of every block of a shard."""
+        return [(_key(x), *map(int, x.split(" ")[2:])) for x in self._read(f"{shard}.directory").splitlines()]
+
     def _last(self, level: str, name: object, load) -> object:
         if self.kept.get(level, (None,))[0] != name:
             self.kept[level] = name, load()
@@ -199,9 +206,7 @@ class CaptureIndex:
         if at < 0:
             return None
         shard = self.shards[at][1]
-        directory = self._last(
-            "directory", shard, lambda: [(_key(x), *map(int, x.split(" ")[2:])) for x in self._read(f"{shard}.directory").splitlines()]
-        )
+        directory = self._last("directory", shard, lambda: self._directory(shard))
         _, start, size = directory[max(0, bisect_right(directory, key, key=lambda d: d[0]) - 1)]
         block = self._last(
             "block", (shard, start), lambda: zlib.decompress(self.read(f"{shard}.blocks", start, size)).decode().split("\n")
@@ -225,24 +230,25 @@ def read_pages(pages: DataFrame, folder: str, id_column: str = "page_id", url_co
     once.  Pages that were never written give no row.
     """
     kind = dict(pages.dtypes)[id_column]
-    names = "page", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    columns = "page string, payload_bytes long, payload_digest string, record_type string, refers_to string"
+    schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(map(capture_key, *[c.to_pylist() for c in batch.columns]), pa.string())], ["key"])
+            keys = map(capture_key, *[c.to_pylist() for c in batch.columns])
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string())], ["key"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = CaptureIndex(folder)
         for batch in batches:
             places = filter(None, map(index.find, batch.column(0).to_pylist()))
-            found = [read_record(index.read(*place)) for place in places]
-            yield pa.RecordBatch.from_pylist(found, schema=pa.schema(list(zip(names, map(pa.type_for_alias, ("string", "int64", "string", "string", "string")), strict=True))))
+            yield pa.RecordBatch.from_pylist([read_record(index.read(*place)) for place in places], schema=schema)
 
     keys = map_batches(pages.select(field(pages, url_column), field(pages, id_column).cast("string")), key, "key string")
     found = map_batches(
         keys.repartitionByRange("key").sortWithinPartitions("key"),
         read,
-        "page string, payload_bytes long, payload_digest string, record_type string, refers_to string",
+        columns,
     )
     return found.select(
         F.col("page").cast(kind).alias(id_column), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind)
