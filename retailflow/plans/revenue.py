@@ -26,7 +26,8 @@ def orders_daily_revenue_running(spark: SparkSession, base: str) -> DataFrame:
     The running total runs over days, not orders, so its groups are small.
     """
     amount = F.coalesce(F.col("price_per_unit") * F.col("quantity"), F.lit(0))
-    daily = latest_orders(web_orders(spark, base)).groupBy("order_date", "product_category").agg(F.sum(amount).cast(REVENUE).alias("revenue"))
+    orders = latest_orders(web_orders(spark, base))
+    daily = orders.groupBy("order_date", "product_category").agg(F.sum(amount).cast(REVENUE).alias("revenue"))
     month = Window.partitionBy("product_category", F.trunc("order_date", "month")).orderBy("order_date")
     return daily.withColumn("running_revenue", F.sum("revenue").over(month).cast(REVENUE))
 
