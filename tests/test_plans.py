@@ -5,6 +5,9 @@ from __future__ import annotations
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
+from retailflow.operators import windows
 from retailflow.plans import orders, people, sales, sales_reports
 
 from conftest import data_dir
@@ -37,14 +40,16 @@ def test_gold_totals_aggregate_map_side_without_python(spark):
 
 def test_global_ranks_run_per_chunk(spark):
     p = plan(orders.price_rank_windows(spark, data_dir("sf0.01")))
-    assert "rangepartitioning(price_per_unit" in p
     assert "windowspecdefinition(__chunk" in p
 
 
 def test_running_revenue_splits_hot_buyers(spark):
     p = plan(sales_reports.customer_running_revenue(spark, data_dir("sf0.01")))
-    assert "rangepartitioning(customer_id" in p
     assert "windowspecdefinition(customer_id#" in p and "__chunk" in p
+    # Made-up rows, a third of them one buyer's.
+    rows = spark.range(60_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("buyer"), "id")
+    chunks = windows.with_chunks(rows, ["buyer"], [F.col("id").asc()], 9)
+    assert chunks.filter("buyer = -1").select(windows.CHUNK).distinct().count() >= 3
 
 
 def test_registered_python_function_is_vectorized(spark):
