@@ -16,6 +16,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,9 @@ from pyspark.sql import functions as F
 from retailflow.llm.rows import map_batches, map_rows
 from retailflow.session import stored
 
-# Words whose ids a Python worker remembers before it starts over.
-KNOWN_WORDS = 1_500_000
+# After so many words a worker forgets those not seen since it had half as many.
+KNOWN_WORDS = 250_000
+WORDS_PER_LINE = 2_000
 # Pieces packed together.  Each lot leaves about one sequence unfilled.
 LOT = 50_000
 
@@ -46,7 +48,11 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[bytes, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.recent: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit numbers."""
@@ -55,15 +61,40 @@ class Encoder:
             raw = (text or "").encode()
             # Marks such as <|endoftext|> are ids of their own, but only in lower case.
             words.append((raw if b"<|" in raw else raw.lower()).split())
-        new = list(set().union(*words).difference(self.known))
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known.clear()
-            new = list(set().union(*words))
-        for word, found in zip(
-            new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False), strict=True
-        ):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        if len(self.recent) > KNOWN_WORDS:
+            self.older, self.recent = self.recent, {}
+        self._learn(set().union(*words))
+        return [b"".join(map(self.recent.__getitem__, w)) for w in words]
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Put the ids of all these words into the recent memory."""
+        new = words.difference(self.recent)
+        again = new & self.older.keys()
+        self.recent.update((w, self.older[w]) for w in again)
+        new -= again
+        # A stop or comma after a letter is a token of its own, so the word before it will do.
+        marked = {w for w in new if w[-1] in b".," and w[-2:-1].isalpha()}
+        if marked:
+            self._learn({w[:-1] for w in marked} | {b".", b","})
+            new -= marked
+        for line in batched((w for w in new if w.decode().isalpha()), WORDS_PER_LINE):
+            self._learn_line(line)
+        mixed = list(new.difference(self.recent))
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in mixed], add_special_tokens=False)
+        self.recent.update((w, np.array(f.ids, "<u4").tobytes()) for w, f in zip(mixed, found, strict=True))
+        self.recent.update((w, self.recent[w[:-1]] + self.recent[w[-1:]]) for w in marked)
+
+    def _learn_line(self, words: tuple[bytes, ...]) -> None:
+        """Encode words of letters as one line, which is faster, and cut it at word ends.
+
+        If some letter made a word of its own, the line is left for later.
+        """
+        (found,) = self.tokenizer.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
+        cuts = 4 * np.flatnonzero(self.ends_word[ids]) + 4
+        if len(cuts) == len(words):
+            line, cuts = ids.tobytes(), cuts.tolist()
+            self.recent.update((w, line[a:b]) for w, a, b in zip(words, [0, *cuts], cuts, strict=False))
 
 
 def encoder(definition: str) -> Encoder:

@@ -50,11 +50,13 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` with a function that may use this package."""
     ship_package(df.sparkSession)
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
     return df.mapInArrow(function, schema)
 
 
-# Rows handled at once.  Texts can be long, so few rows make one unit of work.
-ROWS_AT_ONCE = 512
+# Rows sent to Python at once, and handled there at once.  Texts can be long,
+# so few rows make one unit of work, on both sides.
+ROWS_PER_BATCH, ROWS_AT_ONCE = 1024, 512
 
 
 def field(df: DataFrame, name: str) -> Column:
