@@ -7,6 +7,8 @@
 3. Every kind starts from a score of its own; words such as "phone" or
    "account" near a proposal raise it.  Kinds whose form alone says little
    (national phone and social security numbers) need such a word to count.
+4. Where numbers stand side by side, a pattern takes them as one and that
+   fails its check.  Such places are searched again for the single numbers.
 
 Patterns start at places a search finds in linear time, so a megabyte of
 digits or letters costs no more than other text.
@@ -48,7 +50,7 @@ class Kind(NamedTuple):
     context: re.Pattern | None = None
 
 
-def _matches(pattern: str) -> Callable[[str], Iterator[tuple[int, int]]]:
+def _matches(pattern: str | re.Pattern) -> Callable[[str], Iterator[tuple[int, int]]]:
     compiled = re.compile(pattern)
     return lambda text: (m.span() for m in compiled.finditer(text))
 
@@ -101,17 +103,83 @@ def _octets(found: str) -> bool:
     return all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in found.split("."))
 
 
+# A digit before the match would belong to it, so only starts of digit runs are tried.
+_IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
+_CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
+_PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_is_card, _is_phone = _digits(13, 19, luhn), _digits(9, 15)
+_DIGIT_RUN = re.compile(r"[0-9]++")
+# The ways card numbers are written: unbroken, or in groups as printed on cards.
+_CARD_LAYOUTS = tuple(
+    re.compile(layout + r"(?![0-9])")
+    for layout in (
+        r"[0-9]{13,19}",
+        r"[0-9]{4}(?:[ -][0-9]{4}){3}",
+        r"[0-9]{4}(?:[ -][0-9]{4}){3}[ -][0-9]{1,3}",
+        r"[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}",
+    )
+)
+_IBAN = re.compile(r"\b(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b)")
+_WORD_END = re.compile(r"(?= |\Z)")
+
+
+def _listed_cards(text: str) -> Iterator[tuple[int, int]]:
+    """Card numbers beside other digits; all that pass, as any may be the real one."""
+    for row in _CARD.finditer(text):
+        if row.end() - row.start() > 13 and not _is_card(row[0]):
+            for run in _DIGIT_RUN.finditer(text, *row.span()):
+                for layout in _CARD_LAYOUTS:
+                    found = layout.match(text, run.start())
+                    if found and _is_card(found[0]):
+                        yield found.span()
+
+
+def _listed_phones(text: str) -> Iterator[tuple[int, int]]:
+    """Phone numbers that other numbers follow.
+
+    Numbers of country code 1 have eleven digits.  Others have no fixed length
+    and go on to the next address or as far as a phone number can.
+    """
+    for row in _PHONE.finditer(text):
+        if _is_phone(row[0]):
+            continue
+        end = digits = 0
+        for run in _DIGIT_RUN.finditer(text, *row.span()):
+            digits += run.end() - run.start()
+            if digits > 15 or (end and _IP.match(text, run.start())):
+                break
+            if digits >= 9:
+                end = run.end()
+            if digits == 11 and row[0][1] == "1":
+                break
+        if end:
+            yield row.start(), end
+
+
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Bank account numbers, without the words after them that look like more groups."""
+    done = 0
+    for row in _IBAN.finditer(text):
+        if row.start() >= done:
+            for word in reversed([*_WORD_END.finditer(row[1])]):
+                if mod97(row[1][: word.start()]):
+                    done = row.start() + word.start()
+                    yield row.start(), done
+                    break
+
+
 # Kinds found by their form alone, in reporting order.
 BASE_KINDS = (
     Kind("email", _emails, lambda _: True, 1.0),
-    # A digit before the match would belong to it, so only starts of digit runs are tried.
-    Kind("ip", _matches(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"), _octets, 0.8),
-    Kind("card", _matches(r"[0-9](?:[ -]?[0-9])++"), _digits(13, 19, luhn), 0.9),
-    Kind("phone", _matches(r"\+[0-9][ ().0-9-]+[0-9]"), _digits(9, 15), 0.8),
+    Kind("ip", _matches(_IP), _octets, 0.8),
+    Kind("card", _matches(_CARD), _is_card, 0.9),
+    Kind("phone", _matches(_PHONE), _is_phone, 0.8),
 )
-# Kinds that a checksum or a word nearby has to support.
+# Numbers beside others, and kinds that a checksum or a word nearby has to support.
 MORE_KINDS = (
-    Kind("iban", _matches(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"), mod97, 0.9),
+    Kind("listed_card", _listed_cards, _is_card, 0.9),
+    Kind("listed_phone", _listed_phones, _is_phone, 0.8),
+    Kind("iban", _ibans, mod97, 0.9),
     Kind(
         "national_phone",
         _matches(r"(?<![0-9+(.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9-])"),
@@ -171,8 +239,7 @@ def personal_data_report(docs: DataFrame, id_column: str = "doc_id", text_column
     """One row per document: spans found per kind, as counts and as positions.
 
     Positions count code points, the end is exclusive.  ``base_sha256`` is
-    the digest of the spans that need no context or bank checksum, ``spans``
-    lists all.  A null or empty text has none.  Every input row gives one row.
+    the digest of the spans of ``BASE_KINDS``, ``spans`` lists all.  A null or empty text has none.  Every input row gives one row.
     """
     names = [k.name for k in BASE_KINDS]
 

@@ -103,6 +103,30 @@ def test_context_decides_on_weak_forms():
     assert not pii.find_spans("part 555-010-9999 fits")
 
 
+@pytest.mark.parametrize(
+    "text,masked",
+    [
+        # Published example numbers and made-up ones, not anyone's.
+        ("pay 4111111111111111 5500000000000004 now", "pay <LISTED_CARD> <LISTED_CARD> now"),
+        ("pay 4111 1111 1111 1111 12/27", "pay <LISTED_CARD> 12/27"),
+        ("room 12 3782-822463-10005 77", "room 12 <LISTED_CARD> 77"),
+        ("+1 (826) 555-4081 190.137.223.204 up", "<LISTED_PHONE> <IP> up"),
+        ("+49 30 5550124 190.137.223.204", "<LISTED_PHONE> <IP>"),
+        ("+1 826 555 4081 2024 2025", "<LISTED_PHONE> 2024 2025"),
+        ("AT61 1904 3002 3457 3201 BIC", "<IBAN> BIC"),
+        ("AB12 CODE AT61 1904 3002 3457 3201 GB82 WEST 1234 5698 7654 32", "AB12 CODE <IBAN> <IBAN>"),
+    ],
+)
+def test_numbers_side_by_side_are_masked(text, masked):
+    assert pii.mask(text) == masked
+    assert [tuple(s[:3]) for s in pii.find_spans(text, pii.BASE_KINDS)] == plain_spans(text)
+
+
+@pytest.mark.parametrize("part", ["1", "1 ", "1234 ", "+1 ", "+1 2", "AB12 ", "AB12", "1.1."])
+def test_long_rows_of_numbers_take_linear_time(part):
+    pii.mask(part * 100_000)
+
+
 def test_masking_keeps_rows_and_columns(spark):
     docs = documents(spark, [*ODD, "mail a.b@c.example or 10.0.0.1!"])
     got = pii.mask_documents(docs)
