@@ -190,11 +190,12 @@ def _compare(distinct: DataFrame, codes: Codes, threshold: float) -> DataFrame:
     )
     entries = coded.select("node", F.posexplode("keys").alias("table", "key"))
     crowds = entries.groupBy("table", "key").count().filter("count > 1")
-    crowds = stored(crowds.select("table", "key", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")), "table-entries")
+    blocks = F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")
+    crowds = stored(crowds.select("table", "key", "count", blocks), "table-entries")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     placed = (
         coded.select("*", F.posexplode("keys").alias("table", "key"))
-        .join(crowds, ["table", "key"])
+        .join(crowds.drop("count"), ["table", "key"])
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
@@ -204,8 +205,8 @@ def _compare(distinct: DataFrame, codes: Codes, threshold: float) -> DataFrame:
             F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2).alias("side"),
         )
     )
-    # Inside a block all rows meet; two blocks meet in an entry of their own.
-    tasks = -(-(crowds.agg(F.sum("blocks")).first()[0] or 0) * 4 // ROWS_PER_TASK) or 1
+    # Inside a block all rows meet; two blocks meet in an entry of their own, so each row is sent once per block.
+    tasks = math.ceil((crowds.agg(F.sum(F.col("count") * F.col("blocks"))).first()[0] or 0) / ROWS_PER_TASK)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [b for b in batches if b.num_rows]

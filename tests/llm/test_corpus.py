@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from retailflow.llm import conversations, embeddings, html_text, jobs, mixing, packing, warc
+from retailflow.llm.rows import map_batches
 
 ODD = [None, "", "one", "the quick fox " * 3000, "<|endoftext|> <|ENDOFTEXT|> It's 2 ÄÖ'LL", "same", "same"]
 CLASHING = "doc_id long, text string, source string, length long, copy int, weight double, sequence_id string"
@@ -239,6 +240,18 @@ def test_embedding_links_are_right_and_nearly_all_found(spark, monkeypatch):
     assert embeddings.link_embeddings(table.limit(0)).count() == 0
 
 
+def test_crowded_entries_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK", 20)
+    monkeypatch.setattr(embeddings, "ROWS_PER_TASK", 1000)
+    compared = []
+    monkeypatch.setattr(embeddings, "map_batches", lambda df, run, schema: compared.append(df) or map_batches(df, run, schema))
+    near = np.ones(16) + np.random.default_rng(3).normal(size=(800, 16)) * 0.001
+    near[::2] *= -1
+    table = spark.createDataFrame(list(enumerate(near.tolist())), "vec_id long, embedding array<double>")
+    assert {r.n_links for r in embeddings.link_embeddings(table).collect()} == {399}
+    assert compared[0].rdd.getNumPartitions() >= compared[0].count() / 1000 > 8
+
+
 # ------------------------------------------------------------------- pipeline --
 
 
