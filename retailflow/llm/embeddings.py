@@ -6,9 +6,9 @@
    The signs of several rotations make one long binary code.
 3. The code is cut into substrings and each has a table of its own.  Vectors
    that share a substring are compared by cosine, in double precision.  The
-   number and length of substrings follow from the number of vectors and from
-   the share of links at the threshold that may be missed; closer pairs are
-   missed far less often.
+   number and length of substrings follow from the number of vectors, from how
+   far they lie from their mean, and from the share of links at the threshold
+   that may be missed; closer pairs are missed far less often.
 4. A pair that meets in several tables counts in the first only.  Tasks send
    on link counts and one row per vector that names its group there, never
    lists of pairs.  Table entries with many vectors are cut into blocks that
@@ -32,6 +32,8 @@ from retailflow.session import stored
 
 # Rows compared by one task, and vectors of one table entry compared together.
 ROWS_PER_TASK, BLOCK = 100_000, 2_000
+# Every row sent holds its keys in all tables.  Rather than take more tables, substrings get shorter.
+MOST_TABLES, LEAST_BITS = 100, 8
 
 
 @dataclass(frozen=True)
@@ -50,17 +52,38 @@ class Codes:
         return cut @ (1 << np.arange(self.bits, dtype=np.int64))
 
 
+def _tables_needed(cosines: np.ndarray, bits: int, missed: float) -> int:
+    """Tables after which pairs with these cosines have met, but for a share of ``missed``.
+
+    Two vectors differ in a sign with probability angle / pi.  More than
+    ``MOST_TABLES`` are not counted.
+    """
+    apart = 1 - (1 - np.arccos(cosines) / np.pi) ** bits
+    return next((n for n in range(1, MOST_TABLES + 1) if (apart**n).mean() <= missed), MOST_TABLES + 1)
+
+
 def learn_codes(sample: np.ndarray, n_vectors: int, threshold: float, missed: float = 0.05, rounds: int = 25) -> Codes:
     """Learn codes for ``n_vectors`` unit vectors from a sample of them.
 
-    Two vectors at the threshold differ in a sign with probability angle / pi;
-    enough substrings are taken that all differ with probability ``missed``.
+    Enough substrings are taken that two vectors at the threshold differ in
+    all of them with probability ``missed``.  Seen from the mean, which balances
+    the signs, they stand at a wider angle than from the origin.  Where vectors
+    lie so close to their mean that this takes too many tables, signs are taken
+    from the origin.
     """
     size = sample.shape[1]
-    bits = max(12, math.ceil(math.log2(max(2, n_vectors))))
-    same = (1 - math.acos(threshold) / math.pi) ** bits
-    tables = math.ceil(math.log(missed) / math.log1p(-same))
+    longest = max(12, math.ceil(math.log2(max(2, n_vectors))))
     mean = sample.mean(axis=0)
+    spread = np.maximum(((sample - mean) ** 2).sum(axis=1), 1e-12)
+    seen = np.clip(1 - (1 - threshold) / spread, -1, 1)
+    for bits in range(longest, LEAST_BITS - 1, -1):
+        tables = _tables_needed(seen, bits, missed)
+        if tables <= MOST_TABLES:
+            break
+    else:
+        mean, bits = np.zeros(size), longest
+        same = (1 - math.acos(threshold) / math.pi) ** bits
+        tables = math.ceil(math.log(missed) / math.log1p(-same))
     centred, rng, rotations = sample - mean, np.random.default_rng(7), []
     for _ in range(math.ceil(bits * tables / size)):
         rotation = np.linalg.qr(rng.normal(size=(size, size)))[0]

@@ -240,6 +240,19 @@ def test_embedding_links_are_right_and_nearly_all_found(spark, monkeypatch):
     assert embeddings.link_embeddings(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("common", [0.0, 0.5, 0.8, 0.95])
+@pytest.mark.parametrize("n_vectors", [4_000, 1_000_000])
+def test_codes_find_links_of_vectors_with_a_common_part(common, n_vectors):
+    rng = np.random.default_rng(4)
+    own, other = (np.linalg.qr(rng.normal(size=(4000, 63, 2)))[0][..., i] for i in (0, 1))
+    # Pairs with a cosine of 0.9, whose squared mean has the length ``common``.
+    near = max(-1.0, 1 - 0.1 / (1 - common))
+    twin = near * own + np.sqrt(1 - near**2) * other
+    a, b = (np.column_stack([np.full(4000, common**0.5), (1 - common) ** 0.5 * x]) for x in (own, twin))
+    codes = embeddings.learn_codes(a, n_vectors, 0.9)
+    assert (codes.keys(a) != codes.keys(b)).all(axis=1).mean() < 0.07
+
+
 def test_crowded_entries_are_spread_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "BLOCK", 20)
     monkeypatch.setattr(embeddings, "ROWS_PER_TASK", 1000)
