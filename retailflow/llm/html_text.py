@@ -22,11 +22,16 @@ from retailflow.llm.rows import map_rows
 
 _MARKUP = re.compile(
     r"<!--(?:.*?-->|.*\Z)"  # comments
-    r"|<(script|style|title|noscript|template|svg|iframe|object|select|textarea|button)\b[^>]*>(?:.*?</\1\s*>|.*\Z)"
     r"|<[!?][^>]*>"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+|[^>]*)(?:>|\Z)""",
     re.IGNORECASE | re.DOTALL,
 )
+# Elements left out with all they hold.  Those of the first kind hold no tags, so one without an end runs to the page's.
+_RAW = frozenset("script style title textarea".split())
+_LEFT_OUT = {
+    tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE)
+    for tag in [*_RAW, "noscript", "template", "svg", "iframe", "object", "select", "button"]
+}
 # Elements that stay inside a block; any other tag ends it.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
@@ -75,6 +80,23 @@ def _text_score(text: str, linked: int) -> float:
     return score - 2.0 * text.startswith(("©", "Copyright "))
 
 
+def _markup(html: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """Start, end, slash, name and attributes of each tag; no name where text is left out."""
+    at, unclosed = 0, set()
+    while found := _MARKUP.search(html, at):
+        at, slash, tag, attributes = found.end(), found[1], (found[2] or "").lower(), found[3]
+        if tag in _LEFT_OUT:
+            if not slash and tag not in unclosed and not (tag == "svg" and attributes.endswith("/")):
+                if end := _LEFT_OUT[tag].search(html, at):
+                    at = end.end()
+                elif tag in _RAW:
+                    at = len(html)
+                else:
+                    unclosed.add(tag)
+            tag = ""
+        yield found.start(), at, slash, tag, attributes
+
+
 def blocks(html: str) -> Iterator[Block]:
     """The page's text blocks in order, with the element that encloses each."""
     # Open elements: tag, score of it and all around it, number.
@@ -108,27 +130,26 @@ def blocks(html: str) -> Iterator[Block]:
             yield Block(text, stack[at][2], stack[-1][1] + _text_score(text, linked))
         linked = 0
 
-    for found in _MARKUP.finditer(html):
-        if found.start() > done:
-            parts.append(html[done : found.start()])
+    for start, end, slash, tag, attributes in _markup(html):
+        if start > done:
+            parts.append(html[done:start])
             if open_tags.get("a"):
-                linked += found.start() - done
-        done = found.end()
-        tag = (found[3] or "").lower()
+                linked += start - done
+        done = end
         if not tag:
             continue
         if tag not in _INLINE:
             yield from flush()
         elif tag == "br":
             parts.append(" ")
-        if found[2]:
+        if slash:
             close(tag)
         elif tag not in _EMPTY:
             if tag not in _INLINE:
                 close("p")
                 close(tag, _CLOSES_ITSELF.get(tag, (tag,)))
             number += 1
-            score = _element_score(tag, found[4])
+            score = _element_score(tag, attributes)
             if tag == "header" and (open_tags.get("article") or open_tags.get("main")):
                 score += 4.0  # an article's own heading
             stack.append((tag, stack[-1][1] + score, number))

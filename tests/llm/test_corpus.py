@@ -149,13 +149,20 @@ def test_main_text_of_a_page():
     assert html_text.main_text(PAGE).split("\n") == want
 
 
+@pytest.mark.parametrize(
+    "tag", ["<svg-icon></svg-icon>", "<button-group></button-group>", '<svg class="x"/>', "<svg><title>a</title></svg>", "<button>", "</svg>"]
+)
+def test_text_after_harmless_tags_stays(tag):
+    assert html_text.main_text(f"<p>Before the tag.</p>{tag}<p>After the tag.</p>") == "Before the tag.\nAfter the tag."
+
+
 def test_pages_without_markup_or_text(spark):
     pages = spark.createDataFrame([(1, None, None, "x"), (2, "u", "", "x"), (3, "u", "just text", "x"), (4, "u", PAGE, "x")], "page_id long, url string, html string, text string")
     got = {r.page_id: (r.text, r.n_chars) for r in html_text.extract_text(pages).collect()}
     assert got[1] == got[2] == ("", 0) and got[3] == ("just text", 9) and got[4][1] == len(got[4][0])
 
 
-@pytest.mark.parametrize("markup", ["<div>", "<!--", '<a title="', "<p><b>", "<script>", "<li>x", "<", "</p>"])
+@pytest.mark.parametrize("markup", ["<div>", "<!--", '<a title="', "<p><b>", "<script>", "<li>x", "<", "</p>", "<svg>", "<button>x", "<form>x", "<div class=nav>x"])
 def test_broken_markup_takes_linear_time(markup):
     html_text.main_text(markup * 50_000)
 
