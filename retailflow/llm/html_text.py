@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -54,6 +55,8 @@ _OTHER_NAMES = re.compile(
     re.IGNORECASE,
 )
 _NAME_VALUES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
+# What a name or a form tag counts against the text in it, and the length from which a block is taken for prose.
+AGAINST, PROSE = 6.0, 80
 NEXT_BLOCK, SAME_ELEMENT = 0.4, 0.4
 
 
@@ -64,12 +67,14 @@ class Block(NamedTuple):
 
 
 @lru_cache(maxsize=4096)
-def _element_score(tag: str, attributes: str) -> float:
+def _element_score(tag: str, attributes: str) -> tuple[float, float]:
+    """The element's score, and how much of it a name or a form tag took away."""
+    against = AGAINST * (tag == "form")
     score = _TAG_SCORES.get(tag, 0.0)
     names = re.sub(r"[_-]", " ", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", " ".join(_NAME_VALUES.findall(attributes))))
     if _OTHER_NAMES.search(names):
-        return score - 6.0
-    return score + (1.0 if _CONTENT_NAMES.search(names) else 0.0)
+        return score - AGAINST, against + AGAINST
+    return score + (1.0 if _CONTENT_NAMES.search(names) else 0.0), against
 
 
 def _text_score(text: str, linked: int) -> float:
@@ -97,36 +102,72 @@ def _markup(html: str) -> Iterator[tuple[int, int, str, str, str]]:
         yield found.start(), at, slash, tag, attributes
 
 
-def blocks(html: str) -> Iterator[Block]:
+def _forgive_wrappers(found: list[Block], wrappers: list[list]) -> list[Block]:
+    """The blocks, scored without what names and form tags say of the whole page.
+
+    ``wrappers`` has the first block, the end and the score to give back of
+    elements, outer ones first.  One that holds most of the text is forgiven,
+    unless prose outside of it shows that the content is elsewhere.
+    """
+    lengths = [0, *accumulate(len(b.text) for b in found)]
+    low, high, back, out = 0, len(found), 0.0, list(found)
+    for first, end, against in wrappers:
+        if 2 * (lengths[end] - lengths[first]) <= lengths[-1]:
+            continue
+        around = [*range(low, first), *range(end, high)]
+        for i in around:
+            out[i] = found[i]._replace(score=found[i].score + back)
+        low, high = first, end
+        if any(out[i].score > 0 and len(out[i].text) >= PROSE for i in around):
+            break
+        back += against
+    for i in range(low, high):
+        out[i] = found[i]._replace(score=found[i].score + back)
+    return out
+
+
+def blocks(html: str) -> list[Block]:
     """The page's text blocks in order, with the element that encloses each."""
-    # Open elements: tag, score of it and all around it, number.
-    stack: list[tuple[str, float, int]] = [("", 0.0, 0)]
+    wrappers: list[list] = []
+    found = list(_scored_blocks(html, wrappers))
+    for wrapper in wrappers:
+        wrapper[1] = len(found) if wrapper[1] is None else wrapper[1]
+    return _forgive_wrappers(found, wrappers)
+
+
+def _scored_blocks(html: str, wrappers: list[list]) -> Iterator[Block]:
+    """Blocks as they end; notes the range of blocks in each element whose name or form tag counts against it."""
+    # Open elements: tag, score of it and all around it, number, note in ``wrappers``.
+    stack: list[tuple[str, float, int, list | None]] = [("", 0.0, 0, None)]
     open_tags: dict[str, int] = {}
     parts: list[str] = []
-    linked = number = done = 0
+    linked = number = done = n_blocks = 0
 
     def close(tag: str, unless: tuple = ()) -> None:
         if open_tags.get(tag):
             if unless:
-                for name, _, _ in reversed(stack):
+                for name, *_ in reversed(stack):
                     if name in unless:
                         return
                     if name == tag:
                         break
             while True:
-                name = stack.pop()[0]
+                name, _, _, wrapper = stack.pop()
+                if wrapper:
+                    wrapper[1] = n_blocks
                 open_tags[name] -= 1
                 if name == tag:
                     return
 
     def flush() -> Iterator[Block]:
-        nonlocal linked
+        nonlocal linked, n_blocks
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
             at = len(stack) - 1
             while stack[at][0] in _INLINE or stack[at][0] == "p":
                 at -= 1
+            n_blocks += 1
             yield Block(text, stack[at][2], stack[-1][1] + _text_score(text, linked))
         linked = 0
 
@@ -149,10 +190,13 @@ def blocks(html: str) -> Iterator[Block]:
                 close("p")
                 close(tag, _CLOSES_ITSELF.get(tag, (tag,)))
             number += 1
-            score = _element_score(tag, attributes)
+            score, against = _element_score(tag, attributes)
+            wrapper = [n_blocks, None, against] if against and tag not in _INLINE else None
+            if wrapper:
+                wrappers.append(wrapper)
             if tag == "header" and (open_tags.get("article") or open_tags.get("main")):
                 score += 4.0  # an article's own heading
-            stack.append((tag, stack[-1][1] + score, number))
+            stack.append((tag, stack[-1][1] + score, number, wrapper))
             open_tags[tag] = open_tags.get(tag, 0) + 1
     parts.append(html[done:])
     yield from flush()
@@ -208,7 +252,7 @@ def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
 
 def main_text(html: str | None) -> str:
     """The page's content blocks, one per line; empty if there are none."""
-    found = list(blocks(html or ""))
+    found = blocks(html or "")
     edges, last = [], {}
     for i, block in enumerate(found):
         if i:

@@ -149,6 +149,15 @@ def test_main_text_of_a_page():
     assert html_text.main_text(PAGE).split("\n") == want
 
 
+@pytest.mark.parametrize("wrapper", ['body class="has-sidebar"', "form", 'div class="page nav-open"', 'form class="search"'])
+def test_wrappers_of_the_whole_page_do_not_count(wrapper):
+    want = html_text.main_text(PAGE)
+    body = PAGE.split("<body>")[1]
+    assert html_text.main_text(f"<{wrapper}>{body}</{wrapper.split()[0]}>") == want
+    prose = "A paragraph with enough words in it to look like prose to anyone who reads all of it."
+    assert html_text.main_text(f"<{wrapper}><p>{prose}</p></{wrapper.split()[0]}><footer>All of us</footer>") == prose
+
+
 @pytest.mark.parametrize(
     "tag", ["<svg-icon></svg-icon>", "<button-group></button-group>", '<svg class="x"/>', "<svg><title>a</title></svg>", "<button>", "</svg>"]
 )
