@@ -269,6 +269,13 @@ def test_codes_find_links_of_vectors_with_a_common_part(common, n_vectors):
     assert (codes.keys(a) != codes.keys(b)).all(axis=1).mean() < 0.07
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    vectors = [[1.0, 0.0, 0.0], [1.0, 0.1, 0.0], [0.0, 0.0, 1.0], [1.0, 0.0], [2.0, 0.1], [1.0, 0.0], [5.0], [1.0] * 4, [1.0] * 4]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in embeddings.link_embeddings(table).collect()}
+    assert got == {0: (1, 0), 1: (1, 0), 2: (0, 2), 3: (2, 3), 4: (2, 3), 5: (2, 3), 6: (0, 6), 7: (1, 7), 8: (1, 7)}
+
+
 def test_crowded_entries_are_spread_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "BLOCK", 20)
     monkeypatch.setattr(embeddings, "ROWS_PER_TASK", 1000)
