@@ -12,6 +12,7 @@ from retailflow.llm import (
     conversations,
     embeddings,
     html_text,
+    licenses,
     mixing,
     packing,
     pii,
@@ -96,3 +97,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def training_chats(spark: SparkSession, folder: str) -> DataFrame:
     """All logged conversations that are no snapshot of a longer one, rendered."""
     return conversations.render_conversations(_table(spark, folder, "conversations"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses that every document names or declares."""
+    return licenses.find_licenses(_table(spark, folder, "documents"))
