@@ -155,9 +155,8 @@ def link_embeddings(
     ``n_links`` counts the other rows with a cosine of ``threshold`` or more
     that were found, ``component_id`` is the smallest id reachable over links.
     Vectors that are null, empty, zero or hold null or non-finite components
-    link with nothing.  Vectors link with others of their length; those of a
-    length that few have are all compared.  Ids are unique; rows without one
-    get no links.
+    link with nothing.  Vectors link with others of their length, through codes
+    learned for that length.  Ids are unique; rows without one get no links.
     """
     rows = table.select(field(table, id_column).alias("id"), field(table, vector_column).alias("vector"))
     usable = F.expr(
@@ -171,11 +170,8 @@ def link_embeddings(
     found = table.sparkSession.createDataFrame([], f"node {kind}, links long, other {kind}")
     for size, count in distinct.groupBy(F.size("vector")).count().filter("count > 1").collect():
         alike = distinct.filter(F.size("vector") == size)
-        if count <= BLOCK:
-            codes = Codes(np.zeros(size), np.zeros((size, 0)), bits=0, tables=1)
-        else:
-            sample = alike.orderBy(F.xxhash64("node")).select("vector").limit(sample_rows).collect()
-            codes = learn_codes(_unit([r[0] for r in sample]), count, threshold)
+        sample = alike.orderBy(F.xxhash64("node")).select("vector").limit(sample_rows).collect()
+        codes = learn_codes(_unit([r[0] for r in sample]), count, threshold)
         found = found.union(stored(_compare(alike, codes, threshold), "vector-links"))
 
     groups = connected_components(found.filter("node <> other").select("node", "other"))

@@ -50,13 +50,19 @@ _TAG_SCORES = {
 _CONTENT_NAMES = re.compile(r"\b(?:article|content|entry|post|story|main|body|text)\b", re.IGNORECASE)
 _OTHER_NAMES = re.compile(
     r"\b(?:ads?|advert\w*|adsense|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notice|notification|alert|popup|modal|overlay"
-    r"|nav\w*|menu|breadcrumbs?|pagination|pager|toolbar|sidebar|aside|widget|related|recommended|footer|masthead|copyright"
-    r"|comments?|commentlist|replies|reply|disqus|respond|share|sharing|social|subscribe|newsletter|signup|login|search|form)\b",
+    r"|comments?|commentlist|replies|reply|disqus|respond|subscribe|newsletter|signup|login|form)\b",
+    re.IGNORECASE,
+)
+# Names of parts of the layout.  Page-wide wrappers carry them too, to say that the page has such a part.
+_LAYOUT_NAMES = re.compile(
+    r"\b(?:nav\w*|menu|breadcrumbs?|pagination|pager|toolbar|sidebar|aside|widget|related|recommended|footer|masthead|copyright"
+    r"|share|sharing|social|search)\b",
     re.IGNORECASE,
 )
 _NAME_VALUES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
-# What a name or a form tag counts against the text in it, and the length from which a block is taken for prose.
-AGAINST, PROSE = 6.0, 80
+# What a name or a form tag counts against the text in it, and the lengths from
+# which a block is taken for prose, anywhere and inside a form.
+AGAINST, PROSE, SENTENCE = 6.0, 80, 60
 NEXT_BLOCK, SAME_ELEMENT = 0.4, 0.4
 
 
@@ -68,11 +74,13 @@ class Block(NamedTuple):
 
 @lru_cache(maxsize=4096)
 def _element_score(tag: str, attributes: str) -> tuple[float, float]:
-    """The element's score, and how much of it a name or a form tag took away."""
+    """The element's score, and how much of it a layout name or a form tag took away."""
     against = AGAINST * (tag == "form")
     score = _TAG_SCORES.get(tag, 0.0)
     names = re.sub(r"[_-]", " ", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", " ".join(_NAME_VALUES.findall(attributes))))
     if _OTHER_NAMES.search(names):
+        return score - AGAINST, 0.0
+    if _LAYOUT_NAMES.search(names):
         return score - AGAINST, against + AGAINST
     return score + (1.0 if _CONTENT_NAMES.search(names) else 0.0), against
 
@@ -103,17 +111,20 @@ def _markup(html: str) -> Iterator[tuple[int, int, str, str, str]]:
 
 
 def _forgive_wrappers(found: list[Block], wrappers: list[list]) -> list[Block]:
-    """The blocks, scored without what names and form tags say of the whole page.
+    """The blocks, scored without what layout names and form tags say of the whole page.
 
-    ``wrappers`` has the first block, the end and the score to give back of
-    elements, outer ones first.  One that holds most of the text is forgiven,
-    unless prose outside of it shows that the content is elsewhere.
+    ``wrappers`` has the first block, the end, the score to give back and the
+    tag of elements, outer ones first.  One that holds most of the text is
+    forgiven, unless prose outside of it shows that the content is elsewhere; a
+    form only if there is prose in it.  Comments, notices and the like never are.
     """
     lengths = [0, *accumulate(len(b.text) for b in found)]
     low, high, back, out = 0, len(found), 0.0, list(found)
-    for first, end, against in wrappers:
+    for first, end, against, tag in wrappers:
         if 2 * (lengths[end] - lengths[first]) <= lengths[-1]:
             continue
+        if tag == "form" and not any(b.score + back + against > 0 and len(b.text) >= SENTENCE for b in found[first:end]):
+            continue
         around = [*range(low, first), *range(end, high)]
         for i in around:
             out[i] = found[i]._replace(score=found[i].score + back)
@@ -191,7 +202,7 @@ def _scored_blocks(html: str, wrappers: list[list]) -> Iterator[Block]:
                 close(tag, _CLOSES_ITSELF.get(tag, (tag,)))
             number += 1
             score, against = _element_score(tag, attributes)
-            wrapper = [n_blocks, None, against] if against and tag not in _INLINE else None
+            wrapper = [n_blocks, None, against, tag] if against and tag not in _INLINE else None
             if wrapper:
                 wrappers.append(wrapper)
             if tag == "header" and (open_tags.get("article") or open_tags.get("main")):

@@ -123,6 +123,17 @@ _IBAN = re.compile(r"\b(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1
 _WORD_END = re.compile(r"(?= |\Z)")
 
 
+# First digits and lengths of the card networks' numbers.
+_ISSUED = re.compile(
+    r"4(?:[0-9]{12}|[0-9]{15}|[0-9]{18})|(?:5[1-5]|2[2-7]|35)[0-9]{14}|3[47][0-9]{13}|3[068][0-9]{12}|6[0-9]{15,18}"
+)
+
+
+def _is_listed_card(found: str) -> bool:
+    """Years, prices and measurements come in groups of four digits too, so groups need a network's first digits."""
+    return _is_card(found) and (found.isdigit() or bool(_ISSUED.fullmatch(_NON_DIGIT.sub("", found))))
+
+
 def _listed_cards(text: str) -> Iterator[tuple[int, int]]:
     """Card numbers beside other digits; all that pass, as any may be the real one."""
     for row in _CARD.finditer(text):
@@ -130,7 +141,7 @@ def _listed_cards(text: str) -> Iterator[tuple[int, int]]:
             for run in _DIGIT_RUN.finditer(text, *row.span()):
                 for layout in _CARD_LAYOUTS:
                     found = layout.match(text, run.start())
-                    if found and _is_card(found[0]):
+                    if found and _is_listed_card(found[0]):
                         yield found.span()
 
 
@@ -177,7 +188,7 @@ BASE_KINDS = (
 )
 # Numbers beside others, and kinds that a checksum or a word nearby has to support.
 MORE_KINDS = (
-    Kind("listed_card", _listed_cards, _is_card, 0.9),
+    Kind("listed_card", _listed_cards, _is_listed_card, 0.9),
     Kind("listed_phone", _listed_phones, _is_phone, 0.8),
     Kind("iban", _ibans, mod97, 0.9),
     Kind(
@@ -226,7 +237,7 @@ def mask(text: str | None) -> str | None:
     out, done = [], 0
     for span in spans:
         if span.start >= done:
-            out += [text[done : span.start], f"<{span.kind.upper()}>"]
+            out += [text[done : span.start], f"<{span.kind.removeprefix('listed_').upper()}>"]
         done = max(done, span.end)
     return "".join([*out, text[done:]])
 

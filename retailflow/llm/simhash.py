@@ -116,28 +116,60 @@ def near_duplicates(
     fingerprint zero and are linked like any other.  Rows that repeat an id
     count as one document; a row without an id is given its text's group.
     """
+    found = _grouped(docs, id_column, text_column, shingle, max_distance)
+    return found.select(F.col("id").alias(id_column), "bits", "component_id")
+
+
+def _grouped(docs: DataFrame, id_column: str, text_column: str, shingle: int, max_distance: int) -> DataFrame:
+    """``(id, digest, bits, component_id)`` for every row, with a digest of its text."""
     kind = dict(docs.dtypes)[id_column]
+    texts = docs.select(
+        field(docs, id_column).alias("id"), field(docs, text_column).alias("text"), _digest(docs, text_column).alias("digest")
+    )
     prints = stored(
         map_rows(
-            docs,
-            [id_column, text_column],
-            f"id {kind}, bits long",
-            lambda ids, texts: [ids, [fingerprint(t, shingle) for t in texts]],
+            texts,
+            ["id", "text", "digest"],
+            f"id {kind}, digest long, bits long",
+            lambda ids, texts, digests: [ids, digests, [fingerprint(t, shingle) for t in texts]],
         ),
         "fingerprints",
     )
     nodes = prints.groupBy("bits").agg(F.min("id").alias("node"))
     groups = connected_components(link_fingerprints(nodes.filter("node is not null"), max_distance))
     grouped = nodes.join(groups, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(grouped, "bits").select(F.col("id").alias(id_column), "bits", "component_id")
+    return prints.join(grouped, "bits").select("id", "digest", "bits", "component_id")
+
 
+def _digest(docs: DataFrame, text_column: str) -> Column:
+    return F.xxhash64(field(docs, text_column))
 
-def keep_one_per_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
-    """The documents without near copies: of each group, the one of smallest id stays.
 
-    Documents without an id stay.
+def keep_one_per_group(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = 3, max_distance: int = 2
+) -> DataFrame:
+    """The documents without near copies: exactly one row of each group stays.
+
+    That is the row of smallest id, then of smallest text digest, so texts that
+    share an id are told apart.  Rows without an id give way to others; they
+    are grouped by equal fingerprints where no row of theirs has an id.
     """
-    found = near_duplicates(docs, id_column, text_column, **options)
-    extra = found.filter(field(found, id_column) != F.col("component_id")).select(field(found, id_column).alias("__copy"))
+    found = stored(_grouped(docs, id_column, text_column, shingle, max_distance), "groups")
+    group = F.struct("component_id", F.when(F.col("component_id").isNull(), F.col("bits")).alias("bits"))
+    row = F.struct(F.col("id").isNull().alias("last"), "id", "digest")
+    counted = found.groupBy(group.alias("group"), row.alias("row")).count()
+    first = counted.groupBy("group").agg(F.min("row").alias("first"))
+    # What goes altogether, and what stays once though it is there several times.
+    judged = counted.join(first, "group").select("row.id", "row.digest", "count", (F.col("row") == F.col("first")).alias("stays"))
+    marked = stored(judged.filter("not stays or count > 1"), "copies")
+
+    def match(marks: DataFrame) -> Column:
+        return field(docs, id_column).eqNullSafe(marks["id"]) & (_digest(docs, text_column) == marks["digest"])
+
     # The side that is hashed holds bare ids; sorting whole texts to merge them would spill.
-    return docs.join(extra.distinct().hint("shuffle_hash"), field(docs, id_column) == F.col("__copy"), "left_anti")
+    kept = docs.join(marked.hint("shuffle_hash"), match(marked), "left_anti")
+    repeated = marked.filter("stays")
+    if repeated.isEmpty():
+        return kept
+    again = docs.join(repeated.hint("shuffle_hash"), match(repeated), "left_semi")
+    return kept.union(again.dropDuplicates([id_column, text_column]))

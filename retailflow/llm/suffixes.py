@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -75,20 +76,20 @@ def anchors(text: bytes) -> np.ndarray:
     return np.concatenate(found, axis=1) if found else np.empty((4, 0), np.int64)
 
 
-def _once_per_text(lead: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _once_per_text(lead: np.ndarray, doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Lead and count of each anchor, so that a lead is sent once per text.
 
     The first anchor of a lead found again in its text counts twice.  The
     others are known to be repeated: they count twice under a number of their
-    own, which also spreads them.
+    own, made from ``place``, which also spreads them.  The numbers depend on
+    the text alone, so rows that are computed again get the same ones.
     """
     order = np.lexsort((lead, doc))
     same = (lead[order][1:] == lead[order][:-1]) & (doc[order][1:] == doc[order][:-1])
     later, several = np.zeros(len(lead), bool), np.zeros(len(lead), bool)
     later[order[1:]] = same
     several[order[:-1]] = same
-    places = np.arange(len(lead)) * 0x9E3779B97F4A7C1 + 1
-    return np.where(later, lead ^ places, lead), 1 + (later | several)
+    return np.where(later, lead ^ (place * 0x9E3779B97F4A7C1 + 1), lead), 1 + (later | several)
 
 
 def _pack(anchor: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -227,7 +228,8 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
         found = [anchors(t.encode()) for t in bodies]
         lead, at, first, last = np.concatenate(found, axis=1)
         doc = np.repeat(np.arange(len(ids)), [f.shape[1] for f in found])
-        return [*_once_per_text(lead, doc), np.array(ids)[doc], _pack(at, first, last)]
+        number = np.array([crc32(str(i).encode()) for i in ids], np.int64)
+        return [*_once_per_text(lead, doc, (number[doc] << 24) + at), np.array(ids)[doc], _pack(at, first, last)]
 
     # A text has dozens of anchors and sends each lead once, so even a text
     # copied into a third of all rows gives no lead more than a hundredth of

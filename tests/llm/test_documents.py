@@ -107,12 +107,12 @@ def test_context_decides_on_weak_forms():
     "text,masked",
     [
         # Published example numbers and made-up ones, not anyone's.
-        ("pay 4111111111111111 5500000000000004 now", "pay <LISTED_CARD> <LISTED_CARD> now"),
-        ("pay 4111 1111 1111 1111 12/27", "pay <LISTED_CARD> 12/27"),
-        ("room 12 3782-822463-10005 77", "room 12 <LISTED_CARD> 77"),
-        ("+1 (826) 555-4081 190.137.223.204 up", "<LISTED_PHONE> <IP> up"),
-        ("+49 30 5550124 190.137.223.204", "<LISTED_PHONE> <IP>"),
-        ("+1 826 555 4081 2024 2025", "<LISTED_PHONE> 2024 2025"),
+        ("pay 4111111111111111 5500000000000004 now", "pay <CARD> <CARD> now"),
+        ("pay 4111 1111 1111 1111 12/27", "pay <CARD> 12/27"),
+        ("room 12 3782-822463-10005 77", "room 12 <CARD> 77"),
+        ("+1 (826) 555-4081 190.137.223.204 up", "<PHONE> <IP> up"),
+        ("+49 30 5550124 190.137.223.204", "<PHONE> <IP>"),
+        ("+1 826 555 4081 2024 2025", "<PHONE> 2024 2025"),
         ("AT61 1904 3002 3457 3201 BIC", "<IBAN> BIC"),
         ("AB12 CODE AT61 1904 3002 3457 3201 GB82 WEST 1234 5698 7654 32", "AB12 CODE <IBAN> <IBAN>"),
     ],
