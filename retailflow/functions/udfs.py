@@ -1,12 +1,16 @@
 """Python functions for the rare logic that has no built-in expression.
 
-Both are vectorized (pandas over Arrow batches) and null-preserving, and
-both are built as closures so executors unpickle them without importing
+They are vectorized (pandas over Arrow batches) and null-preserving, and
+are built as closures so executors unpickle them without importing
 this package.  Library code prefers the native expression next to each.
 """
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,3 +40,21 @@ def squared_udf():
         return None if value is None else value * value
 
     return F.udf(square, useArrow=True)
+
+
+def plain_name_udf():
+    """A text-returning pandas UDF: names in lower case, without accents and extra spaces.
+
+    Spark has no function that decomposes characters.  The table of combining
+    marks is built once per task, then each batch takes three passes.
+    """
+
+    def simplify(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        marks = dict.fromkeys(c for c in range(sys.maxunicode + 1) if unicodedata.combining(chr(c)))
+        for names in batches:
+            bare = names.str.normalize("NFD").str.translate(marks).str.lower()
+            yield bare.str.replace(" +", " ", regex=True).str.strip(" ")
+
+    # Spark reads the kind of function from its type hints.
+    simplify.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
+    return F.pandas_udf(simplify, "string")

@@ -14,6 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import stored
+from .windows import running_sum
+
+# A key counts as heavy with more than this share of all rows, so there are at most 50.
+HEAVY_SHARE = 0.02
+
 
 def salt(columns: Sequence[str], buckets: int) -> Column:
     """A bucket in ``[0, buckets)`` from a hash of the row's columns.
@@ -46,3 +52,29 @@ def count_share(df: DataFrame, predicate: Column) -> DataFrame:
     """One row: rows matching ``predicate``, all rows, and the matching percentage."""
     agg = df.agg(F.count_if(F.coalesce(predicate, F.lit(False))).alias("matching"), F.count(F.lit(1)).alias("total"))
     return agg.withColumn("pct", F.try_divide(F.col("matching") * 100.0, F.col("total")))
+
+
+def heavy_keys(df: DataFrame, key: str, share: float = HEAVY_SHARE) -> list:
+    """The keys that hold more than ``share`` of the rows: fewer than ``1 / share`` values."""
+    counts = df.filter(F.col(key).isNotNull()).groupBy(key).count()
+    total = df.count()
+    return [r[0] for r in counts.filter(F.col("count") > F.lit(share * total)).collect()]
+
+
+def exact_medians(df: DataFrame, key: str, value: str, share: float = HEAVY_SHARE) -> DataFrame:
+    """``(key, median)``: the middle value of each key, or the mean of the middle two.
+
+    A median can't be combined from partial medians, so a plain one gathers all
+    values of a key in one task.  Here equal values of a key are first counted
+    where they lie.  Keys that still hold a large share of the rows are split:
+    their counts are summed up in value order over many tasks, and the rows in
+    the middle taken.  All other keys are small enough for one task each.
+    Null values don't count; keys without any other are left out.
+    """
+    present = df.filter(F.col(value).isNotNull())
+    counted = stored(present.groupBy(key, F.col(value).alias("value")).agg(F.count("*").alias("n")), "value-counts")
+    heavy = F.coalesce(F.col(key).isin(heavy_keys(counted, key, share)), F.lit(False))
+    light = counted.filter(~heavy).groupBy(key).agg(F.expr("percentile(value, 0.5, n)").alias("median"))
+    summed = running_sum(counted.filter(heavy), "n", [F.col("value")], [key], running_col="upto", total_col="total")
+    middle = summed.filter("upto >= (total + 1) div 2 and upto - n < total div 2 + 1")
+    return light.union(middle.groupBy(key).agg(((F.min("value") + F.max("value")) / 2).cast("double")))

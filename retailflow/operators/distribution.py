@@ -1,10 +1,14 @@
-"""How rows spread over partitions, and changing the spread."""
+"""How rows spread over partitions and files, and changing the spread."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .windows import running_sum
+
 
 def partition_profile(df: DataFrame) -> DataFrame:
     """Rows per partition of ``df`` (``partition``, ``rows``), one aggregate pass."""
@@ -19,3 +23,22 @@ def repartitioned(df: DataFrame, n: int, *keys: str) -> DataFrame:
 def coalesced(df: DataFrame, n: int) -> DataFrame:
     """At most ``n`` partitions by merging neighbours, without a shuffle."""
     return df.coalesce(n)
+
+
+def write_limited_files(df: DataFrame, path: str, group: str, order: Sequence[Column], most_rows: int) -> None:
+    """Write each group as the fewest files that hold at most ``most_rows`` rows.
+
+    Files lie in folders by group and file number.  Rows are numbered within
+    their group over many tasks, so a group may hold any share of them; the
+    number of tasks follows from the counts per group.
+    """
+    numbered = running_sum(df.withColumn("__one", F.lit(1)), "__one", order, [group], running_col="__place").drop("__one")
+    files = df.groupBy(group).count().agg(F.sum(F.ceil(F.col("count") / most_rows))).first()[0] or 1
+    placed = numbered.withColumn("file_no", F.floor((F.col("__place") - 1) / most_rows).cast("int")).drop("__place")
+    placed.repartition(int(files), group, "file_no").write.partitionBy(group, "file_no").parquet(path)
+
+
+def file_report(spark: SparkSession, path: str, *columns: Column) -> DataFrame:
+    """One row per file of a Parquet folder: its path, bytes, rows and further aggregates."""
+    rows = spark.read.parquet(path).select("*", "_metadata.file_path", "_metadata.file_size")
+    return rows.groupBy("file_path", "file_size").agg(F.count("*").alias("rows"), *columns)

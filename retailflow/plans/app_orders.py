@@ -7,12 +7,15 @@ they need before deduplicating, so the shuffle carries narrow rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import nested
-from ..session import configure
-from ..sources import tables
+from ..session import configure, stored
+from ..sources import files, tables
+from .order_tables import save_as_table
 
 # Batch flattening: one row per (delivery update, item) pair.
 BATCH_FLAT_FIELDS = [
@@ -101,3 +104,28 @@ def app_orders_flatten_batch(spark: SparkSession, base: str) -> DataFrame:
     configure(spark)
     table = save_as_table(spark, flatten_batch(app_orders(spark, base)), "app-orders-flat")
     return spark.table(table)
+
+
+class OrderIntake(NamedTuple):
+    """Names of the tables that hold loaded orders and unreadable lines, and how many lines went where."""
+
+    orders: str
+    quarantine: str
+    n_orders: int
+    n_unreadable: int
+
+
+def load_order_lines(spark: SparkSession, path: str) -> OrderIntake:
+    """Load files with one order document per line; lines that can't be read go to a quarantine table.
+
+    The files are parsed once.  A damaged line affects no other.
+    """
+    configure(spark)
+    lines = files.read_json_lines(spark, path, tables.schema_of("app_orders"), unreadable="unreadable_line")
+    damaged, counted = F.col("unreadable_line").isNotNull(), Observation("order lines")
+    parsed = stored(
+        lines.observe(counted, F.count_if(~damaged).alias("orders"), F.count_if(damaged).alias("unreadable")), "order-lines"
+    )
+    orders = save_as_table(spark, parsed.filter(~damaged).drop("unreadable_line"), "app-orders")
+    quarantine = save_as_table(spark, parsed.filter(damaged).select("unreadable_line"), "unreadable-orders")
+    return OrderIntake(orders, quarantine, counted.get["orders"], counted.get["unreadable"])

@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import configure, work_dir
+from ..operators.sampling import stratified_folds
+from ..session import configure, stored, work_dir
 from ..sources import tables
 
 FEATURES = ["avg_session_length", "time_on_app", "time_on_website", "length_of_membership"]
@@ -65,12 +66,43 @@ def spend_residuals(spark: SparkSession, base: str) -> DataFrame:
     return scored.select("shopper_id", "label", "prediction", (F.col("label") - F.col("prediction")).alias("residual"))
 
 
+def predicted_spend(model: LinearRegressionModel) -> Column:
+    """The model as an expression over the usage measures."""
+    terms = zip(model.coefficients.toArray().tolist(), FEATURES, strict=True)
+    return sum((F.lit(weight) * F.col(name) for weight, name in terms), F.lit(float(model.intercept)))
+
+
+def spend_model_validation(spark: SparkSession, base: str, folds: int = 5) -> DataFrame:
+    """How far predictions are off for shoppers whom the model has not seen.
+
+    Shoppers are split into folds that are alike in years of membership; each
+    fold is predicted by the model of the others, and for comparison by their
+    mean spend.
+    """
+    configure(spark)
+    shoppers = training_rows(spark, base).dropDuplicates(["shopper_id"])
+    shoppers = shoppers.withColumn("years", F.floor("length_of_membership"))
+    dealt = stored(stratified_folds(shoppers, "years", "shopper_id", folds), "folds")
+    predicted = mean = F.lit(None).cast("double")
+    for fold in range(1, folds + 1):
+        others = dealt.filter(F.col("fold") != fold)
+        average = others.agg(F.avg(LABEL)).first()[0]
+        if average is not None:
+            predicted = F.when(F.col("fold") == fold, predicted_spend(fit(assemble(others)))).otherwise(predicted)
+            mean = F.when(F.col("fold") == fold, average).otherwise(mean)
+
+    def rmse(guess: Column) -> Column:
+        return F.sqrt(F.avg((F.col(LABEL) - guess) ** 2))
+
+    return dealt.groupBy("fold").agg(
+        F.count("*").alias("shoppers"), rmse(predicted).alias("rmse"), rmse(mean).alias("baseline_rmse")
+    )
+
+
 def spend_gap_fill(spark: SparkSession, base: str) -> DataFrame:
     """Yearly spend of every shopper: as known, else predicted from complete app usage."""
-    model = fit(assemble(training_rows(spark, base)))
-    terms = zip(model.coefficients.toArray().tolist(), FEATURES, strict=True)
-    # A missing measure makes the sum null, which leaves the spend unknown.
-    predicted = sum((F.lit(weight) * F.col(name) for weight, name in terms), F.lit(float(model.intercept)))
+    # A missing measure makes the prediction null, which leaves the spend unknown.
+    predicted = predicted_spend(fit(assemble(training_rows(spark, base))))
     spend = F.coalesce(F.col(LABEL), predicted)
     source = F.when(F.col(LABEL).isNotNull(), "known").when(predicted.isNotNull(), "predicted").otherwise("unknown")
     shoppers = tables.read_table(spark, base, "shopper_profiles").dropDuplicates(["shopper_id"])

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # CSV options under which every value comes back as it was.  Every field is
 # quoted and quotes inside are doubled, so blanks, quotes, backslashes and line
@@ -42,8 +42,18 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """CSV with a header and inferred types: one extra pass over the data."""
-    return spark.read.options(**CSV_EXACT).option("inferSchema", "true").csv(path)
+    """CSV with a header and types found from the values.
+
+    A column keeps its found type only if that gives every value back as it was
+    written, so texts such as 007 or 12.50 stay texts.  Finding and checking the
+    types takes two passes over the data.
+    """
+    found = spark.read.options(**CSV_EXACT).option("inferSchema", "true").csv(path).schema
+    text = read_csv(spark, path, StructType([StructField(f.name, StringType()) for f in found]))
+    typed = [F.col(f"`{f.name}`").try_cast(f.dataType) for f in found]
+    exact = [F.every((t.cast("string") == F.col(f"`{f.name}`")) | F.col(f"`{f.name}`").isNull()) for t, f in zip(typed, found)]
+    same = text.agg(*[F.coalesce(e, F.lit(True)).alias(f"c{i}") for i, e in enumerate(exact)]).first()
+    return text.select(*[(t if ok else F.col(f"`{f.name}`")).alias(f.name) for t, ok, f in zip(typed, same, found)])
 
 
 def read_file_list(
@@ -62,11 +72,28 @@ def read_file_list(
     return df.withColumn(name_col, F.regexp_extract(F.col("_metadata.file_path"), pattern, 1))
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
+# JSON options under which times keep their microseconds.
+JSON_EXACT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def read_json_lines(spark: SparkSession, path: str, schema: StructType, unreadable: str | None = None) -> DataFrame:
+    """One row per line that holds a JSON document.
+
+    With a column name in ``unreadable``, a line that can't be read gives a row
+    with the line there and null elsewhere; otherwise such a line is an error.
+    """
+    reader = spark.read.options(**JSON_EXACT)
+    if unreadable is None:
+        return reader.schema(schema).option("mode", "FAILFAST").json(path)
+    rows = (
+        reader.schema(StructType([*schema.fields]).add(unreadable, "string"))
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", unreadable)
+        .json(path)
+    )
+    # Spark keeps what it read before the damage; half an order is worse than none.
+    readable = F.col(unreadable).isNull()
+    return rows.select(*[F.when(readable, F.col(f.name)).alias(f.name) for f in schema.fields], unreadable)
 
 
 def read_json_documents(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
