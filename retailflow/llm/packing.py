@@ -17,6 +17,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from itertools import batched
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,11 @@ from pyspark.sql import functions as F
 from retailflow.llm.rows import map_batches, map_rows
 from retailflow.session import stored
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 # After so many words a worker forgets those not seen since it had half as many.
-KNOWN_WORDS = 250_000
+KNOWN_WORDS = 350_000
 WORDS_PER_LINE = 2_000
 # Pieces packed together.  Each lot leaves about one sequence unfilled.
 LOT = 50_000
@@ -45,9 +49,13 @@ class Encoder:
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(definition)
+        # Lower-case words of letters A-Z need neither normalizing nor a search for word borders.
+        self.plain = Tokenizer.from_str(definition)
+        self.plain.normalizer = normalizers.Sequence([])
+        self.plain.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -77,19 +85,22 @@ class Encoder:
         if marked:
             self._learn({w[:-1] for w in marked} | {b".", b","})
             new -= marked
-        for line in batched((w for w in new if w.decode().isalpha()), WORDS_PER_LINE):
-            self._learn_line(line)
+        plain = {w for w in new if w.isalpha() and w.islower()}
+        for line in batched(plain, WORDS_PER_LINE):
+            self._learn_line(line, self.plain)
+        for line in batched((w for w in new - plain if w.decode().isalpha()), WORDS_PER_LINE):
+            self._learn_line(line, self.tokenizer)
         mixed = list(new.difference(self.recent))
         found = self.tokenizer.encode_batch_fast([w.decode() for w in mixed], add_special_tokens=False)
         self.recent.update((w, np.array(f.ids, "<u4").tobytes()) for w, f in zip(mixed, found, strict=True))
         self.recent.update((w, self.recent[w[:-1]] + self.recent[w[-1:]]) for w in marked)
 
-    def _learn_line(self, words: tuple[bytes, ...]) -> None:
+    def _learn_line(self, words: tuple[bytes, ...], tokenizer: Tokenizer) -> None:
         """Encode words of letters as one line, which is faster, and cut it at word ends.
 
         If some letter made a word of its own, the line is left for later.
         """
-        (found,) = self.tokenizer.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)
+        (found,) = tokenizer.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)
         ids = np.array(found.ids, "<u4")
         cuts = 4 * np.flatnonzero(self.ends_word[ids]) + 4
         if len(cuts) == len(words):
@@ -173,8 +184,9 @@ def token_pieces(
 def place_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     """Add sequence_id and offset to a stored table of pieces with a length.
 
-    Pieces are dealt by a hash of their own values, so a retried task gets the
-    same lot and gives the same places.
+    Pieces are dealt by a hash of their own values and sorted by them, so a
+    retried task gets the same lot and gives the same places, in whatever order
+    its rows arrive.
     """
     lots = -(-pieces.count() // LOT) or 1
     at = pieces.columns.index("length")
@@ -186,6 +198,7 @@ def place_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
         if not lot:
             return
         table = pa.Table.from_batches(lot)
+        table = table.sort_by([(name, "ascending") for name in table.column_names])
         place, offset = sum_of_squares(table.column(at).to_numpy(), capacity)
         place += TaskContext.get().partitionId() << 32
         yield from (
