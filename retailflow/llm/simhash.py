@@ -158,9 +158,11 @@ def keep_one_per_group(
     group = F.struct("component_id", F.when(F.col("component_id").isNull(), F.col("bits")).alias("bits"))
     row = F.struct(F.col("id").isNull().alias("last"), "id", "digest")
     counted = found.groupBy(group.alias("group"), row.alias("row")).count()
-    first = counted.groupBy("group").agg(F.min("row").alias("first"))
+    first = counted.groupBy("group").agg(F.min("row").alias("row")).select("row", F.lit(True).alias("first"))
     # What goes altogether, and what stays once though it is there several times.
-    judged = counted.join(first, "group").select("row.id", "row.digest", "count", (F.col("row") == F.col("first")).alias("stays"))
+    # Rows find out by their own values, not by their group, which may hold a third of them.
+    stays = F.coalesce("first", F.lit(False)).alias("stays")
+    judged = counted.join(first, "row", "left").select("row.id", "row.digest", "count", stays)
     marked = stored(judged.filter("not stays or count > 1"), "copies")
 
     def match(marks: DataFrame) -> Column:
