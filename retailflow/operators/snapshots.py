@@ -168,18 +168,17 @@ class ChangeTable(SnapshotTable):
         self.max_changes = max_changes
 
     def _base(self, last: int) -> int:
-        """The version that reads start from: the last rewritten one, or the first."""
+        """The version that reads up to ``last`` start from: the newest rewritten one by then, or the first."""
         if last < self.max_changes:
             return 0
-        return self.log().filter("operation = 'base'").agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
+        return self.log().filter(f"operation = 'base' and version <= {last}").agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of one version, the latest by default."""
         last = self.latest_version() if version is None else version
         if last is None:
             raise FileNotFoundError(f"table at {self.root} has no committed version")
-        first = self._base(last) if version is None else 0
-        parts = [self.version_path(v) for v in range(first, last + 1)]
+        parts = [self.version_path(v) for v in range(self._base(last), last + 1)]
         return self.settle(self.spark.read.option("basePath", self.root).parquet(*parts)).drop("version")
 
     def change(self, rows: DataFrame) -> None:

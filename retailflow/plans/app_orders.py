@@ -129,3 +129,23 @@ def load_order_lines(spark: SparkSession, path: str) -> OrderIntake:
     orders = save_as_table(spark, parsed.filter(~damaged).drop("unreadable_line"), "app-orders")
     quarantine = save_as_table(spark, parsed.filter(damaged).select("unreadable_line"), "unreadable-orders")
     return OrderIntake(orders, quarantine, counted.get["orders"], counted.get["unreadable"])
+
+
+def products_bought_together(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of products that share an order, and how much more often than by chance.
+
+    A pair is made within its order, where only few products meet; everything
+    after that are counts.
+    """
+    configure(spark)
+    names = F.array_sort(F.array_distinct(F.filter("items.product_name", lambda name: name.isNotNull())))
+    baskets = stored(app_orders_dedup(spark, base).select(names.alias("names")).filter("size(names) > 0"), "baskets")
+    single = baskets.select(F.explode("names").alias("product")).groupBy("product").agg(F.count("*").alias("orders"))
+    placed = baskets.select("names", F.posexplode("names").alias("at", "product_a"))
+    rest = F.slice("names", F.col("at") + 2, F.size("names"))
+    pairs = placed.select("product_a", F.explode(rest).alias("product_b")).groupBy("product_a", "product_b")
+    counted = pairs.agg(F.count("*").alias("orders"))
+    for side in ("a", "b"):
+        counted = counted.join(single.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
+    lift = F.col("orders") * F.lit(float(baskets.count())) / (F.col("orders_a") * F.col("orders_b"))
+    return counted.select("product_a", "product_b", "orders", "orders_a", "orders_b", lift.alias("lift"))

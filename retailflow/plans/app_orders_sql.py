@@ -40,3 +40,17 @@ SELECT order_id, order_timestamp, customer.customer_id AS customer_id, customer.
 FROM app_orders LEFT JOIN LATERAL (
   SELECT unnest(CASE WHEN len(items) > 0 THEN items ELSE [NULL] END) AS i) ON true
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH named AS (
+  SELECT DISTINCT order_id, item.product_name AS product
+  FROM (SELECT DISTINCT ON (order_id) order_id, items FROM app_orders), unnest(items) AS t(item)
+  WHERE item.product_name IS NOT NULL),
+single AS (SELECT product, count(*) AS orders FROM named GROUP BY product),
+pairs AS (
+  SELECT a.product AS product_a, b.product AS product_b, count(*) AS orders
+  FROM named a JOIN named b ON a.order_id = b.order_id AND a.product < b.product GROUP BY ALL)
+SELECT product_a, product_b, pairs.orders, a.orders AS orders_a, b.orders AS orders_b,
+       pairs.orders * (SELECT count(DISTINCT order_id) FROM named)::DOUBLE / (a.orders * b.orders) AS lift
+FROM pairs JOIN single a ON a.product = product_a JOIN single b ON b.product = product_b
+"""

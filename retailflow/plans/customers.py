@@ -13,6 +13,7 @@ from ..session import configure, stored, unique_name, work_dir
 from ..sources import catalog
 from . import sales, upkeep
 from .app_orders import app_orders_dedup
+from .revenue import REVENUE
 
 
 def purchases(spark: SparkSession, base: str) -> DataFrame:
@@ -108,3 +109,22 @@ def _one_apart(names: DataFrame) -> DataFrame:
     same_length = cut.withColumn("hub", F.min("node").over(Window.partitionBy("place", "left"))).select("hub", "node")
     longer = cut.join(names.select(F.col("node").alias("hub"), F.col("plain").alias("left")), "left").select("hub", "node")
     return same_length.union(longer).filter("hub <> node")
+
+
+def customer_retention_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    """How many customers buy again in later months, by the month of their first purchase.
+
+    Sales are summed per customer and month first, so even a wholesale account
+    is a handful of rows afterwards.
+    """
+    configure(spark)
+    month = F.trunc("created_at", "month").alias("month")
+    monthly = sales.current_facts(spark, base).filter("customer_id is not null").groupBy("customer_id", month)
+    monthly = monthly.agg(F.sum("total_amt").alias("revenue"))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    dated = monthly.withColumn("cohort_month", first)
+    later = F.months_between("month", "cohort_month").cast("int").alias("months_later")
+    report = dated.groupBy("cohort_month", later).agg(F.count("*").alias("customers"), F.sum("revenue").cast(REVENUE).alias("revenue"))
+    # All customers of a cohort bought in its own month.
+    size = F.max("customers").over(Window.partitionBy("cohort_month"))
+    return report.select("cohort_month", "months_later", "customers", (F.col("customers") / size).alias("retention"), "revenue")

@@ -31,3 +31,13 @@ FROM ({FACT_SALES_SQL}) f
 LEFT JOIN ({SILVER_CUSTOMERS_SQL}) c ON f.customer_id = c.customer_id
 LEFT JOIN ({SILVER_PRODUCTS_SQL}) p ON f.product_id = p.product_id
 """
+
+CUSTOMER_RETENTION_COHORTS_SQL = f"""
+WITH bought AS (
+  SELECT customer_id, date_trunc('month', created_at)::DATE AS month, total_amt FROM ({FACT_SALES_SQL}) WHERE customer_id IS NOT NULL),
+cohorts AS (SELECT customer_id, min(month) AS cohort_month FROM bought GROUP BY customer_id)
+SELECT cohort_month, date_diff('month', cohort_month, month)::INT AS months_later, count(DISTINCT customer_id) AS customers,
+       count(DISTINCT customer_id) / (SELECT count(*) FROM cohorts c WHERE c.cohort_month = cohorts.cohort_month) AS retention,
+       sum(total_amt)::DECIMAL(31,2) AS revenue
+FROM bought JOIN cohorts USING (customer_id) GROUP BY cohort_month, month
+"""

@@ -28,6 +28,7 @@ the target never holds a batch twice.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -65,7 +66,8 @@ def file_fields(files: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for path in batch.column(0).to_pylist():
-                system, name = fs.FileSystem.from_uri(path)
+                # Spark's names for S3 are other ones than Arrow's.
+                system, name = fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", path))
                 for field in from_arrow_schema(pq.read_schema(name, filesystem=system)).fields:
                     rows.append((path, field.name, field.json()))
             if rows:

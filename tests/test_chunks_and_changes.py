@@ -115,3 +115,14 @@ def test_file_counts_follow_the_size(spark, base):
     small = tables.read_table(spark, base, "east_sales")
     assert layout.files_for(small) == 1
     assert layout.files_for(small.crossJoin(small)) > 1
+
+
+def test_old_versions_keep_rows_without_a_key_once(spark, tmp_path):
+    from retailflow.operators.merge import settle_upserts
+
+    table = ChangeTable(spark, f"{tmp_path}/t", lambda rows: settle_upserts(rows, ["id"]), max_changes=3)
+    for load in range(8):
+        table.change(spark.createDataFrame([(None, load), (1, load)], "id int, n int"))
+        loads = range(load + 1)
+        last = table.latest_version()
+        assert sorted(map(tuple, table.read(last).collect()), key=str) == sorted([(1, load), *[(None, n) for n in loads]], key=str)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from retailflow.functions.udfs import plain_name_udf
 from retailflow.operators import aggregates, distribution, joins, sampling
-from retailflow.plans import app_orders, customers, revenue, revenue_sql, sales_history, spend_model
+from retailflow.plans import app_orders, app_orders_sql, customers, revenue, revenue_sql, sales_history, spend_model
 from retailflow.plans import customers_sql as cq
 from retailflow.plans import sales_history_sql as hq
 from retailflow.sources import catalog, files, tables
@@ -23,6 +23,8 @@ from conftest import assert_matches_sql, data_dir, duck_rows, norm
 CASES = [
     (customers.customer_360, cq.CUSTOMER_360_SQL),
     (customers.sales_with_names, cq.SALES_WITH_NAMES_SQL),
+    (customers.customer_retention_cohorts, cq.CUSTOMER_RETENTION_COHORTS_SQL),
+    (app_orders.products_bought_together, app_orders_sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (sales_history.daily_revenue_restatements, hq.DAILY_REVENUE_RESTATEMENTS_SQL),
     (sales_history.sales_archive_manifest, hq.SALES_ARCHIVE_MANIFEST_SQL),
 ]
