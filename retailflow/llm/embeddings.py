@@ -26,8 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.llm.components import connected_components
 from retailflow.llm.rows import field, map_batches, map_rows
+from retailflow.operators.components import connected_components
 from retailflow.session import stored
 
 # Rows compared by one task, and vectors of one table entry compared together.

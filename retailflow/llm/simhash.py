@@ -25,8 +25,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.llm.components import connected_components
 from retailflow.llm.rows import field, map_rows
+from retailflow.operators.components import connected_components
 from retailflow.session import stored
 
 SEED = 42

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from retailflow.llm import pii, quality, simhash, suffixes
-from retailflow.llm.components import connected_components
+from retailflow.operators.components import connected_components
 
 # Column names that the operators also use for results of their own.
 SCHEMA = "doc_id long, text string, source string, n_words long, component_id string, kept boolean, id string, spans int"
