@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 Rules = Mapping[str, str]
 
-# The sales feed rules; the third rule's name is spelled as the pipeline
-# has always reported it, so dashboards keyed on it keep working.
+# The sales feed rules.  Names are part of the output: quarantined rows and
+# reports carry them exactly as spelled here.
 SALES_RULES: dict[str, str] = {
     "valid_id": "sales_id IS NOT NULL",
     "valid_price": "price_per_unit > 0",

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
+from pyarrow import fs
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,15 @@ CSV_EXACT = {
 }
 
 
+def open_path(path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a path that Spark names, and the path within it.
+
+    For tasks that read parts of files on their own.  Spark writes local paths
+    with one slash and calls S3 s3a or s3n.
+    """
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", re.sub("^file:/+", "file:///", path)))
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).options(**CSV_EXACT).csv(path)
 

@@ -28,18 +28,17 @@ the target never holds a batch twice.
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow import fs
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from ..sources.files import open_path
 from . import runner
 
 RESCUED = "_rescued_data"
@@ -66,8 +65,7 @@ def file_fields(files: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for path in batch.column(0).to_pylist():
-                # Spark's names for S3 are other ones than Arrow's.
-                system, name = fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", path))
+                system, name = open_path(path)
                 for field in from_arrow_schema(pq.read_schema(name, filesystem=system)).fields:
                     rows.append((path, field.name, field.json()))
             if rows:
