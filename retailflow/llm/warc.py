@@ -8,7 +8,8 @@ The index lists captures by host in reversed order, then path, so that pages
 of one site lie together.  Sorted ranges of it are shards, each a file of
 compressed blocks and a sparse directory with the first key of every block.
 A lookup searches the shards' first keys, then the directory, reads one block
-and in it finds the place of the record, which is read on its own.
+and in it finds the place of the record.  Places are then read in the order in
+which they lie in the archives.
 
 Files go to the shared folder under names that no other attempt uses; only
 those that a finished task reports are ever read.
@@ -18,14 +19,13 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import re
 import uuid
 import zlib
-from bisect import bisect_right
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from functools import cached_property
-from itertools import batched
-from urllib.parse import quote, urlsplit
+from itertools import batched, groupby
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -34,22 +34,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from retailflow.llm.rows import field, map_batches
+from retailflow.llm.rows import ROWS_PER_BATCH, field, map_batches
 from retailflow.session import stored
+from retailflow.sources.files import open_path
 
 # Payloads under this size are always stored: a revisit record would save nothing.
 LEAST_SHARED = 1000
 LINES_PER_BLOCK = 3000
+# A task reads about this much of an archive back.
+BYTES_PER_TASK = 32 << 20
 CRLF = b"\r\n"
 
 
 def open_folder(folder: str) -> fs.SubTreeFileSystem:
     """The file system under a folder that Spark names, such as file:/x or hdfs://y/x."""
-    system, path = fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", folder))
+    system, path = open_path(folder)
     system.create_dir(path, recursive=True)
     return fs.SubTreeFileSystem(path, system)
 
 
+def page_mark(page: object) -> str:
+    """A page's id within keys and record ids, without blanks; empty if it has none."""
+    return "" if page is None else f":{quote(str(page), safe='')}"
+
+
+def marked_page(mark: str) -> str | None:
+    return unquote(mark[1:]) if mark else None
+
+
 def capture_key(url: str | None, page: object) -> str:
     """Sort key of a capture: reversed host, then path and query, then page."""
     try:
@@ -58,7 +70,7 @@ def capture_key(url: str | None, page: object) -> str:
         rest = f"{f':{parts.port}' if parts.port else ''}){parts.path or '/'}{f'?{parts.query}' if parts.query else ''}"
     except ValueError:  # not a web address
         host, rest = "", f"){url}"
-    return f"{quote(host + rest, safe='/:?&=,)%+~;@!$*()')} {page}"
+    return f"{quote(host + rest, safe='/:?&=,)%+~;@!$*()')} {page_mark(page)}"
 
 
 def _block(headers: dict[str, object], first: str) -> bytes:
@@ -72,12 +84,12 @@ def write_record(page: object, url: str | None, payload: bytes, digest: str, ori
     body = http if original is not None else http + payload
     headers = {
         "WARC-Type": "response" if original is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{page}>",
+        "WARC-Record-ID": f"<urn:page{page_mark(page)}>",
         "WARC-Target-URI": quote(url or "", safe="/:?&=,%+~;@!$*()#[]'"),
         "WARC-Date": captured,
         "WARC-Payload-Digest": "sha1:" + base64.b32encode(bytes.fromhex(digest)).decode(),
         "WARC-Profile": None if original is None else "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
-        "WARC-Refers-To": None if original is None else f"<urn:page:{original}>",
+        "WARC-Refers-To": None if original is None else f"<urn:page{page_mark(original)}>",
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(body),
     }
@@ -97,11 +109,11 @@ def read_record(member: bytes) -> dict:
     response = headers["WARC-Type"] == "response"
     said = base64.b32decode(headers["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
     return {
-        "page": headers["WARC-Record-ID"][10:-1],
+        "page": marked_page(headers["WARC-Record-ID"][9:-1]),
         "payload_bytes": len(payload) if response else int(_headers(http)["Content-Length"]),
         "payload_digest": hashlib.sha1(payload).hexdigest() if response else said,
         "record_type": headers["WARC-Type"],
-        "refers_to": headers.get("WARC-Refers-To", "")[10:-1] or None,
+        "refers_to": marked_page(headers.get("WARC-Refers-To", "")[9:-1]),
     }
 
 
@@ -111,7 +123,8 @@ def write_archives(
     """Write all pages below ``folder``; returns ``(key, archive, start, size)`` per record.
 
     Of equal payloads the page with the largest id stores it.  A null body is
-    an empty payload, a null address an empty one; every row gives a record.
+    an empty payload, a null address an empty one; every row gives a record,
+    repeated rows too.  A page without an id always stores its own payload.
     """
     rows = pages.select(
         field(pages, id_column).cast("string").alias("page"),
@@ -176,7 +189,7 @@ def _key(line: str) -> str:
 
 
 class CaptureIndex:
-    """Finds records by key; keeps the shard, block and archive it used last."""
+    """Finds records by key; keeps the directory, block and file it used last."""
 
     def __init__(self, folder: str):
         self.system = open_folder(folder)
@@ -184,72 +197,89 @@ class CaptureIndex:
 
     @cached_property
     def shards(self) -> list[tuple[str, str]]:
-        lines = self._read("shards").splitlines()
+        lines = self._text("shards").splitlines()
         return [(_key(line), line.rsplit(" ", 1)[1]) for line in lines]
 
-    def _read(self, name: str) -> str:
+    def _text(self, name: str) -> str:
         with self.system.open_input_file(name) as f:
             return f.read().decode()
 
     def _directory(self, shard: str) -> list[tuple[str, int, int]]:
         """First key, start and size of every block of a shard."""
-        return [(_key(x), *map(int, x.split(" ")[2:])) for x in self._read(f"{shard}.directory").splitlines()]
+        return [(_key(x), *map(int, x.split(" ")[2:])) for x in self._text(f"{shard}.directory").splitlines()]
 
-    def _last(self, level: str, name: object, load) -> object:
+    def _last(self, level: str, name: object, load: Callable[[], object]) -> object:
         if self.kept.get(level, (None,))[0] != name:
             self.kept[level] = name, load()
         return self.kept[level][1]
 
-    def find(self, key: str) -> tuple[str, int, int] | None:
-        """Archive, start and size of a record."""
-        at = bisect_right(self.shards, key, key=lambda s: s[0]) - 1
+    def _block(self, shard: str, start: int, size: int) -> list[str]:
+        return zlib.decompress(self.read(f"{shard}.blocks", start, size)).decode().split("\n")
+
+    def find(self, key: str) -> Iterator[tuple[str, int, int]]:
+        """Archive, start and size of every record under a key; all of them lie in one shard."""
+        # A shard that begins with the key holds it; otherwise the one before does.
+        at = bisect_left(self.shards, key, key=lambda s: s[0])
+        if at == len(self.shards) or self.shards[at][0] != key:
+            at -= 1
         if at < 0:
-            return None
+            return
         shard = self.shards[at][1]
         directory = self._last("directory", shard, lambda: self._directory(shard))
-        _, start, size = directory[max(0, bisect_right(directory, key, key=lambda d: d[0]) - 1)]
-        block = self._last(
-            "block", (shard, start), lambda: zlib.decompress(self.read(f"{shard}.blocks", start, size)).decode().split("\n")
-        )
-        line = block[bisect_right(block, key, key=_key) - 1]
-        if _key(line) != key:
-            return None
-        archive, start, size = line.split(" ")[2:]
-        return archive, int(start), int(size)
+        # The first records of a key can end the block before one that begins with it.
+        for first, start, size in directory[max(0, bisect_left(directory, key, key=lambda d: d[0]) - 1) :]:
+            if first > key:
+                return
+            block = self._last("block", (shard, start), lambda: self._block(shard, start, size))
+            for line in block[bisect_left(block, key, key=_key) :]:
+                if _key(line) != key:
+                    return
+                archive, place, length = line.split(" ")[2:]
+                yield archive, int(place), int(length)
 
     def read(self, name: str, start: int, size: int) -> bytes:
-        """A range of a file."""
-        with self.system.open_input_file(name) as f:
-            return f.read_at(size, start)
+        """A range of a file, which stays open until another one is read."""
+        return self._last("file", name, lambda: self.system.open_input_file(name)).read_at(size, start)
 
 
 def read_pages(pages: DataFrame, folder: str, id_column: str = "page_id", url_column: str = "url") -> DataFrame:
-    """Look up every page in the index and read its record from the archives.
+    """Look up every page in the index and read its records from the archives.
 
     Keys are dealt in the order of the index, so a task reads few blocks, each
-    once.  Pages that were never written give no row.
+    once.  The places found are dealt anew by stretches of the archives, so
+    tasks read like amounts, each from one end to the other.  Pages that were
+    never written give no row, and a page named twice is read once.
     """
     kind = dict(pages.dtypes)[id_column]
     columns = "page string, payload_bytes long, payload_digest string, record_type string, refers_to string"
     schema = to_arrow_schema(StructType.fromDDL(columns))
+    places = to_arrow_schema(StructType.fromDDL("archive string, start long, size long"))
 
     def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = map(capture_key, *[c.to_pylist() for c in batch.columns])
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string())], ["key"])
 
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = CaptureIndex(folder)
+        keys = (k for batch in batches for k in batch.column(0).to_pylist())
+        found = (place for k, _ in groupby(keys) for place in index.find(k))
+        for part in batched(found, ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*part, strict=True)], schema=places)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = CaptureIndex(folder)
         for batch in batches:
-            places = filter(None, map(index.find, batch.column(0).to_pylist()))
-            yield pa.RecordBatch.from_pylist([read_record(index.read(*place)) for place in places], schema=schema)
+            records = [read_record(index.read(*place.values())) for place in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(records, schema=schema)
 
+    archives = open_folder(folder).get_file_info(fs.FileSelector(""))
+    written = sum(f.size for f in archives if f.base_name.endswith(".warc.gz"))
+    tasks = max(pages.sparkSession.sparkContext.defaultParallelism, 2 * written // BYTES_PER_TASK)
     keys = map_batches(pages.select(field(pages, url_column), field(pages, id_column).cast("string")), key, "key string")
-    found = map_batches(
-        keys.repartitionByRange("key").sortWithinPartitions("key"),
-        read,
-        columns,
-    )
-    return found.select(
+    found = map_batches(keys.repartitionByRange("key").sortWithinPartitions("key"), find, "archive string, start long, size long")
+    stretch = F.floor(F.col("start") / BYTES_PER_TASK)
+    dealt = found.repartition(tasks, "archive", stretch).sortWithinPartitions("archive", "start")
+    return map_batches(dealt, read, columns).select(
         F.col("page").cast(kind).alias(id_column), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind)
     )

@@ -7,6 +7,7 @@ import os
 import random
 import tempfile
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -220,8 +221,31 @@ def test_lookup_over_many_blocks(spark, monkeypatch):
     index = warc.CaptureIndex(folder)
     keys = captures.collect()
     random.Random(1).shuffle(keys)
-    assert all(index.find(r.key) == ("a", r.start, 5) for r in keys)
-    assert index.find("com,example,h1)/ 9999") is None and index.find("a") is None and index.find("z") is None
+    assert all([*index.find(r.key)] == [("a", r.start, 5)] for r in keys)
+    assert not any([*index.find(key)] for key in ("com,example,h1)/ 9999", "a", "z"))
+
+
+def test_pages_without_ids_and_repeated_pages(spark, monkeypatch):
+    monkeypatch.setattr(warc, "LINES_PER_BLOCK", 2)
+    long = "c" * 1200
+    rows = [(None, "u", "one"), (None, "u", "two"), (None, "u", long), (None, None, None), (5, "u", long), (5, "u", long), (6, "u", long)]
+    rows += [(7, "v", "three")] * 5
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    folder = tempfile.mkdtemp(prefix="warc-")
+    warc.write_index(warc.write_archives(pages, folder, captured="2025-01-01T00:00:00Z"), folder)
+    expected = Counter()
+    for page, _, html in rows:
+        payload = (html or "").encode()
+        copy = page == 5
+        expected[page, len(payload), hashlib.sha1(payload).hexdigest(), "revisit" if copy else "response", 6 if copy else None] += 1
+    assert Counter(map(tuple, warc.read_pages(pages, folder).collect())) == expected
+
+
+def test_no_pages(spark):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    folder = tempfile.mkdtemp(prefix="warc-")
+    warc.write_index(warc.write_archives(pages, folder, captured="2025-01-01T00:00:00Z"), folder)
+    assert warc.read_pages(pages, folder).count() == 0
 
 
 # ----------------------------------------------------------------- embeddings --
