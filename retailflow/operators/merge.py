@@ -10,12 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from . import cdc
 
+# The end date of rows that are still in force.
+OPEN_END = date(9999, 1, 1)
+
 
 def update_where(df: DataFrame, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:
     """``UPDATE t SET c = v WHERE p`` as one projection: rows where ``p`` is not true keep their values."""
@@ -91,57 +95,42 @@ def settle_upserts(rows: DataFrame, keys: Sequence[str], sequence_by: str | None
     return newest.unionByName(rows.filter(~keyed))
 
 
-def scd2_dated_merge(
-    history: DataFrame | None,
+def dated_additions(
+    current: DataFrame | None,
     source: DataFrame,
     keys: Sequence[str],
     sequence_by: str,
     as_of: date,
     compare: Sequence[str] | None = None,
     tie_break: Sequence[str] | None = None,
-    start_col: str = "start_date",
-    end_col: str = "end_date",
-    current_col: str = "is_current",
-    open_end: date = date(9999, 1, 1),
 ) -> DataFrame:
-    """Date-stamped type 2 merge of one load into a history table.
-
-    The load is first reduced to its latest row per key.  For a load row
-    whose key has a current row with a smaller sequence and differing values
-    (null-safe, over ``compare``, default every non-key column), the current
-    row is closed (``end_date = as_of``, ``is_current = false``) and the load
-    row is added as current from ``as_of``.  A load row with no current row
-    for its key is added the same way; older or equal rows change nothing.
-    Null keys never match.
+    """The rows that one load adds to a date-stamped type 2 history, open from ``as_of``.
+
+    ``current`` holds the open rows of the history so far.  The load is first
+    reduced to its latest row per key.  A row is added if its key has no open
+    row, or one with a smaller sequence and differing values (null-safe, over
+    ``compare``, default every non-key column).  Null keys never match.  Rows
+    are only ever added: :func:`settle_dated` closes those that have a successor.
     """
     latest = cdc.latest_per_key(source, keys, sequence_by, tie_break)
-    cols = latest.columns
-
-    def stamp(rows: DataFrame) -> DataFrame:
-        return rows.select(
-            *cols, F.lit(as_of).alias(start_col), F.lit(open_end).alias(end_col), F.lit(True).alias(current_col)
-        )
-
-    if history is None:
-        return stamp(latest)
-    compare = list(compare) if compare is not None else [c for c in cols if c not in keys]
-    current = history.filter(F.col(current_col)).select(
-        *[F.col(c).alias(f"__c_{c}") for c in cols], F.lit(True).alias("__has")
-    )
-    j = latest.join(current, _key_match(keys, [f"__c_{k}" for k in keys]), "left")
-    differs = F.lit(False)
-    for c in compare:
-        differs = differs | ~F.col(c).eqNullSafe(F.col(f"__c_{c}"))
-    newer = F.coalesce(F.col(f"__c_{sequence_by}") < F.col(sequence_by), F.lit(False))
-    replace = F.col("__has").isNotNull() & newer & differs
-    decided = j.select(*cols, F.col("__has").isNull().alias("__new"), replace.alias("__replace"))
-    added = stamp(decided.filter(F.col("__new") | F.col("__replace")))
-    closing = decided.filter("__replace").select(*[F.col(k).alias(f"__k_{k}") for k in keys], F.lit(True).alias("__close"))
-    marked = history.join(closing, _key_match(keys, [f"__k_{k}" for k in keys]), "left")
-    close = F.coalesce(F.col("__close"), F.lit(False)) & F.col(current_col)
-    closed = marked.select(
-        *[F.col(c) for c in history.columns if c not in (end_col, current_col)],
-        F.when(close, F.lit(as_of)).otherwise(F.col(end_col)).alias(end_col),
-        F.when(close, F.lit(False)).otherwise(F.col(current_col)).alias(current_col),
-    ).select(*history.columns)
-    return closed.unionByName(added)
+    added = latest
+    if current is not None:
+        compare = compare or [c for c in latest.columns if c not in keys]
+        old = current.select(*[F.col(c).alias(f"__c_{c}") for c in {*keys, sequence_by, *compare}])
+        same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"__c_{c}")) for c in compare])
+        newer = F.coalesce(F.col(f"__c_{sequence_by}") < F.col(sequence_by), F.lit(False))
+        # An open row that the load row does not replace keeps it out.
+        added = latest.join(old, _key_match(keys, [f"__c_{k}" for k in keys]) & (same | ~newer), "left_anti")
+    return added.withColumns({"start_date": F.lit(as_of), "end_date": F.lit(OPEN_END), "is_current": F.lit(True)})
+
+
+def settle_dated(rows: DataFrame, keys: Sequence[str], sequence_by: str) -> DataFrame:
+    """A date-stamped history from the rows that its loads added.
+
+    A row ends on the day on which the next one of its key starts.  Sequences
+    grow from row to row of a key, since only newer rows are added.
+    """
+    keyed = _all_not_null(keys)
+    following = F.lead("start_date").over(Window.partitionBy(*keys).orderBy(sequence_by))
+    closed = rows.filter(keyed).withColumn("end_date", F.coalesce(following, F.lit(OPEN_END)))
+    return closed.withColumn("is_current", F.col("end_date") == OPEN_END).unionByName(rows.filter(~keyed))

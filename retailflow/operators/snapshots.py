@@ -21,15 +21,25 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import path_exists
 
-LOG_SCHEMA = "version int, operation string, committed_at timestamp, location string"
+COUNTS = ("num_rows", "rows_added", "rows_removed", "rows_changed")
+LOG_SCHEMA = ", ".join(
+    ["version int, operation string, committed_at timestamp, location string", *[f"{name} bigint" for name in COUNTS]]
+)
 
 
 class SnapshotTable:
-    """A table stored as numbered Parquet snapshots under ``root``."""
+    """A table stored as numbered Parquet snapshots under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With an ``audit_key`` every commit counts its rows and compares them with
+    the version before, see :func:`diff_counts`, and stores the numbers in the
+    log.  So each pair of versions is compared once, however often the history
+    is read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, audit_key: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.audit_key = audit_key
         self._latest: int | None = None
         self._shared: dict[int, str] = {}
 
@@ -98,18 +108,25 @@ class SnapshotTable:
         return self._record(version, operation, other.location())
 
     def _record(self, version: int, operation: str, location: str | None) -> int:
+        counts = self._counts(version, location) if self.audit_key else {}
         # Built from literals on the JVM side: no Python-to-JVM data transfer.
         entry = self.spark.range(1).select(
             F.lit(version).cast("int").alias("version"),
             F.lit(operation).alias("operation"),
             F.current_timestamp().alias("committed_at"),
             F.lit(location).cast("string").alias("location"),
+            *[F.lit(counts.get(name)).cast("bigint").alias(name) for name in COUNTS],
         )
         entry.write.mode("append").parquet(self.log_path)
         self._latest = version
         self._shared[version] = location or self.version_path(version)
         return version
 
+    def _counts(self, version: int, location: str | None) -> dict[str, int]:
+        rows = self.spark.read.parquet(location or self.version_path(version))
+        change = diff_counts(rows, self.read(version - 1), self.audit_key) if version else dict.fromkeys(COUNTS, 0)
+        return change | {"num_rows": rows.count()}
+
     def restore(self, version: int) -> int:
         """Make ``version`` current again by committing its rows as a new version."""
         return self.commit(self.read(version), f"restore {version}")
@@ -125,30 +142,13 @@ class SnapshotTable:
         self.spark.sql(f"CREATE OR REPLACE VIEW {view_name} AS SELECT * FROM parquet.`{path}`")
         return view_name
 
-    def history(self, key: str | None = None) -> DataFrame:
-        """One row per version with row counts and the change from the previous one.
+    def history(self) -> DataFrame:
+        """One row per version: its operation, its rows and how they differ from the version before.
 
-        ``rows_added`` / ``rows_removed`` count distinct rows that appear only
-        in the newer / older version; when ``key`` is given, a key present on
-        both sides with differing rows counts once in ``rows_changed`` and its
-        rows are not counted as added or removed.
+        The numbers are those that :meth:`commit` stored; they are null in a
+        table without an ``audit_key``.
         """
-        log_rows = self.log().orderBy("version").collect()
-        out = []
-        previous = None
-        for entry in log_rows:
-            cur = self.read(entry["version"])
-            stats = {"num_rows": cur.count(), "rows_added": 0, "rows_removed": 0, "rows_changed": 0}
-            if previous is not None:
-                stats.update(diff_counts(cur, previous, key))
-            out.append((entry["version"], entry["operation"], *[stats[k] for k in
-                        ("num_rows", "rows_added", "rows_removed", "rows_changed")]))
-            previous = cur
-        return self.spark.createDataFrame(
-            out,
-            "version int, operation string, num_rows bigint, rows_added bigint, "
-            "rows_removed bigint, rows_changed bigint",
-        )
+        return self.log().select("version", "operation", *COUNTS)
 
 
 class ChangeTable(SnapshotTable):

@@ -47,12 +47,12 @@ def catalog_scd2_dated(
 ) -> DataFrame:
     """Product history with start date, end date and a current flag, in two dated loads."""
     configure(spark)
-    table = SnapshotTable(spark, work_dir(spark, "catalog-scd2"))
-    first, second = loads(spark, base, cutoff)
-    for load, run_date in zip((first, second), run_dates):
+    root = work_dir(spark, "catalog-scd2")
+    table = ChangeTable(spark, root, lambda rows: merge.settle_dated(rows, PRODUCT_KEY, "updated_at"))
+    for load, run_date in zip(loads(spark, base, cutoff), run_dates):
         latest = cdc.latest_per_key(load, PRODUCT_KEY, "updated_at").drop("ingested_at")
-        current = table.read() if table.exists() else None
-        table.commit(merge.scd2_dated_merge(current, latest, PRODUCT_KEY, "updated_at", run_date), "merge")
+        current = table.read().filter("is_current") if table.exists() else None
+        table.change(merge.dated_additions(current, latest, PRODUCT_KEY, "updated_at", run_date))
     return table.read()
 
 

@@ -108,9 +108,9 @@ def orders_upsert_drops(spark: SparkSession, base: str, root: str | None = None)
     return table.read()
 
 
-def _versioned_orders(spark: SparkSession, base: str, root: str) -> SnapshotTable:
+def _versioned_orders(spark: SparkSession, base: str, root: str, audit_key: str | None = None) -> SnapshotTable:
     """Version 0: drop 1 loaded; version 1: category Fashion renamed."""
-    table = SnapshotTable(spark, root)
+    table = SnapshotTable(spark, root, audit_key)
     o = web_orders(spark, base)
     table.commit(o.filter(F.col("batch_no") == 1), "load")
     renamed = merge.update_where(table.read(0), F.col("product_category") == "Fashion",
@@ -122,12 +122,11 @@ def _versioned_orders(spark: SparkSession, base: str, root: str) -> SnapshotTabl
 def orders_version_history(spark: SparkSession, base: str) -> DataFrame:
     """Versions after a load, an update and an upsert, with row-change counts."""
     configure(spark)
-    table = _versioned_orders(spark, base, work_dir(spark, "orders-history"))
+    table = _versioned_orders(spark, base, work_dir(spark, "orders-history"), "order_id")
     o = web_orders(spark, base)
     drop = cdc.latest_per_key(o.filter(F.col("batch_no") == 2), ["order_id"], None, DROP_TIE_BREAK)
     table.commit(merge.upsert(table.read(), drop.select(*ORDER_COLUMNS), ["order_id"]), "upsert")
-    hist = table.history(key="order_id")
-    return hist.withColumn("operation", F.regexp_extract("operation", r"^(\w+)", 1))
+    return table.history().withColumn("operation", F.regexp_extract("operation", r"^(\w+)", 1))
 
 
 def orders_version_restore(spark: SparkSession, base: str) -> DataFrame:

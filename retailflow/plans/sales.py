@@ -216,16 +216,21 @@ class SalesPipeline:
         "bronze_products": quality.PRODUCT_RULES,
     }
 
+    # The dimension logs lie in a further level of folders, by a hash of their
+    # key, so that a load reads the log of the keys it touches and little else.
+    LOG_KEYS = {"bronze_customers": "customer_id", "bronze_products": "product_id"}
+    LOG_PARTS = 64
+
     def _stored(self, table: str, columns: str) -> DataFrame:
-        """A bronze table or quarantine with the flow and batch of each row; empty before its first row."""
-        schema = f"{columns}, flow string, batch int"
+        """A bronze table or quarantine with the folders of each row; empty before its first row."""
+        schema = f"{columns}, flow string, batch int" + (", part int" if table in self.LOG_KEYS else "")
         if not tables.path_exists(self.spark, self.path(table)):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(table))
 
     def bronze(self, name: str) -> DataFrame:
         """All rule-passing rows appended so far to ``bronze_sales|customers|products``."""
-        return self._stored(name, self.DATASET_SCHEMAS[name]).drop("flow", "batch")
+        return self._stored(name, self.DATASET_SCHEMAS[name]).drop("flow", "batch", "part")
 
     def quarantine(self, name: str = "bronze_sales") -> DataFrame:
         """Rows that failed a rule, with the names of every rule they failed."""
@@ -265,7 +270,12 @@ class SalesPipeline:
     def _write_bronze(self, batch: DataFrame, batch_id: int, flow: str, dataset: str, rules: dict) -> None:
         """Passing rows go to the bronze table, the others with their failed rules to its quarantine."""
         kept, failing = quality.quarantine(batch, rules)
-        kept.write.mode("overwrite").parquet(f"{self.path(dataset)}/flow={flow}/batch={batch_id}")
+        folders = []
+        if dataset in self.LOG_KEYS:
+            # Rebalancing gives each folder few files and splits those of heavy keys.
+            part = F.pmod(F.xxhash64(self.LOG_KEYS[dataset]), F.lit(self.LOG_PARTS)).cast("int")
+            kept, folders = kept.withColumn("part", part).hint("rebalance", "part"), ["part"]
+        kept.write.mode("overwrite").partitionBy(*folders).parquet(f"{self.path(dataset)}/flow={flow}/batch={batch_id}")
         failing.write.mode("overwrite").parquet(f"{self.path(dataset)}_quarantine/flow={flow}/batch={batch_id}")
 
     # bookkeeping: the last bronze batch of each flow already merged
@@ -309,6 +319,8 @@ class SalesPipeline:
         if dim.exists():
             # A late change can split any interval of its key, so the history of
             # the keys changed now is derived anew from the log; others stay.
+            parts = [r["part"] for r in kept.select("part").distinct().collect()]
+            log = to_changes(self._stored(dataset, self.DATASET_SCHEMAS[dataset]).filter(F.col("part").isin(parts)))
             log = log.join(changes.select(key).distinct(), key, "left_semi")
         dim.change(to_scd2(log))
 

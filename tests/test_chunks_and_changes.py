@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import random
 import tempfile
+from datetime import date
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from retailflow.functions import text
-from retailflow.operators import cdc, layout, windows
-from retailflow.operators.snapshots import ChangeTable
+from retailflow.operators import cdc, layout, merge, windows
+from retailflow.operators.snapshots import ChangeTable, SnapshotTable
 from retailflow.sources import files, tables
 
 
@@ -70,6 +72,38 @@ def test_change_table_equals_one_reduction(spark):
     assert spark.read.parquet(table.version_path(1)).count() == 150
 
 
+def test_dated_history_equals_merging_row_by_row(spark):
+    rng = random.Random(3)
+    loads = [
+        [(rng.choice([None, *range(12)]), rng.choice([None, *range(9)]), rng.choice(["a", "b", None])) for _ in range(15)]
+        for _ in range(6)
+    ]
+    table = ChangeTable(spark, tempfile.mkdtemp(prefix="dated-") + "/t", lambda rows: merge.settle_dated(rows, ["k"], "seq"), max_changes=3)
+    expected = []
+    for day, rows in enumerate(loads, 1):
+        latest = cdc.latest_per_key(spark.createDataFrame(rows, "k int, seq int, v string"), ["k"], "seq")
+        current = table.read().filter("is_current") if table.exists() else None
+        table.change(merge.dated_additions(current, latest, ["k"], "seq", date(2025, 1, day), compare=["v"]))
+        for k, seq, v in map(tuple, latest.collect()):
+            old = next((r for r in expected if r["k"] == k is not None and r["end"] == merge.OPEN_END), None)
+            if old and not (None not in (old["seq"], seq) and old["seq"] < seq and old["v"] != v):
+                continue
+            if old:
+                old["end"] = date(2025, 1, day)
+            expected.append({"k": k, "seq": seq, "v": v, "start": date(2025, 1, day), "end": merge.OPEN_END})
+    got = sorted(map(str, (tuple(r) for r in table.read().collect())))
+    assert got == sorted(str((*r.values(), r["end"] == merge.OPEN_END)) for r in expected)
+
+
+def test_versions_are_counted_when_committed(spark):
+    table = SnapshotTable(spark, tempfile.mkdtemp(prefix="audit-") + "/t", audit_key="k")
+    for rows in ([(1, "a"), (2, "a"), (None, "a")], [(1, "b"), (3, "a"), (4, "a"), (None, "a")]):
+        table.commit(spark.createDataFrame(rows, "k int, v string"), "load")
+    table.restore(0)
+    got = [tuple(r) for r in table.history().orderBy("version").collect()]
+    assert got == [(0, "load", 3, 0, 0, 0), (1, "load", 4, 2, 1, 1), (2, "restore 0", 3, 1, 2, 1)]
+
+
 def test_streams_open_folders_that_the_driver_cannot_see(spark, monkeypatch, base):
     folder = tempfile.mkdtemp(prefix="stream-")
     tables.read_table(spark, base, "color_events").repartition(3).write.parquet(tables.table_path(folder, "color_events"))

@@ -124,6 +124,31 @@ def test_incremental_runs_equal_full_run(spark):
     assert pipe.bronze("bronze_sales").count() == full.bronze("bronze_sales").count()
 
 
+def test_small_loads_read_the_log_of_their_keys_only(spark, tmp_path):
+    landing = f"{tmp_path}/landing"
+    job = sales.SalesPipeline(spark, {"customer_updates": landing}, f"{tmp_path}/job")
+
+    def land(first, last, day):
+        rows = spark.range(first, last).select(
+            F.col("id").alias("customer_id"), F.lit("made up").alias("customer_name"), F.lit(f"zone {day}").alias("region"),
+            F.lit(f"2025-01-0{day}").cast("timestamp").alias("updated_at"), F.lit(f"2025-01-0{day}").cast("timestamp").alias("ingested_at"),
+        )
+        rows.coalesce(1).write.mode("append").parquet(tables.table_path(landing, "customer_updates"))
+        job.run(["customer_updates"], refresh_gold=False)
+
+    land(0, 500, 1)
+    # Files of the log that can't be read from here on, but for one key's.
+    part = spark.range(7, 8).select(F.pmod(F.xxhash64("id"), F.lit(job.LOG_PARTS))).first()[0]
+    log = [p for p in (tmp_path / "job/bronze_customers").rglob("*.parquet") if p.is_file()]
+    spoilt = [p for p in log if f"part={part}" not in p.parts]
+    assert len(spoilt) > 50
+    for path in spoilt:
+        path.write_bytes(b"not a table")
+    land(7, 8, 2)
+    history = job.dim_customers.read()
+    assert history.count() == 501 and history.filter("customer_id = 7").count() == 2
+
+
 def test_gold_refreshes_after_an_interrupted_run(spark):
     """A run stopped after merging but before the gold refresh is completed by the next run."""
     base = data_dir("odd")
