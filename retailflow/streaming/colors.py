@@ -86,7 +86,8 @@ def color_counts_per_drop(
 def color_counts_update_mode(spark: SparkSession, events: DataFrame, sink: str, checkpoint: str) -> DataFrame:
     """Update mode: each batch emits only changed colors, upserted into a keyed sink."""
     counts = events.groupBy("color").count()
-    runner.run_available(counts, checkpoint, runner.batch_folder_handler(sink), output_mode="update")
+    handler = runner.batch_folder_handler(sink)
+    runner.run_available(counts, checkpoint, handler, output_mode="update", settings=runner.one_wave(spark))
     return runner.latest_per_key_folders(spark, sink, ["color"])
 
 

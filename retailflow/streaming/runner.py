@@ -13,7 +13,8 @@ micro-batch overwrites its own folder instead of appending twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,32 @@ from pyspark.sql import functions as F
 BatchHandler = Callable[[DataFrame, int], None]
 
 
+@contextmanager
+def _session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Session settings in force inside the block, and as they were after it."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def one_wave(spark: SparkSession) -> dict[str, str]:
+    """Settings for a stream of many small grouped batches: no more shuffle partitions than cores.
+
+    Every batch runs a task for each shuffle partition and commits its state,
+    even one without rows, so more partitions only make every batch longer.
+    """
+    key = "spark.sql.shuffle.partitions"
+    return {key: str(min(int(spark.conf.get(key)), spark.sparkContext.defaultParallelism))}
+
+
 def run_available(
     stream: DataFrame,
     checkpoint: str,
@@ -29,14 +56,20 @@ def run_available(
     output_mode: str = "append",
     sink_path: str | None = None,
     sink_format: str = "parquet",
+    settings: dict[str, str] | None = None,
 ) -> None:
-    """Process every available input once, then stop; re-raise a failure."""
+    """Process every available input once, then stop; re-raise a failure.
+
+    ``settings`` hold for this query alone: Spark copies the session's
+    settings when a query starts.
+    """
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if handler is not None:
         writer = writer.foreachBatch(handler)
     else:
         writer = writer.format(sink_format).option("path", sink_path)
-    query = writer.trigger(availableNow=True).start()
+    with _session_settings(stream.sparkSession, settings or {}):
+        query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

@@ -74,3 +74,31 @@ def test_rerun_adds_nothing(spark):
     again = colors.color_counts_complete(spark, tables.read_table_stream(spark, base, "color_events"),
                                          f"{root}/sink", f"{root}/ckpt").collect()
     assert multiset(first) == multiset(again)
+
+
+def _many_partitions(spark, run):
+    """Run a job while the session asks for many more shuffle partitions than there are cores."""
+    key, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(3 * cores))
+    try:
+        rows = run().collect()
+        assert spark.conf.get(key) == str(3 * cores)
+    finally:
+        spark.conf.set(key, before)
+    return rows, cores
+
+
+def _landed(spark, root):
+    _events(spark).coalesce(1).write.parquet(f"{root}/landing")
+    return spark.readStream.schema(tables.schema_of("color_events")).parquet(f"{root}/landing")
+
+
+def test_changed_counts_keep_no_more_state_partitions_than_cores(spark):
+    root = tempfile.mkdtemp(prefix="update-")
+    stream = _landed(spark, root)
+    rows, cores = _many_partitions(
+        spark, lambda: colors.color_counts_update_mode(spark, stream, f"{root}/sink", f"{root}/ckpt"))
+    assert multiset(rows) == multiset(_events(spark).groupBy("color").count().collect())
+    state = spark.read.format("state-metadata").load(f"{root}/ckpt")
+    assert state.agg(F.max("numPartitions")).first()[0] <= cores
