@@ -108,17 +108,9 @@ def color_window_watermark_stream(
     them one batch later; this query has a single stateful operator, so the
     per-batch rule is restored for its start.
     """
+    settings = runner.one_wave(spark) | {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
     handler = runner.batch_folder_handler(sink)
-    key = "spark.sql.streaming.statefulOperator.allowMultiple"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
-    try:
-        runner.run_available(watermarked_window_counts(events, delay), checkpoint, handler, output_mode="append")
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
+    runner.run_available(watermarked_window_counts(events, delay), checkpoint, handler, "append", settings=settings)
     return _windowed(runner.read_batch_folders(spark, sink, "color string, window struct<start:timestamp,end:timestamp>, count bigint"))
 
 

@@ -102,3 +102,13 @@ def test_changed_counts_keep_no_more_state_partitions_than_cores(spark):
     assert multiset(rows) == multiset(_events(spark).groupBy("color").count().collect())
     state = spark.read.format("state-metadata").load(f"{root}/ckpt")
     assert state.agg(F.max("numPartitions")).first()[0] <= cores
+
+
+def test_closed_windows_keep_no_more_state_partitions_than_cores(spark):
+    root = tempfile.mkdtemp(prefix="closed-")
+    stream = _landed(spark, root)
+    rows, cores = _many_partitions(
+        spark, lambda: colors.color_window_watermark_stream(spark, stream, f"{root}/sink", f"{root}/ckpt"))
+    assert multiset(rows) == multiset(colors.watermark_replay(_events(spark), F.lit(0)).collect())
+    state = spark.read.format("state-metadata").load(f"{root}/ckpt")
+    assert state.agg(F.max("numPartitions")).first()[0] <= cores
