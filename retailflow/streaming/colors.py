@@ -79,7 +79,7 @@ def color_counts_per_drop(
 ) -> DataFrame:
     """Each arriving drop counted on its own and written to two sinks, keyed by batch."""
     handler = runner.batch_folder_handler(*sinks, transform=drop_counts)
-    runner.run_available(events, checkpoint, handler)
+    runner.run_available(events, checkpoint, handler, settings=runner.one_wave(spark))
     return runner.read_batch_folders(spark, sinks[0], "drop_date date, color string, count bigint")
 
 

@@ -112,3 +112,16 @@ def test_closed_windows_keep_no_more_state_partitions_than_cores(spark):
     assert multiset(rows) == multiset(colors.watermark_replay(_events(spark), F.lit(0)).collect())
     state = spark.read.format("state-metadata").load(f"{root}/ckpt")
     assert state.agg(F.max("numPartitions")).first()[0] <= cores
+
+
+def test_drop_counts_are_written_by_no_more_tasks_than_cores(spark):
+    root = tempfile.mkdtemp(prefix="drops-")
+    sinks = (f"{root}/a", f"{root}/b")
+    at = datetime(2025, 8, 1, 9, 0)
+    spark.createDataFrame([(i, f"color {i}", at, at) for i in range(500)], tables.schema_of("color_events")).coalesce(
+        1).write.parquet(f"{root}/landing")
+    stream = spark.readStream.schema(tables.schema_of("color_events")).parquet(f"{root}/landing")
+    rows, cores = _many_partitions(spark, lambda: colors.color_counts_per_drop(spark, stream, sinks, f"{root}/ckpt"))
+    assert multiset(rows) == multiset((at.date(), f"color {i}", 1) for i in range(500))
+    for sink in sinks:
+        assert len(spark.read.parquet(sink).inputFiles()) <= cores
