@@ -293,13 +293,21 @@ class SalesPipeline:
         self.spark.range(1).select(F.inline(rows)).write.mode("append").parquet(self.path("_merged"))
 
     def _unmerged(self, dataset: str, flows: list[str], marks: dict[str, int]) -> tuple[DataFrame, dict[str, int]] | None:
-        """Bronze rows of ``flows`` in batches after each flow's mark, and the new marks."""
-        appended = self._stored(dataset, self.DATASET_SCHEMAS[dataset])
-        new = [(F.col("flow") == flow) & (F.col("batch") > marks.get(flow, -1)) for flow in flows]
-        fresh = appended.filter(reduce(Column.__or__, new))
-        # one row per flow, found from folder names by partition pruning
-        latest = {r["flow"]: r["b"] for r in fresh.groupBy("flow").agg(F.max("batch").alias("b")).collect()}
-        return (fresh.drop("flow", "batch"), latest) if latest else None
+        """Bronze rows of ``flows`` in batches after each flow's mark, and the new marks.
+
+        Batches are found by the names of their folders, not by reading their rows.
+        """
+        latest = {}
+        for flow in flows:
+            folders = tables.subfolders(self.spark, f"{self.path(dataset)}/flow={flow}")
+            batch = max((int(name.removeprefix("batch=")) for name in folders), default=-1)
+            if batch > marks.get(flow, -1):
+                latest[flow] = batch
+        if not latest:
+            return None
+        new = [(F.col("flow") == flow) & (F.col("batch") > marks.get(flow, -1)) for flow in latest]
+        fresh = self._stored(dataset, self.DATASET_SCHEMAS[dataset]).filter(reduce(Column.__or__, new))
+        return (fresh.drop("flow", "batch"), latest) if fresh.select("batch").take(1) else None
 
     def _merge_sales(self, kept: DataFrame) -> None:
         self.fact_sales.change(fact_sales(sales_changes(kept)))

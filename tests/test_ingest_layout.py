@@ -149,6 +149,38 @@ def test_small_loads_read_the_log_of_their_keys_only(spark, tmp_path):
     assert history.count() == 501 and history.filter("customer_id = 7").count() == 2
 
 
+def made_up_sales(spark, first, last, quantity=1):
+    stamp = F.lit("2025-01-01").cast("timestamp")
+    return spark.range(first, last).select(
+        F.col("id").alias("sales_id"), (F.col("id") % 5).alias("customer_id"), (F.col("id") % 3).alias("product_id"),
+        F.lit(quantity).alias("quantity"), F.lit(2).cast("decimal(10,2)").alias("price_per_unit"),
+        stamp.alias("created_at"), stamp.alias("ingested_at"),
+    ).coalesce(1)
+
+
+def test_new_batches_are_found_without_reading_them_all(spark, tmp_path):
+    landing = f"{tmp_path}/landing"
+    for first in (0, 100, 200):
+        made_up_sales(spark, first, first + 100).write.mode("append").parquet(tables.table_path(landing, "east_sales"))
+    job = sales.SalesPipeline(spark, {"east_sales": landing}, f"{tmp_path}/job", max_files_per_batch=1, bronze_only=True)
+    job.run(["east_sales"], refresh_gold=False)
+    for batch in (1, 2):
+        for path in (tmp_path / f"job/bronze_sales/flow=east_sales/batch={batch}").glob("*.parquet"):
+            path.write_bytes(b"not a table")
+    assert job._unmerged("bronze_sales", ["east_sales"], {})[1] == {"east_sales": 2}
+    assert job._unmerged("bronze_sales", ["east_sales", "west_sales"], {"east_sales": 2}) is None
+
+
+def test_batches_without_passing_rows_change_no_table(spark, tmp_path):
+    landing = f"{tmp_path}/landing"
+    job = sales.SalesPipeline(spark, {"east_sales": landing}, f"{tmp_path}/job")
+    for first, quantity in ((0, 0), (100, 1), (200, 0)):
+        made_up_sales(spark, first, first + 10, quantity).write.mode("append").parquet(tables.table_path(landing, "east_sales"))
+        job.run(["east_sales"], refresh_gold=False)
+        assert job.fact_sales.latest_version() == (0 if first else None)
+    assert job.fact_sales.read().count() == 10 and job.quarantine().count() == 20
+
+
 def test_gold_refreshes_after_an_interrupted_run(spark):
     """A run stopped after merging but before the gold refresh is completed by the next run."""
     base = data_dir("odd")
