sales_gold_totals: read sales stored by one load without reducing them again

Symptom: the sales table is stored with one row per sale, yet every read of it shuffled and reduced all rows once more, even after a single load.
Evidence: on 3.2 million source rows, refreshing the totals shuffled 117 MB of sales by their id and returned the same 2.83 million rows.
Fix: a table of changes may declare that each load is stored in its final form; a version that stands alone is then read as it is. Several versions are reduced together as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 820 -> 737 s, shuffle 3.97 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 2.85 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 436 -> 369 MB; at 6 GB of input CPU 3115 -> 2016 s, shuffle 26.77 -> 17.67 GB, spill 0.00 -> 0.00 GB, read 20.19 -> 17.30 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 504 -> 504 MB; with hot keys, at 1 GB of input CPU 822 -> 774 s, shuffle 3.75 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 2.80 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 436 -> 369 MB.

@@ -160,12 +160,19 @@ class ChangeTable(SnapshotTable):
     must give the same result if some were settled before.  After
     ``max_changes`` loads the settled rows are written as a new base, so reads
     stay cheap and each row is rewritten once in that many loads.
+
+    ``loads_settled`` says that ``settle`` would leave the rows of any one
+    load as they are.  Then a version that stands alone is read as stored.
     """
 
-    def __init__(self, spark: SparkSession, root: str, settle: Callable[[DataFrame], DataFrame], max_changes: int = 16):
+    def __init__(
+        self, spark: SparkSession, root: str, settle: Callable[[DataFrame], DataFrame], max_changes: int = 16,
+        loads_settled: bool = False,
+    ):
         super().__init__(spark, root)
         self.settle = settle
         self.max_changes = max_changes
+        self.loads_settled = loads_settled
 
     def _base(self, last: int) -> int:
         """The version that reads up to ``last`` start from: the newest rewritten one by then, or the first."""
@@ -179,7 +186,9 @@ class ChangeTable(SnapshotTable):
         if last is None:
             raise FileNotFoundError(f"table at {self.root} has no committed version")
         parts = [self.version_path(v) for v in range(self._base(last), last + 1)]
-        return self.settle(self.spark.read.option("basePath", self.root).parquet(*parts)).drop("version")
+        rows = self.spark.read.option("basePath", self.root).parquet(*parts)
+        alone = self.loads_settled and len(parts) == 1
+        return (rows if alone else self.settle(rows)).drop("version")
 
     def change(self, rows: DataFrame) -> None:
         """Add one load's rows; rewrite the table if that many loads have gathered."""

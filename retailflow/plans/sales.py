@@ -190,15 +190,15 @@ class SalesPipeline:
         self.sources = sources
         self.root = root.rstrip("/")
         self.max_files = max_files_per_batch
-        self.fact_sales = self._table("fact_sales", fact_sales)
-        self.silver_customers = self._table("silver_customers", silver_customers)
-        self.silver_products = self._table("silver_products", silver_products)
+        self.fact_sales = self._table("fact_sales", fact_sales, loads_settled=True)
+        self.silver_customers = self._table("silver_customers", silver_customers, loads_settled=True)
+        self.silver_products = self._table("silver_products", silver_products, loads_settled=True)
         self.dim_customers = self._table("dim_customers", lambda rows: newest_history(rows, "customer_id"))
         self.dim_products = self._table("dim_products", lambda rows: newest_history(rows, "product_id"))
         self.gold = SnapshotTable(spark, f"{self.root}/agg_sales")
 
-    def _table(self, name: str, settle: Callable[[DataFrame], DataFrame]) -> ChangeTable:
-        return ChangeTable(self.spark, f"{self.root}/{name}", settle)
+    def _table(self, name: str, settle: Callable[[DataFrame], DataFrame], loads_settled: bool = False) -> ChangeTable:
+        return ChangeTable(self.spark, f"{self.root}/{name}", settle, loads_settled=loads_settled)
 
     # folders
     def path(self, name: str) -> str:

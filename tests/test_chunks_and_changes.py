@@ -15,6 +15,8 @@ from retailflow.operators import cdc, layout, merge, windows
 from retailflow.operators.snapshots import ChangeTable, SnapshotTable
 from retailflow.sources import files, tables
 
+from test_plans import plan
+
 
 @pytest.fixture(scope="module", params=["true", "false"], ids=["reuse", "no-reuse"])
 def wide_rows(spark, request):
@@ -56,6 +58,19 @@ def test_history_equals_plain_windows(wide_rows):
     assert same_rows(got, opened.select("k", "seq", "v", F.lead("seq").over(order)))
 
 
+def test_one_settled_load_is_read_as_stored(spark, tmp_path):
+    def settle(rows):
+        return cdc.scd1(rows, "k", "seq", ["v"])
+
+    table = ChangeTable(spark, f"{tmp_path}/t", settle, max_changes=2, loads_settled=True)
+    loads = [[(1, 1, "a"), (None, 1, "b"), (3, None, None)], [(1, 0, "late"), (None, 2, "c")], [(3, 1, "d")]]
+    for n, load in enumerate(loads):
+        table.change(settle(spark.createDataFrame(load * 2, "k int, seq int, v string")))
+        so_far = spark.createDataFrame(sum(loads[: n + 1], []), "k int, seq int, v string")
+        assert same_rows(table.read(), settle(so_far))
+        assert ("Aggregate" in plan(table.read())) == (n == 1)
+
+
 def test_change_table_equals_one_reduction(spark):
     def settle(rows):
         return cdc.latest_per_key(rows, "k", "seq")
