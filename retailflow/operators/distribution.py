@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .windows import running_sum
+from .windows import CHUNK_SUM, chunk_sums, running_sum, with_chunks
 
 
 def partition_profile(df: DataFrame) -> DataFrame:
@@ -32,8 +32,11 @@ def write_limited_files(df: DataFrame, path: str, group: str, order: Sequence[Co
     their group over many tasks, so a group may hold any share of them; the
     number of tasks follows from the counts per group.
     """
-    numbered = running_sum(df.withColumn("__one", F.lit(1)), "__one", order, [group], running_col="__place").drop("__one")
-    files = df.groupBy(group).count().agg(F.sum(F.ceil(F.col("count") / most_rows))).first()[0] or 1
+    rows = with_chunks(df.withColumn("__one", F.lit(1)), [group], order)
+    counts = chunk_sums(rows, "__one", [group])
+    numbered = running_sum(rows, "__one", order, [group], running_col="__place", sums=counts).drop("__one")
+    per_group = counts.groupBy(group).agg(F.sum(CHUNK_SUM).alias("count"))
+    files = per_group.agg(F.sum(F.ceil(F.col("count") / most_rows))).first()[0] or 1
     placed = numbered.withColumn("file_no", F.floor((F.col("__place") - 1) / most_rows).cast("int")).drop("__place")
     placed.repartition(int(files), group, "file_no").write.partitionBy(group, "file_no").parquet(path)
 

@@ -16,9 +16,10 @@ The functions here keep the same results but split the work:
    them into offsets, which are joined back and added to the local results.
 
 For a global order the summary table has one row per chunk, a size fixed by
-the chunk count, so it is broadcast.  For grouped orders it has at most
-``groups + chunks`` rows and is joined on (group, chunk), which spreads a hot
-group over all its chunks.
+the chunk count, so it is broadcast.  So is what groups bring over the borders
+of chunks, as only one group can cross each.  Totals of grouped orders have at
+most ``groups + chunks`` rows and are joined on (group, chunk), which spreads a
+hot group over all its chunks.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from pyspark.sql import functions as F
 from ..session import stored
 
 CHUNK = "__chunk"
+CHUNK_SUM = "__chunk_sum"
 
 
 def _chunks(df: DataFrame, n: int | None) -> int:
@@ -54,6 +56,21 @@ def join_on_chunk(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     return _join_on(left, right, keys, broadcast=False, how="left")
 
 
+def join_on_border(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Attach what a group brings over a chunk's border to its rows; keys compare null-safely.
+
+    Chunks are ranges, so no more than one group goes on from a chunk to later
+    ones.  ``right`` holds such groups only, at most one row per chunk, and is
+    broadcast whatever the size of ``left``.
+    """
+    values = [c for c in right.columns if c not in (CHUNK, *keys)]
+    border = right.select(F.col(CHUNK).alias("__at"), F.struct(*keys).alias("__group"), F.struct(*values).alias("__brought"))
+    same = F.col("__group").eqNullSafe(F.struct(*keys))
+    joined = left.join(F.broadcast(border), F.col(CHUNK) == F.col("__at"), "left")
+    brought = {c: F.when(same, F.col("__brought").getField(c)) for c in values}
+    return joined.withColumns(brought).drop("__at", "__group", "__brought")
+
+
 def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], broadcast: bool, how: str = "inner") -> DataFrame:
     """Join per-chunk offsets back; group keys compare null-safely."""
     renamed = right.withColumnRenamed(CHUNK, "__r_chunk")
@@ -66,6 +83,11 @@ def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], broadcast:
     return left.join(side, cond, how).drop("__r_chunk", *[f"__r_{k}" for k in keys])
 
 
+def chunk_sums(chunked: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
+    """The sum of ``value`` per group and chunk, as :func:`running_sum` takes it, stored."""
+    return stored(chunked.groupBy(*keys, CHUNK).agg(F.sum(value).alias(CHUNK_SUM)), "chunk-sums")
+
+
 def running_sum(
     df: DataFrame,
     value: str,
@@ -74,26 +96,33 @@ def running_sum(
     running_col: str = "running",
     total_col: str | None = None,
     n_chunks: int | None = None,
+    sums: DataFrame | None = None,
 ) -> DataFrame:
     """Row-by-row running sum of ``value`` per group of ``keys`` in ``order``.
 
     Equivalent to ``sum(value) OVER (PARTITION BY keys ORDER BY order ROWS
     BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)``; ``total_col`` adds the
     whole-group sum.  Null keys form one group; null values add nothing.
+
+    A caller that needs the groups' sums beforehand gives rows from
+    :func:`with_chunks` and their :func:`chunk_sums`, so neither is made twice.
     """
     keys = list(keys)
-    chunked = with_chunks(df, keys, order, n_chunks)
+    chunked = df if sums is not None else with_chunks(df, keys, order, n_chunks)
     local_w = Window.partitionBy(*keys, CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = chunked.withColumn("__local", F.sum(value).over(local_w))
 
-    stats = chunked.groupBy(*keys, CHUNK).agg(F.sum(value).alias("__chunk_sum"))
+    stats = sums if sums is not None else chunked.groupBy(*keys, CHUNK).agg(F.sum(value).alias(CHUNK_SUM))
     prior = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    stats = stats.withColumn("__offset", F.sum("__chunk_sum").over(prior))
+    stats = stats.withColumn("__offset", F.sum(CHUNK_SUM).over(prior))
     if total_col:
-        stats = stats.withColumn("__total", F.sum("__chunk_sum").over(Window.partitionBy(*keys)))
-    stats = stats.drop("__chunk_sum")
+        stats = stats.withColumn("__total", F.sum(CHUNK_SUM).over(Window.partitionBy(*keys)))
+    stats = stats.drop(CHUNK_SUM)
 
-    out = _join_on(local, stats, keys, broadcast=not keys)
+    if keys and not total_col:
+        out = join_on_border(local, stats.filter("__offset IS NOT NULL"), keys)
+    else:
+        out = _join_on(local, stats, keys, broadcast=not keys)
     result_type = df.schema[value].dataType
     # Null values add nothing: a chunk whose rows so far are all null carries
     # the earlier chunks' sum; the result is null only when nothing was summed.

@@ -58,6 +58,28 @@ def test_history_equals_plain_windows(wide_rows):
     assert same_rows(got, opened.select("k", "seq", "v", F.lead("seq").over(order)))
 
 
+@pytest.fixture
+def no_small_tables(spark):
+    """Joins as they are planned for tables too large to broadcast."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    yield
+    spark.conf.set(setting, before)
+
+
+# Made-up rows: one key and the null key go over several chunks, some rows have no time.
+CROSSING = [(k, None if i % 50 == 0 else i, i // 7 % 3) for k in (None, 1, 2, 3) for i in range(90 if k in (None, 2) else 5)]
+
+
+def test_running_sum_joins_chunk_borders_without_moving_rows(spark, no_small_tables):
+    rows = spark.createDataFrame([(k, i, v if i % 4 else None) for i, (k, _, v) in enumerate(CROSSING)], "k int, id int, v int")
+    got = windows.running_sum(rows, "v", [F.col("id")], ["k"], n_chunks=9)
+    assert "SortMergeJoin" not in plan(got)
+    order = Window.partitionBy("k").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
+    assert same_rows(got, rows.withColumn("running", F.sum("v").over(order)))
+
+
 def test_one_settled_load_is_read_as_stored(spark, tmp_path):
     def settle(rows):
         return cdc.scd1(rows, "k", "seq", ["v"])
