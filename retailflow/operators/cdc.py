sales_gold_totals: compare versions over chunk borders without moving the rows

Symptom: building the history of customers and products shuffled and sorted all their changes several times, though only one key can cross each border between two chunks.
Evidence: for sales_gold_totals on 3.2 million source rows the tool counted 9 sort-merge joins and 49 exchanges; 6 of the joins attached a neighbouring row that hardly any key has.
Fix: the last and first row of each chunk are taken once, and the one that a key finds in the chunk beside it is broadcast, one row per chunk at most. The history is the same, also for null keys and for keys that fill many chunks.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 820 -> 737 s, shuffle 3.97 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 2.85 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 436 -> 369 MB; at 6 GB of input CPU 3115 -> 2016 s, shuffle 26.77 -> 17.67 GB, spill 0.00 -> 0.00 GB, read 20.19 -> 17.30 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 504 -> 504 MB; with hot keys, at 1 GB of input CPU 822 -> 774 s, shuffle 3.75 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 2.80 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 436 -> 369 MB.

@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .windows import CHUNK, join_on_chunk, with_chunks
+from .windows import CHUNK, join_on_border, with_chunks
 
 START_AT = "__START_AT"
 END_AT = "__END_AT"
@@ -132,18 +132,25 @@ def _next_in_key(rows: DataFrame, keys: list[str], sequence_by: str) -> DataFram
     """Rows tagged with ``__next``: the next row's sequence within the same key.
 
     Rows carry their range chunk; the next row is found inside the chunk, or
-    else is the first row of the key's next chunk that has rows.
+    else is the first row of the next chunk that has rows, if its key is the same.
     """
     local = Window.partitionBy(*keys, CHUNK).orderBy(sequence_by)
-    firsts = rows.groupBy(*keys, CHUNK).agg(F.min(sequence_by).alias("__first"))
-    firsts = firsts.select(
-        *keys, CHUNK, F.lead("__first").over(Window.partitionBy(*keys).orderBy(CHUNK)).alias("__next_chunk")
-    )
+    firsts = rows.groupBy(CHUNK).agg(F.min(F.struct(*keys, F.col(sequence_by).alias("__next_chunk"))).alias("__first"))
+    firsts = _beside(firsts, F.lead("__first"), keys, "__next_chunk")
     tagged = rows.withColumn("__next_local", F.lead(sequence_by).over(local))
-    joined = join_on_chunk(tagged, firsts, keys)
+    joined = join_on_border(tagged, firsts, keys)
     return joined.withColumn("__next", F.coalesce("__next_local", "__next_chunk")).drop("__next_local", "__next_chunk")
 
 
+def _beside(borders: DataFrame, neighbour: Column, keys: list[str], value: str) -> DataFrame:
+    """Per chunk, the keys and the value of a row at the border of the chunk beside it.
+
+    ``borders`` has one row per chunk, so one task puts them in order.
+    """
+    found = borders.select(CHUNK, neighbour.over(Window.orderBy(CHUNK)).alias("__row")).filter("__row IS NOT NULL")
+    return found.select(CHUNK, *[F.col("__row").getField(c).alias(c) for c in [*keys, value]])
+
+
 def scd2(
     df: DataFrame,
     keys: str | Sequence[str],
@@ -168,8 +175,8 @@ def scd2(
     with a large share of all changes is spread over several tasks.  The
     previous row of a chunk's first row is the last row of the key's
     previous chunk, and a chunk's last version ends where the key's next
-    chunk with a version begins; both come from small per-(key, chunk)
-    summaries joined back on (key, chunk).
+    chunk with a version begins.  Only the key at a chunk's border can go on
+    in the next one, so both come from summaries of one row per chunk.
     """
     keys = _as_list(keys)
     values = [c for c in df.columns if c not in keys and c != sequence_by]
@@ -183,9 +190,9 @@ def scd2(
     rows = rows.withColumn("__pos", F.row_number().over(local))
     for c in compared:
         rows = rows.withColumn(f"__p_{c}", F.lag(c).over(local))
-    last = rows.groupBy(*keys, CHUNK).agg(F.max_by(F.struct(*compared), sequence_by).alias("__last"))
-    last = last.select(*keys, CHUNK, F.lag("__last").over(Window.partitionBy(*keys).orderBy(CHUNK)).alias("__prev"))
-    rows = join_on_chunk(rows, last, keys)
+    ends = F.max_by(F.struct(*keys, F.struct(*compared).alias("__prev")), F.struct(*keys, sequence_by))
+    last = _beside(rows.groupBy(CHUNK).agg(ends.alias("__last")), F.lag("__last"), keys, "__prev")
+    rows = join_on_border(rows, last, keys)
 
     inside = F.col("__pos") > 1
     opens = ~(inside | F.col("__prev").isNotNull())
@@ -199,10 +206,10 @@ def scd2(
         # version number = running count of opening rows within the key
         counts = rows.groupBy(*keys, CHUNK).agg(F.sum(F.col("__open").cast("long")).alias("__opens"))
         before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-        counts = counts.select(*keys, CHUNK, F.coalesce(F.sum("__opens").over(before), F.lit(0)).alias("__base"))
-        rows = join_on_chunk(rows, counts, keys)
+        counts = counts.select(*keys, CHUNK, F.sum("__opens").over(before).alias("__base")).filter("__base IS NOT NULL")
+        rows = join_on_border(rows, counts, keys)
         upto = local.rowsBetween(Window.unboundedPreceding, 0)
-        rows = rows.withColumn("__ver", F.col("__base") + F.sum(F.col("__open").cast("long")).over(upto))
+        rows = rows.withColumn("__ver", F.coalesce("__base", F.lit(0)) + F.sum(F.col("__open").cast("long")).over(upto))
         aggs = [F.min(sequence_by).alias(sequence_by), F.max("__del").alias("__del"), F.min(CHUNK).alias(CHUNK)]
         aggs += [F.min_by(c, sequence_by).alias(c) for c in track]
         aggs += [F.max_by(c, sequence_by).alias(c) for c in untracked]

@@ -72,6 +72,16 @@ def no_small_tables(spark):
 CROSSING = [(k, None if i % 50 == 0 else i, i // 7 % 3) for k in (None, 1, 2, 3) for i in range(90 if k in (None, 2) else 5)]
 
 
+def test_history_joins_chunk_borders_without_moving_rows(spark, no_small_tables):
+    rows = spark.createDataFrame(CROSSING, "k int, seq int, v int")
+    got = cdc.scd2(rows, "k", "seq", n_chunks=9)
+    assert "SortMergeJoin" not in plan(got)
+    order = Window.partitionBy("k").orderBy("seq")
+    opened = cdc.one_per_sequence(rows, ["k"], "seq").withColumn("n", F.row_number().over(order))
+    opened = opened.withColumn("before", F.lag("v").over(order)).filter("n = 1 or not before <=> v")
+    assert same_rows(got.select("k", "seq", "v", cdc.END_AT), opened.select("k", "seq", "v", F.lead("seq").over(order)))
+
+
 def test_running_sum_joins_chunk_borders_without_moving_rows(spark, no_small_tables):
     rows = spark.createDataFrame([(k, i, v if i % 4 else None) for i, (k, _, v) in enumerate(CROSSING)], "k int, id int, v int")
     got = windows.running_sum(rows, "v", [F.col("id")], ["k"], n_chunks=9)
